@@ -105,3 +105,15 @@ class RunContext:
         from bankmart.plans.builds import publish_versioned_txns_into
         self.ensure("silver.txns", lambda: publish_versioned_txns_into(self))
         return self.bi_table
+
+    def standardized(self) -> DataFrame:
+        """Corrected, standardised rows before account validation, written
+        once as a staging table for the behaviour analytics."""
+        def build():
+            from bankmart.plans import silver
+            from bankmart.sources.warehouse import write_table
+            rows = silver.standardize(silver.correct(silver.deduplicate(self.feeds.txn_feed),
+                                                     self.feeds.txn_updates))
+            write_table(rows, self.path("staging", "standardized"), partition_by="posting_date")
+        self.ensure("staging.standardized", build)
+        return self.read("staging", "standardized")

@@ -161,7 +161,7 @@ def catalog_inventory(spark: SparkSession, namespaces: tuple[str, ...]) -> DataF
         for t in spark.catalog.listTables(ns):
             if t.isTemporary:
                 continue
-            for i, c in enumerate(spark.catalog.listColumns(t.name, ns), start=1):
+            for i, c in enumerate(spark.catalog.listColumns(f"{ns}.{t.name}"), start=1):
                 rows.append((ns, t.name, c.name, c.dataType, i))
     schema = "namespace string, table_name string, column_name string, data_type string, ordinal int"
     return spark.createDataFrame(rows, schema)
