@@ -54,6 +54,16 @@ def incremental_day_ingest(spark: SparkSession, source_dir: str, day: _dt.date =
     return bronze.land_day_into(RunContext.of(spark, source_dir), day, run_ts)
 
 
+def csv_feed_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the transaction feed as headered CSV files, one per source path,
+    and read them back under the fixed feed schema."""
+    from bankmart.sources.csv_feeds import read_feed_csv, write_feed_csv
+    ctx = RunContext.of(spark, source_dir)
+    root = ctx.path("landing_csv", ctx.run_id())
+    write_feed_csv(ctx.feeds.txn_feed, root)
+    return read_feed_csv(spark, root)
+
+
 # -- silver ------------------------------------------------------------------
 
 
