@@ -47,12 +47,12 @@ def customer_kmeans_segments(spark: SparkSession, source_dir: str, k: int = SEGM
         *[(F.col("preferred_channel") == ch).cast("double").alias(f"ch_{ch.lower()}")
           for ch in config.CANONICAL_CHANNELS])
     inputs = [c for c in feats.columns if c != "customer_id"]
-    pipeline = Pipeline(stages=[
+    stages = Pipeline(stages=[
         VectorAssembler(inputCols=inputs, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         KMeans(k=k, seed=SEED, featuresCol="features", predictionCol="segment_id"),
     ])
-    model = pipeline.fit(feats)
+    model = stages.fit(feats)
     centres = model.stages[-1].clusterCenters()
     out = model.transform(feats)
     centre_col = F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in centres])
@@ -118,11 +118,11 @@ def train_fraud_model(ctx: RunContext) -> tuple[PipelineModel, DataFrame]:
     examples = labelled_examples(ctx).persist()
     train = examples.where(~F.col("is_test"))
     test = examples.where(F.col("is_test"))
-    pipeline = Pipeline(stages=[
+    stages = Pipeline(stages=[
         VectorAssembler(inputCols=FRAUD_FEATURES, outputCol="features"),
         GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=3, seed=SEED),
     ])
-    model = pipeline.fit(train)
+    model = stages.fit(train)
     model.write().overwrite().save(_model_path(ctx))
     ctx.mark_built("models.fraud")
     counts = examples.agg(
