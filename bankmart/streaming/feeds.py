@@ -12,11 +12,9 @@ from __future__ import annotations
 
 import os
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import BooleanType, DateType, StructField, StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from bankmart import config, schemas
 from bankmart.functions import delivery_date
@@ -25,11 +23,10 @@ from bankmart.plans import silver as silver_steps
 from bankmart.plans.bronze import BRONZE_TXN_COLUMNS
 
 DEDUP_SCHEMA = StructType(schemas.TXN_FEED_LANDED.fields + [StructField("ingest_date", DateType(), True)])
-_SEEN = StructType([StructField("emitted", BooleanType(), False)])
 
 
 def feed_stream(spark: SparkSession, landing_dir: str, schema: StructType = schemas.TXN_FEED_LANDED,
-                files_per_batch: int = 8) -> DataFrame:
+                files_per_batch: int = 64) -> DataFrame:
     """Feed rows from Parquet files arriving in `landing_dir`."""
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
             .parquet(landing_dir))
@@ -60,69 +57,93 @@ def land_stream(spark: SparkSession, landing_dir: str, bronze_path: str, checkpo
 # -- deduplication ---------------------------------------------------------------
 
 
-def _first_delivery(key, batches, state):
-    """Emit the earliest delivered row of an id the first time it is seen."""
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    rows = pd.concat(list(batches), ignore_index=True)
-    rows["_undated"] = rows["ingest_date"].isna()
-    first = rows.sort_values(["_undated", "ingest_date", "source_file", "line_no"], kind="stable").head(1)
-    state.update((True,))
-    yield first.drop(columns=["_undated"])
+def first_deliveries(stream: DataFrame) -> DataFrame:
+    """Per txn_id (NULL ids are one id), the earliest delivered row seen so
+    far, with the micro-batch times at which the id was first and last seen.
+    A streaming aggregation (update mode): the state is one row per id in the
+    state store, combined map-side within each micro-batch."""
+    rows = (stream.withColumn("ingest_date", delivery_date("source_file"))
+            .withColumn("_batch_time", F.current_timestamp()))
+    order = F.struct(F.col("ingest_date").isNull().alias("undated"), "ingest_date", "source_file", "line_no")
+    payload = F.struct(*[F.col(f.name) for f in DEDUP_SCHEMA.fields])
+    return rows.groupBy("txn_id").agg(
+        F.min(F.struct(order.alias("o"), payload.alias("row"))).alias("_first"),
+        F.min("_batch_time").alias("_first_seen"), F.max("_batch_time").alias("_last_seen"))
 
 
-def dedup_stream(stream: DataFrame) -> DataFrame:
-    """Keep the first delivery of every txn_id (NULL ids are one id).  The
-    state holds one flag per id ever emitted."""
-    rows = stream.withColumn("ingest_date", delivery_date("source_file")).select(
-        *[f.name for f in DEDUP_SCHEMA.fields])
-    return rows.groupBy("txn_id").applyInPandasWithState(
-        _first_delivery, DEDUP_SCHEMA, _SEEN, "append", GroupStateTimeout.NoTimeout)
+def newly_seen(updates: DataFrame) -> DataFrame:
+    """Rows of ids seen for the first time in this micro-batch."""
+    return updates.where(F.col("_first_seen") == F.col("_last_seen")).select("_first.row.*")
 
 
-def run_dedup(spark: SparkSession, landing_dir: str, out_path: str, checkpoint: str) -> None:
-    deduped = dedup_stream(feed_stream(spark, landing_dir))
-    run_to_end(deduped.writeStream.format("parquet").option("path", out_path).outputMode("append"), checkpoint)
+def read_deduplicated(spark: SparkSession, out_path: str) -> DataFrame:
+    return spark.read.schema(DEDUP_SCHEMA).parquet(out_path).select(*[f.name for f in DEDUP_SCHEMA.fields])
 
 
-def deduped_stream(spark: SparkSession, dedup_path: str) -> DataFrame:
-    """The deduplicated rows, read as a stream from the dedup job's sink."""
-    return spark.readStream.schema(DEDUP_SCHEMA).parquet(dedup_path)
+def run_dedup(spark: SparkSession, landing_dir: str, out_path: str, checkpoint: str, consumers=()) -> None:
+    """Emit the first delivery of every id once.  Each micro-batch's new rows
+    are written under their batch id (a replayed batch rewrites the same
+    rows) and handed to `consumers(rows, batch_id)`, which maintain the
+    marts from them in the same idempotent way."""
+    def sink(updates: DataFrame, batch_id: int) -> None:
+        path = os.path.join(out_path, f"batch={batch_id}")
+        newly_seen(updates).write.mode("overwrite").parquet(path)
+        rows = spark.read.schema(DEDUP_SCHEMA).parquet(path)
+        for consume in consumers:
+            consume(rows, batch_id)
 
+    run_to_end(first_deliveries(feed_stream(spark, landing_dir)).writeStream.outputMode("update")
+               .foreachBatch(sink), checkpoint)
 
-def standardized_stream(spark: SparkSession, dedup_path: str) -> DataFrame:
+
+def standardized_rows(rows: DataFrame) -> DataFrame:
     """Deduplicated rows through the standardising rules (no corrections)."""
-    rows = deduped_stream(spark, dedup_path).select(*schemas.TXN_COLUMNS).withColumn(
-        "record_source", F.lit(config.SOURCE_ORIGINAL))
-    return silver_steps.standardize(rows)
+    return silver_steps.standardize(
+        rows.select(*schemas.TXN_COLUMNS).withColumn("record_source", F.lit(config.SOURCE_ORIGINAL)))
 
 
 # -- marts -----------------------------------------------------------------------
+#
+# A mart is kept as one small delta aggregate per micro-batch (written under
+# the batch id, so a replay rewrites it), and read as the sum of its deltas.
+# Late rows land in the delta of the batch that delivers them: nothing is
+# dropped for lateness and nothing is counted twice.
+
+
+def _delta_writer(mart_path: str, build):
+    def consume(rows: DataFrame, batch_id: int) -> None:
+        build(rows).write.mode("overwrite").parquet(os.path.join(mart_path, "deltas", f"batch={batch_id}"))
+    return consume
+
+
+def _deltas(spark: SparkSession, mart_path: str, schema: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(os.path.join(mart_path, "deltas"))
 
 
-def _overwrite_each_batch(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-    return write
+FRAUD_DELTA = ("posting_date date, channel string, txn_count bigint, txn_amount decimal(28,2),"
+               " fraud_count bigint, fraud_amount decimal(28,2)")
 
 
-def run_channel_fraud_daily(spark: SparkSession, dedup_path: str, accounts: DataFrame,
-                            fraud_labels: DataFrame, mart_path: str, checkpoint: str) -> None:
-    """Daily fraud-by-channel mart kept current from the stream; accounts and
-    labels are static lookups.  No watermark: late rows still count."""
-    checked = silver_steps.attach_accounts(standardized_stream(spark, dedup_path), accounts)
-    rows = silver_steps.label(checked, fraud_labels).where(F.col("status") == config.TXN_SUCCESS)
-    mart = rows.groupBy("posting_date", "channel").agg(
-        F.count("txn_id").alias("txn_count"), F.sum("amount").alias("txn_amount"),
-        F.count_if(F.col("is_fraud")).alias("fraud_count"),
-        sum_if(F.col("is_fraud"), "amount").alias("fraud_amount"))
-    mart = mart.select("posting_date", "channel", "txn_count", to_money("txn_amount").alias("txn_amount"),
+def channel_fraud_daily_consumer(accounts: DataFrame, fraud_labels: DataFrame, mart_path: str):
+    """Maintains the daily fraud-by-channel mart; accounts and labels are
+    static lookups."""
+    def build(rows: DataFrame) -> DataFrame:
+        checked = silver_steps.attach_accounts(standardized_rows(rows), accounts)
+        ok = silver_steps.label(checked, fraud_labels).where(F.col("status") == config.TXN_SUCCESS)
+        return ok.groupBy("posting_date", "channel").agg(
+            F.count("txn_id").alias("txn_count"), F.sum("amount").alias("txn_amount"),
+            F.count_if(F.col("is_fraud")).alias("fraud_count"),
+            sum_if(F.col("is_fraud"), "amount").alias("fraud_amount"))
+    return _delta_writer(mart_path, build)
+
+
+def read_channel_fraud_daily(spark: SparkSession, mart_path: str) -> DataFrame:
+    mart = _deltas(spark, mart_path, FRAUD_DELTA).groupBy("posting_date", "channel").agg(
+        F.sum("txn_count").alias("txn_count"), F.sum("txn_amount").alias("txn_amount"),
+        F.sum("fraud_count").alias("fraud_count"), F.sum("fraud_amount").alias("fraud_amount"))
+    return mart.select("posting_date", "channel", "txn_count", to_money("txn_amount").alias("txn_amount"),
                        "fraud_count", to_money("fraud_amount").alias("fraud_amount"),
                        rate_bps("fraud_count", "txn_count").alias("fraud_rate_bps"))
-    run_to_end(mart.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(mart_path)),
-               checkpoint)
 
 
 def _wall_time(ts: str):
@@ -130,32 +151,44 @@ def _wall_time(ts: str):
     return F.col(ts).cast("timestamp_ntz")
 
 
-def run_daily_channel_spend(spark: SparkSession, dedup_path: str, out_path: str, checkpoint: str) -> None:
+SPEND_DELTA = "txn_date date, channel string, txn_count bigint, total_amount decimal(28,2)"
+
+
+def daily_channel_spend_consumer(mart_path: str):
     """Event-time one-day windows of successful spend per channel."""
-    rows = standardized_stream(spark, dedup_path).where(
-        F.col("txn_ts").isNotNull() & (F.col("status") == config.TXN_SUCCESS))
-    agg = rows.groupBy(F.window(_wall_time("txn_ts"), "1 day").alias("w"), "channel").agg(
-        F.count(F.lit(1)).alias("txn_count"), F.sum("amount").alias("total_amount"))
-    out = agg.select(F.to_date(F.col("w.start")).alias("txn_date"), "channel", "txn_count", "total_amount")
-    run_to_end(out.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(out_path)), checkpoint)
-
-
-def run_velocity_alerts(spark: SparkSession, dedup_path: str, out_path: str, checkpoint: str,
-                        span_minutes: int = config.BURST_WINDOW_SECONDS // 60,
-                        min_rows: int = config.BURST_MIN_ROWS) -> None:
-    """Counts per account in tumbling event-time windows; windows with at
-    least `min_rows` transactions are alerts."""
-    rows = standardized_stream(spark, dedup_path).where(
-        F.col("account_id").isNotNull() & F.col("txn_ts").isNotNull())
-    agg = rows.groupBy("account_id", F.window(_wall_time("txn_ts"), f"{span_minutes} minutes").alias("w")).agg(
-        F.count(F.lit(1)).alias("txn_count"), F.sum("amount").alias("total_amount"))
-    out = agg.select("account_id", F.col("w.start").cast("timestamp").alias("window_start"),
-                     F.col("w.end").cast("timestamp").alias("window_end"), "txn_count", "total_amount")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.where(F.col("txn_count") >= min_rows).write.mode("overwrite").parquet(out_path)
-
-    run_to_end(out.writeStream.outputMode("complete").foreachBatch(write), checkpoint)
+    def build(rows: DataFrame) -> DataFrame:
+        ok = standardized_rows(rows).where(F.col("txn_ts").isNotNull() & (F.col("status") == config.TXN_SUCCESS))
+        agg = ok.groupBy(F.window(_wall_time("txn_ts"), "1 day").alias("w"), "channel").agg(
+            F.count(F.lit(1)).alias("txn_count"), F.sum("amount").alias("total_amount"))
+        return agg.select(F.to_date(F.col("w.start")).alias("txn_date"), "channel", "txn_count", "total_amount")
+    return _delta_writer(mart_path, build)
+
+
+def read_daily_channel_spend(spark: SparkSession, mart_path: str) -> DataFrame:
+    return _deltas(spark, mart_path, SPEND_DELTA).groupBy("txn_date", "channel").agg(
+        F.sum("txn_count").alias("txn_count"), F.sum("total_amount").cast("decimal(28,2)").alias("total_amount"))
+
+
+VELOCITY_DELTA = ("account_id string, window_start timestamp, window_end timestamp, txn_count bigint,"
+                  " total_amount decimal(28,2)")
+
+
+def velocity_consumer(mart_path: str, span_minutes: int = config.BURST_WINDOW_SECONDS // 60):
+    """Transactions per account in tumbling event-time windows."""
+    def build(rows: DataFrame) -> DataFrame:
+        std = standardized_rows(rows).where(F.col("account_id").isNotNull() & F.col("txn_ts").isNotNull())
+        agg = std.groupBy("account_id", F.window(_wall_time("txn_ts"), f"{span_minutes} minutes").alias("w")).agg(
+            F.count(F.lit(1)).alias("txn_count"), F.sum("amount").alias("total_amount"))
+        return agg.select("account_id", F.col("w.start").cast("timestamp").alias("window_start"),
+                          F.col("w.end").cast("timestamp").alias("window_end"), "txn_count", "total_amount")
+    return _delta_writer(mart_path, build)
+
+
+def read_velocity_alerts(spark: SparkSession, mart_path: str, min_rows: int = config.BURST_MIN_ROWS) -> DataFrame:
+    """Windows holding at least `min_rows` transactions."""
+    totals = _deltas(spark, mart_path, VELOCITY_DELTA).groupBy("account_id", "window_start", "window_end").agg(
+        F.sum("txn_count").alias("txn_count"), F.sum("total_amount").cast("decimal(28,2)").alias("total_amount"))
+    return totals.where(F.col("txn_count") >= min_rows)
 
 
 # -- corrections -------------------------------------------------------------------
