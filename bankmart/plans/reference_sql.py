@@ -280,6 +280,268 @@ WHERE coalesce(s.recent, 0) = 0""")
 
 SILVER_CORRECTIONS_MERGE = BUILD_SILVER_TRANSACTIONS
 
+PUBLISH_CUSTOMER_PROFILE = _with("""
+, acc AS (SELECT customer_id, count(account_id) AS num_accounts,
+                 TRY_CAST(sum(CASE WHEN status <> 'CLOSED' THEN balance END) AS DECIMAL(18,2)) AS total_balance
+          FROM accounts GROUP BY customer_id),
+txs AS (SELECT customer_id, count(txn_id) AS txn_count,
+               TRY_CAST(sum(CASE WHEN txn_type = 'DEBIT' THEN amount ELSE 0 END) AS DECIMAL(18,2)) AS debit_amount,
+               TRY_CAST(sum(CASE WHEN txn_type = 'CREDIT' THEN amount ELSE 0 END) AS DECIMAL(18,2)) AS credit_amount
+        FROM ok GROUP BY customer_id),
+pch AS (SELECT customer_id, channel AS preferred_channel FROM (
+          SELECT customer_id, channel,
+                 row_number() OVER (PARTITION BY customer_id ORDER BY n DESC, channel ASC NULLS FIRST) AS rn
+          FROM (SELECT customer_id, channel, count(txn_id) AS n FROM ok GROUP BY customer_id, channel))
+        WHERE rn = 1),
+lns AS (SELECT customer_id, count(loan_id) AS active_loans,
+               TRY_CAST(sum(outstanding) AS DECIMAL(18,2)) AS loan_outstanding,
+               TRY_CAST(sum(emi) AS DECIMAL(18,2)) AS monthly_emi, max(dpd) AS max_dpd
+        FROM loans WHERE status = 'ACTIVE' GROUP BY customer_id),
+crd AS (SELECT customer_id, count(card_id) AS active_cards FROM cards WHERE status = 'ACTIVE' GROUP BY customer_id),
+frd AS (SELECT customer_id, count(txn_id) AS fraud_txn_count FROM silver WHERE is_fraud GROUP BY customer_id),
+base AS (
+  SELECT c.customer_id, c.segment, c.risk_rating, c.kyc_status,
+         CASE WHEN 2026 - c.dob_year BETWEEN 18 AND 24 THEN '18-24'
+              WHEN 2026 - c.dob_year BETWEEN 25 AND 34 THEN '25-34'
+              WHEN 2026 - c.dob_year BETWEEN 35 AND 44 THEN '35-44'
+              WHEN 2026 - c.dob_year BETWEEN 45 AND 59 THEN '45-59' ELSE '60+' END AS age_band,
+         CAST(coalesce(acc.num_accounts, 0) AS BIGINT) AS num_accounts,
+         CAST(coalesce(acc.total_balance, 0) AS DECIMAL(18,2)) AS total_balance,
+         CAST(coalesce(txs.txn_count, 0) AS BIGINT) AS txn_count,
+         CAST(coalesce(txs.debit_amount, 0) AS DECIMAL(18,2)) AS debit_amount,
+         CAST(coalesce(txs.credit_amount, 0) AS DECIMAL(18,2)) AS credit_amount,
+         coalesce(pch.preferred_channel, 'NONE') AS preferred_channel,
+         CAST(coalesce(lns.active_loans, 0) AS BIGINT) AS active_loans,
+         CAST(coalesce(lns.loan_outstanding, 0) AS DECIMAL(18,2)) AS loan_outstanding,
+         CAST(coalesce(lns.monthly_emi, 0) AS DECIMAL(18,2)) AS monthly_emi, lns.max_dpd,
+         CAST(coalesce(crd.active_cards, 0) AS BIGINT) AS active_cards,
+         CAST(coalesce(frd.fraud_txn_count, 0) AS BIGINT) AS fraud_txn_count
+  FROM customers c
+  LEFT JOIN acc ON c.customer_id = acc.customer_id LEFT JOIN txs ON c.customer_id = txs.customer_id
+  LEFT JOIN pch ON c.customer_id = pch.customer_id LEFT JOIN lns ON c.customer_id = lns.customer_id
+  LEFT JOIN crd ON c.customer_id = crd.customer_id LEFT JOIN frd ON c.customer_id = frd.customer_id)
+SELECT *,
+       CASE WHEN num_accounts = 0 THEN 'NO_ACCOUNT'
+            WHEN total_balance >= 1000000 OR segment = 'WEALTH' THEN 'PLATINUM'
+            WHEN total_balance >= 200000 THEN 'GOLD' ELSE 'SILVER' END AS relationship_tier,
+       coalesce(max_dpd > 90, false) OR fraud_txn_count > 0 OR kyc_status <> 'VERIFIED' AS attention_flag
+FROM base""".replace("\n, acc AS", ", acc AS", 1))
+
+_LOAN_GRID = """
+WITH l AS (
+  SELECT *, CASE WHEN status = 'CLOSED' THEN 'CLOSED' WHEN dpd = 0 THEN 'STANDARD'
+                 WHEN dpd BETWEEN 1 AND 30 THEN 'SMA-0' WHEN dpd BETWEEN 31 AND 60 THEN 'SMA-1'
+                 WHEN dpd BETWEEN 61 AND 90 THEN 'SMA-2' WHEN dpd > 90 THEN 'NPA' END AS asset_class
+  FROM loans WHERE status = 'ACTIVE'),
+grid AS (SELECT p.product, a.asset_class FROM (SELECT DISTINCT product FROM l) p, (SELECT DISTINCT asset_class FROM l) a),
+cells AS (SELECT product, asset_class, count(loan_id) AS loan_count,
+                 TRY_CAST(sum(outstanding) AS DECIMAL(18,2)) AS outstanding FROM l GROUP BY product, asset_class),
+tot AS (SELECT product, TRY_CAST(sum(outstanding) AS DECIMAL(18,2)) AS product_total,
+               TRY_CAST(sum(outstanding) FILTER (WHERE asset_class = 'NPA') AS DECIMAL(18,2)) AS npa_total
+        FROM l GROUP BY product),
+portfolio AS (
+  SELECT g.product, g.asset_class, CAST(coalesce(c.loan_count, 0) AS BIGINT) AS loan_count,
+         CAST(coalesce(c.outstanding, 0) AS DECIMAL(18,2)) AS outstanding,
+         CAST(CASE WHEN t.product_total IS NULL OR t.product_total = 0 THEN 0
+                   ELSE round(coalesce(c.outstanding, 0) * 100 / t.product_total, 2) END AS DECIMAL(25,2)) AS share_pct,
+         CAST(CASE WHEN t.product_total IS NULL OR t.product_total = 0 THEN 0
+                   ELSE round(coalesce(t.npa_total, 0) * 100 / t.product_total, 2) END AS DECIMAL(25,2)) AS gnpa_pct
+  FROM grid g
+  LEFT JOIN cells c ON g.product = c.product AND g.asset_class = c.asset_class
+  LEFT JOIN tot t ON g.product = t.product)
+"""
+
+PUBLISH_LOAN_PORTFOLIO = _LOAN_GRID + "SELECT * FROM portfolio"
+
+GNPA_BY_PRODUCT = _LOAN_GRID + "SELECT DISTINCT product, gnpa_pct FROM portfolio"
+
+CHANNEL_FRAUD_TOTALS = _with("""
+, daily AS (SELECT posting_date, channel, count(txn_id) AS txn_count,
+                   count(*) FILTER (WHERE is_fraud) AS fraud_count FROM ok GROUP BY posting_date, channel)
+SELECT 'ALL' AS scope, CAST(sum(txn_count) AS BIGINT) AS txn_count, CAST(sum(fraud_count) AS BIGINT) AS fraud_count
+FROM daily
+UNION ALL
+SELECT 'UPI', CAST(sum(txn_count) AS BIGINT), CAST(sum(fraud_count) AS BIGINT) FROM daily WHERE channel = 'UPI'
+""".replace("\n, daily AS", ", daily AS", 1))
+
+REGION_FRAUD_ROLLUP = _with("""
+SELECT CAST(3 - grouping(b.region) - grouping(o.branch_code) - grouping(o.channel) AS INTEGER) AS level,
+       b.region, o.branch_code, o.channel, CAST(count(o.txn_id) AS BIGINT) AS txn_count,
+       CAST(count(*) FILTER (WHERE o.is_fraud) AS BIGINT) AS fraud_count,
+       CAST(coalesce(sum(o.amount) FILTER (WHERE o.is_fraud), 0) AS DECIMAL(28,2)) AS fraud_amount,
+       CASE WHEN count(o.txn_id) > 0 THEN
+         CAST(round(CAST(count(*) FILTER (WHERE o.is_fraud) * 10000 AS DECIMAL(38,0))
+                    / CAST(count(o.txn_id) AS DECIMAL(38,0)), 1) AS DOUBLE) END AS fraud_rate_bps
+FROM ok o LEFT JOIN branches b ON o.branch_code = b.branch_code
+GROUP BY ROLLUP (b.region, o.branch_code, o.channel)""")
+
+CUSTOMER_CATEGORY_SPEND = _with("""
+SELECT customer_id, merchant_category, CAST(count(*) AS BIGINT) AS txn_count,
+       CAST(sum(amount) AS DECIMAL(28,2)) AS spend,
+       CAST(CASE WHEN sum(sum(amount)) OVER (PARTITION BY customer_id) = 0 THEN 0
+                 ELSE round(sum(amount) * 100 / sum(sum(amount)) OVER (PARTITION BY customer_id), 2) END
+            AS DECIMAL(38,2)) AS share_pct
+FROM ok WHERE txn_type = 'DEBIT' AND amount IS NOT NULL GROUP BY customer_id, merchant_category""")
+
+ACCOUNT_RUNNING_BALANCE = _with("""
+, flows AS (
+  SELECT account_id, posting_date,
+         coalesce(sum(CASE WHEN txn_type = 'CREDIT' THEN amount END), 0)
+         - coalesce(sum(CASE WHEN txn_type = 'DEBIT' THEN amount END), 0) AS net_flow
+  FROM ok WHERE posting_date IS NOT NULL GROUP BY account_id, posting_date),
+opening AS (SELECT account_id, min(balance) AS opening_balance FROM accounts GROUP BY account_id)
+SELECT f.account_id, f.posting_date, o.opening_balance,
+       CAST(sum(f.net_flow) OVER (PARTITION BY f.account_id ORDER BY f.posting_date
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(38,2)) AS cumulative_flow,
+       CAST(o.opening_balance + sum(f.net_flow) OVER (PARTITION BY f.account_id ORDER BY f.posting_date
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(38,2)) AS running_balance
+FROM flows f LEFT JOIN opening o ON f.account_id = o.account_id""".replace("\n, flows AS", ", flows AS", 1))
+
+HOURLY_CHANNEL_LOAD = _with("""
+, per_day AS (SELECT CAST(hour(txn_ts) AS INTEGER) AS hour_of_day, channel, posting_date, count(*) AS n
+              FROM silver WHERE txn_ts IS NOT NULL GROUP BY 1, 2, 3)
+SELECT hour_of_day, channel, CAST(sum(n) AS BIGINT) AS txn_count, CAST(count(*) AS BIGINT) AS days_active,
+       CAST(max(n) AS BIGINT) AS peak_day_count, CAST(sum(n) AS DOUBLE) / count(*) AS avg_per_day
+FROM per_day GROUP BY hour_of_day, channel""".replace("\n, per_day AS", ", per_day AS", 1))
+
+TOP_CATEGORIES_PER_CHANNEL = _with("""
+SELECT channel, CAST(rnk AS INTEGER) AS rank, merchant_category, spend, txn_count FROM (
+  SELECT channel, merchant_category, CAST(sum(amount) AS DECIMAL(28,2)) AS spend, CAST(count(*) AS BIGINT) AS txn_count,
+         row_number() OVER (PARTITION BY channel ORDER BY sum(amount) DESC NULLS LAST, merchant_category ASC) AS rnk
+  FROM ok WHERE txn_type = 'DEBIT' GROUP BY channel, merchant_category)
+WHERE rnk <= 5""")
+
+FIRST_SEEN_DEVICE = _with("""
+, r AS (SELECT account_id, device_id, txn_id, txn_ts, amount,
+               row_number() OVER (PARTITION BY account_id, device_id ORDER BY txn_ts, txn_id NULLS FIRST, amount) AS rn_dev,
+               first_value(device_id) OVER (PARTITION BY account_id ORDER BY txn_ts, txn_id NULLS FIRST, device_id
+                                            ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS first_dev
+        FROM std WHERE account_id IS NOT NULL AND device_id IS NOT NULL AND txn_ts IS NOT NULL)
+SELECT account_id, device_id, txn_id, txn_ts, amount, device_id = first_dev AS is_first_device
+FROM r WHERE rn_dev = 1""".replace("\n, r AS", ", r AS", 1))
+
+DEVICE_SESSIONS = _with("""
+, g AS (SELECT device_id, txn_ts, account_id,
+               CASE WHEN lag(txn_ts) OVER (PARTITION BY device_id ORDER BY txn_ts) IS NULL
+                      OR epoch_us(txn_ts) - epoch_us(lag(txn_ts) OVER (PARTITION BY device_id ORDER BY txn_ts)) > 1800000000
+                    THEN 1 ELSE 0 END AS start
+        FROM std WHERE device_id IS NOT NULL AND txn_ts IS NOT NULL),
+n AS (SELECT *, sum(start) OVER (PARTITION BY device_id ORDER BY txn_ts, start DESC
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_no FROM g)
+SELECT device_id, CAST(session_no AS INTEGER) AS session_no, min(txn_ts) AS start_ts, max(txn_ts) AS end_ts,
+       CAST(count(*) AS BIGINT) AS txn_count, CAST(count(DISTINCT account_id) AS BIGINT) AS account_count
+FROM n GROUP BY device_id, session_no""".replace("\n, g AS", ", g AS", 1))
+
+ACCOUNT_VELOCITY_BURSTS = _with("""
+, r AS (SELECT account_id, txn_ts FROM std WHERE account_id IS NOT NULL AND txn_ts IS NOT NULL),
+w AS (SELECT a.account_id, a.txn_ts,
+             (SELECT count(*) FROM r b WHERE b.account_id = a.account_id
+                AND b.txn_ts BETWEEN a.txn_ts - INTERVAL 10 MINUTE AND a.txn_ts) AS wc
+      FROM r a)
+SELECT account_id, CAST(count(*) FILTER (WHERE wc >= 5) AS BIGINT) AS burst_rows,
+       CAST(max(wc) AS BIGINT) AS max_window_count, min(txn_ts) FILTER (WHERE wc >= 5) AS first_burst_ts
+FROM w GROUP BY account_id HAVING count(*) FILTER (WHERE wc >= 5) > 0""".replace("\n, r AS", ", r AS", 1))
+
+FRAUD_REPORT_LAG = _with("""
+, lab AS (SELECT txn_id, fraud_type, TRY_CAST(reported_date AS DATE) AS reported FROM fraud_labels
+          WHERE is_fraud = 1 AND regexp_full_match(reported_date, '\\d{4}-\\d{2}-\\d{2}')
+            AND TRY_CAST(reported_date AS DATE) IS NOT NULL),
+pairs AS (SELECT l.fraud_type, CAST(l.reported - s.posting_date AS INTEGER) AS lag
+          FROM lab l JOIN silver s ON l.txn_id = s.txn_id WHERE s.posting_date IS NOT NULL)
+SELECT fraud_type, CAST(count(*) AS BIGINT) AS reports, min(lag) AS min_lag, max(lag) AS max_lag,
+       avg(CAST(lag AS DOUBLE)) AS avg_lag, CAST(count(*) FILTER (WHERE lag <= 7) AS BIGINT) AS within_7_days
+FROM pairs GROUP BY fraud_type""".replace("\n, lab AS", ", lab AS", 1))
+
+LOAN_EMI_BURDEN = _with("""
+, ls AS (SELECT customer_id, TRY_CAST(sum(emi) AS DECIMAL(18,2)) AS monthly_emi FROM loans
+         WHERE status = 'ACTIVE' GROUP BY customer_id),
+cr AS (SELECT customer_id, sum(amount) AS credits FROM ok WHERE txn_type = 'CREDIT' GROUP BY customer_id)
+SELECT ls.customer_id, ls.monthly_emi, CAST(coalesce(cr.credits, 0) AS DECIMAL(28,2)) AS credits_28d,
+       CASE WHEN coalesce(cr.credits, 0) <> 0
+            THEN CAST(ls.monthly_emi AS DOUBLE) / CAST(cr.credits AS DOUBLE) * 100 END AS burden_pct,
+       coalesce(CASE WHEN coalesce(cr.credits, 0) <> 0
+                     THEN CAST(ls.monthly_emi AS DOUBLE) / CAST(cr.credits AS DOUBLE) * 100 END > 50, false) AS high_burden
+FROM ls LEFT JOIN cr ON ls.customer_id = cr.customer_id
+WHERE ls.monthly_emi > 0 AND ls.customer_id IS NOT NULL""".replace("\n, ls AS", ", ls AS", 1))
+
+KYC_RISK_EXPOSURE = """
+WITH u AS (SELECT DISTINCT customer_id, kyc_status, risk_rating FROM customers
+           WHERE kyc_status IS NULL OR kyc_status <> 'VERIFIED'),
+ls AS (SELECT customer_id, count(loan_id) AS active_loans, TRY_CAST(sum(outstanding) AS DECIMAL(18,2)) AS outstanding
+       FROM loans WHERE status = 'ACTIVE' GROUP BY customer_id),
+acc AS (SELECT customer_id, TRY_CAST(sum(CASE WHEN status <> 'CLOSED' THEN balance END) AS DECIMAL(18,2)) AS bal
+        FROM accounts GROUP BY customer_id)
+SELECT u.kyc_status, u.risk_rating, CAST(count(DISTINCT u.customer_id) AS BIGINT) AS customers,
+       CAST(coalesce(sum(ls.active_loans), 0) AS BIGINT) AS active_loans,
+       CAST(coalesce(sum(ls.outstanding), 0) AS DECIMAL(28,2)) AS loan_outstanding,
+       CAST(coalesce(sum(acc.bal), 0) AS DECIMAL(28,2)) AS total_balance
+FROM u LEFT JOIN ls ON u.customer_id = ls.customer_id LEFT JOIN acc ON u.customer_id = acc.customer_id
+GROUP BY u.kyc_status, u.risk_rating"""
+
+FRAUD_LABEL_COVERAGE = _with("""
+SELECT 'DAY' AS scope, posting_date, CAST(count(*) AS BIGINT) AS silver_rows,
+       CAST(count(*) FILTER (WHERE EXISTS (SELECT 1 FROM fraud_labels l WHERE l.txn_id = s.txn_id)) AS BIGINT)
+         AS labelled_rows,
+       CAST(count(*) FILTER (WHERE is_fraud) AS BIGINT) AS fraud_rows
+FROM silver s GROUP BY posting_date
+UNION ALL
+SELECT 'UNMATCHED', NULL, 0, CAST(count(*) AS BIGINT), 0 FROM fraud_labels l
+WHERE NOT EXISTS (SELECT 1 FROM silver s WHERE s.txn_id = l.txn_id)""")
+
+CONFLICTING_TXN_VERSIONS = _with("""
+, ids AS (SELECT txn_id, count(*) AS deliveries,
+                 count(DISTINCT (account_id, txn_ts, amount, currency, channel, merchant_category, txn_type,
+                                 counterparty_account, status, device_id, city)) AS versions,
+                 min(source_file) AS first_file, max(source_file) AS last_file,
+                 max(amount) - min(amount) AS diff
+          FROM feed WHERE txn_id IS NOT NULL GROUP BY txn_id)
+SELECT i.txn_id, CAST(i.deliveries AS BIGINT) AS deliveries, CAST(i.versions AS BIGINT) AS versions,
+       i.first_file, i.last_file, d.amount AS kept_amount, CAST(i.diff AS DECIMAL(19,2)) AS max_amount_diff
+FROM ids i JOIN dedup d ON i.txn_id = d.txn_id WHERE i.versions >= 2""".replace("\n, ids AS", ", ids AS", 1))
+
+SILVER_RECONCILIATION = _with("""
+SELECT 'bronze_rows' AS metric, CAST((SELECT count(*) FROM txn_feed) AS BIGINT) AS value
+UNION ALL SELECT 'duplicates_removed', (SELECT count(*) FROM txn_feed) - (SELECT count(*) FROM dedup)
+UNION ALL SELECT 'corrections', (SELECT count(*) FROM txn_updates)
+UNION ALL SELECT 'rows_after_corrections', (SELECT count(*) FROM corrected)
+UNION ALL SELECT 'quarantine_negative_amount', (SELECT count(*) FROM checked WHERE bad_reason = 'NEGATIVE_AMOUNT')
+UNION ALL SELECT 'quarantine_orphan_account', (SELECT count(*) FROM checked WHERE bad_reason = 'ORPHAN_ACCOUNT')
+UNION ALL SELECT 'silver_rows', (SELECT count(*) FROM silver)
+UNION ALL SELECT 'silver_success', (SELECT count(*) FROM ok)
+UNION ALL SELECT 'silver_fraud', (SELECT count(*) FROM silver WHERE is_fraud)
+UNION ALL SELECT 'silver_distinct_txn_id', (SELECT count(DISTINCT txn_id) FROM silver)""")
+
+LAND_BRONZE_REFERENCE_FEEDS = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM {t}"
+    for t in ("accounts", "customers", "loans", "cards", "fraud_labels", "branches"))
+
+# The BI table's latest version is silver with each row's city.
+_BI_CTES = _SILVER_CTES.replace(
+    "c.channel, c.merchant_category, c.txn_type, c.status,",
+    "c.channel, c.merchant_category, c.txn_type, c.status, c.city,")
+
+BI_DAILY_CHANNEL_SPEND = "WITH " + _BI_CTES.strip() + """
+SELECT CAST(txn_ts AS DATE) AS txn_date, channel, CAST(count(*) AS BIGINT) AS txn_count,
+       CAST(round(sum(amount), 2) AS DECIMAL(29,2)) AS total_amount
+FROM ok GROUP BY 1, 2"""
+
+BI_TOP_CITIES = "WITH " + _BI_CTES.strip() + """
+SELECT city, CAST(count(*) AS BIGINT) AS txn_count, CAST(round(sum(amount), 2) AS DECIMAL(29,2)) AS total_amount,
+       CAST(round(round(avg(amount), 6), 2) AS DECIMAL(19,2)) AS avg_amount
+FROM ok GROUP BY city ORDER BY total_amount DESC NULLS LAST, city ASC NULLS FIRST LIMIT 10"""
+
+STREAM_DEDUP_TRANSACTIONS = DEDUP_TRANSACTIONS
+
+STREAM_CHANNEL_FRAUD_DAILY = CHANNEL_FRAUD_DAILY.replace(
+    "SELECT * FROM dedup d WHERE NOT EXISTS (SELECT 1 FROM txn_updates u WHERE u.txn_id = d.txn_id)",
+    "SELECT * FROM dedup d").replace(
+    "FROM dedup d WHERE NOT EXISTS (SELECT 1 FROM txn_updates u WHERE u.txn_id = d.txn_id)\n  UNION ALL\n"
+    "  SELECT txn_id, account_id, txn_ts, amount, currency, channel, merchant_category, txn_type,\n"
+    "         counterparty_account, status, device_id, city, 'CORRECTION' FROM txn_updates",
+    "FROM dedup d")
+
+STREAM_CORRECTIONS_UPSERT = BUILD_SILVER_TRANSACTIONS
+
 # Name of the job -> statement.
 BY_QUERY = {
     "dedup_transactions": DEDUP_TRANSACTIONS,
@@ -313,4 +575,25 @@ BY_QUERY = {
     "loan_vintage": LOAN_VINTAGE,
     "dormant_accounts": DORMANT_ACCOUNTS,
     "silver_corrections_merge": SILVER_CORRECTIONS_MERGE,
+    "publish_customer_profile": PUBLISH_CUSTOMER_PROFILE,
+    "publish_loan_portfolio": PUBLISH_LOAN_PORTFOLIO,
+    "gnpa_by_product": GNPA_BY_PRODUCT,
+    "channel_fraud_totals": CHANNEL_FRAUD_TOTALS,
+    "region_fraud_rollup": REGION_FRAUD_ROLLUP,
+    "customer_category_spend": CUSTOMER_CATEGORY_SPEND,
+    "account_running_balance": ACCOUNT_RUNNING_BALANCE,
+    "hourly_channel_load": HOURLY_CHANNEL_LOAD,
+    "top_categories_per_channel": TOP_CATEGORIES_PER_CHANNEL,
+    "first_seen_device": FIRST_SEEN_DEVICE,
+    "device_sessions": DEVICE_SESSIONS,
+    "account_velocity_bursts": ACCOUNT_VELOCITY_BURSTS,
+    "fraud_report_lag": FRAUD_REPORT_LAG,
+    "loan_emi_burden": LOAN_EMI_BURDEN,
+    "kyc_risk_exposure": KYC_RISK_EXPOSURE,
+    "fraud_label_coverage": FRAUD_LABEL_COVERAGE,
+    "conflicting_txn_versions": CONFLICTING_TXN_VERSIONS,
+    "silver_reconciliation": SILVER_RECONCILIATION,
+    "land_bronze_reference_feeds": LAND_BRONZE_REFERENCE_FEEDS,
+    "bi_daily_channel_spend": BI_DAILY_CHANNEL_SPEND,
+    "bi_top_cities": BI_TOP_CITIES,
 }
