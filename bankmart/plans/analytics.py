@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from bankmart import config
 from bankmart.functions import upper_trim
 from bankmart.functions.money import ratio_pct, rate_bps
+from bankmart.operators.skew import split_hot_join
 from bankmart.plans import silver as silver_steps
 from bankmart.plans.context import RunContext
 from bankmart.plans.gold import successful
@@ -170,7 +171,8 @@ def currency_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
 def amount_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Successful transactions more than three standard deviations above
     their account's mean.  Account statistics are aggregated first and
-    joined back, so a busy account is never gathered into one window."""
+    joined back (busy accounts by broadcast), so a busy account is never
+    gathered into one window or one join task."""
     ctx = RunContext.of(spark, source_dir)
     rows = successful(ctx.silver_transactions()).where(F.col("amount").isNotNull())
     stats = rows.groupBy("account_id").agg(
@@ -178,7 +180,7 @@ def amount_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
         F.stddev_pop(F.col("amount").cast("double")).alias("_std"))
     stats = stats.where((F.col("_n") >= config.OUTLIER_MIN_ROWS) & (F.col("_std") > 0))
     z = (F.col("amount").cast("double") - F.col("_mean")) / F.col("_std")
-    return (rows.join(stats, "account_id").withColumn("z", z)
+    return (split_hot_join(rows, stats, "account_id", "inner").withColumn("z", z)
             .where(F.col("z") > config.OUTLIER_Z)
             .select("txn_id", "account_id", "amount", "z", "is_fraud"))
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from bankmart import schemas
 from bankmart.plans import gold, silver
+from bankmart.operators.skew import hot_keys
 from bankmart.plans.context import RunContext
 from bankmart.sources.warehouse import VersionedTable, publish_table, write_table
 
@@ -38,8 +39,11 @@ def build_silver_transactions_into(ctx: RunContext, from_bronze: bool = False) -
     feed, updates = _txn_inputs(ctx, from_bronze)
     accounts = ctx.read("bronze", "accounts") if from_bronze else ctx.feeds.accounts
     labels = ctx.read("bronze", "fraud_labels") if from_bronze else ctx.feeds.fraud_labels
+    # Busy accounts are found on the one account column of the raw feed,
+    # which has the same skew as the corrected rows and costs one cheap scan.
+    hot = hot_keys(feed, "account_id")
     checked = silver.attach_accounts(
-        silver.standardize(silver.correct(silver.deduplicate(feed), updates)), accounts)
+        silver.standardize(silver.correct(silver.deduplicate(feed), updates)), accounts, hot)
     # Both outputs come from one pass over the deduplicated, joined rows.
     checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
     try:

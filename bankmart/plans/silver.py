@@ -22,6 +22,7 @@ from bankmart.functions import (
     upper_trim,
 )
 from bankmart.operators.keyed import first_row_per_key, upsert_by_key
+from bankmart.operators.skew import hot_keys, split_hot_join
 
 DEDUP_COLUMNS = schemas.TXN_COLUMNS + ["source_file", "line_no", "ingest_date"]
 CORRECTED_COLUMNS = schemas.TXN_COLUMNS + ["record_source"]
@@ -65,12 +66,17 @@ def standardize(corrected: DataFrame) -> DataFrame:
     return out.select(*schemas.STANDARDIZED_COLUMNS)
 
 
-def attach_accounts(standardized: DataFrame, accounts: DataFrame) -> DataFrame:
+def attach_accounts(standardized: DataFrame, accounts: DataFrame, hot_accounts: list | None = None) -> DataFrame:
     """Left-join the owner and branch of the account (each matching account
-    row gives its own row) and decide each row's rejection reason."""
+    row gives its own row) and decide each row's rejection reason.  Rows of
+    `hot_accounts` (accounts carrying a large share of the traffic) are joined
+    by broadcast so that no single task receives all of their rows."""
     owners = accounts.select("account_id", "customer_id", "branch_code")
-    return (standardized.join(owners, "account_id", "left")
-            .withColumn("bad_reason", bad_reason("amount", "customer_id")))
+    if hot_accounts:
+        joined = split_hot_join(standardized, owners, "account_id", "left", hot=hot_accounts)
+    else:
+        joined = standardized.join(owners, "account_id", "left")
+    return joined.withColumn("bad_reason", bad_reason("amount", "customer_id"))
 
 
 def quarantine_rows(checked: DataFrame) -> DataFrame:
@@ -90,7 +96,8 @@ def label(checked: DataFrame, fraud_labels: DataFrame, extra: tuple[str, ...] =
 def silver_from_feed(feed: DataFrame, updates: DataFrame, accounts: DataFrame,
                      fraud_labels: DataFrame, extra: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """(silver, quarantine) from raw feed rows, corrections, accounts and labels."""
-    checked = attach_accounts(standardize(correct(deduplicate(feed), updates)), accounts)
+    hot = hot_keys(feed, "account_id")
+    checked = attach_accounts(standardize(correct(deduplicate(feed), updates)), accounts, hot)
     return label(checked, fraud_labels, extra), quarantine_rows(checked)
 
 

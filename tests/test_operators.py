@@ -105,3 +105,19 @@ def test_pagerank_matches_power_iteration(spark):
     assert set(got) == set(nodes)
     assert all(abs(got[n] - rank[n]) < 1e-9 for n in nodes)
     assert abs(sum(got.values()) - 1.0) < 1e-9
+
+
+def test_split_hot_join_equals_plain_join(spark):
+    from bankmart.operators.skew import hot_keys, split_hot_join
+    rng = random.Random(5)
+    # Made-up accounts: one pooled account takes a third of the rows.
+    fact = [(("AC0" if rng.random() < 0.33 else f"AC{rng.randrange(1, 40)}") if rng.random() > 0.02 else None, i)
+            for i in range(600)]
+    dim = [(f"AC{i}", f"C{i % 7}") for i in range(0, 35)] + [("AC0", "C9"), ("AC3", None)]
+    f = spark.createDataFrame(fact, "account_id string, n int")
+    d = spark.createDataFrame(dim, "account_id string, owner string")
+    assert "AC0" in hot_keys(f, "account_id")
+    for how in ("left", "inner"):
+        got = sorted(map(tuple, split_hot_join(f, d, "account_id", how).collect()), key=str)
+        want = sorted(map(tuple, f.join(d, "account_id", how).collect()), key=str)
+        assert got == want
