@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from bankmart import schemas
 from bankmart.plans import gold, silver
-from bankmart.operators.skew import hot_keys
 from bankmart.plans.context import RunContext
+from bankmart.plans.merge import replace_corrected
 from bankmart.sources.warehouse import VersionedTable, publish_table, write_table
 
 # Operations recorded for the two versions of the BI transaction table.
@@ -41,7 +41,7 @@ def build_silver_transactions_into(ctx: RunContext, from_bronze: bool = False) -
     labels = ctx.read("bronze", "fraud_labels") if from_bronze else ctx.feeds.fraud_labels
     # Busy accounts are found on the one account column of the raw feed,
     # which has the same skew as the corrected rows and costs one cheap scan.
-    hot = hot_keys(feed, "account_id")
+    hot = ctx.hot_accounts()
     checked = silver.attach_accounts(
         silver.standardize(silver.correct(silver.deduplicate(feed), updates)), accounts, hot)
     # Both outputs come from one pass over the deduplicated, joined rows.
@@ -105,10 +105,11 @@ def publish_channel_fraud_daily_into(ctx: RunContext) -> DataFrame:
 
 
 def bi_rows(ctx: RunContext, with_corrections: bool) -> DataFrame:
-    """Silver rows plus the city of the feed or correction row each came from."""
+    """Silver rows plus the city of the feed or correction row each came from,
+    built from the feeds (with or without the corrections)."""
     updates = ctx.feeds.txn_updates if with_corrections else ctx.feeds.txn_updates.where(F.lit(False))
     rows, _ = silver.silver_from_feed(ctx.feeds.txn_feed, updates, ctx.feeds.accounts,
-                                      ctx.feeds.fraud_labels, extra=("city",))
+                                      ctx.feeds.fraud_labels, extra=("city",), hot_accounts=ctx.hot_accounts())
     return rows.select(*schemas.BI_TXN_COLUMNS)
 
 
@@ -120,8 +121,11 @@ def publish_versioned_txns_into(ctx: RunContext, committed_at: _dt.datetime | No
     root = ctx.path("versions", f"bi_txns/build={uuid.uuid4().hex[:12]}")
     table = VersionedTable(ctx.spark, root)
     first_at = committed_at or ctx.run_ts
-    table.commit(bi_rows(ctx, with_corrections=False), BI_INITIAL_OPERATION, committed_at=first_at)
-    latest = table.commit(bi_rows(ctx, with_corrections=True), operation,
+    first = table.commit(bi_rows(ctx, with_corrections=False), BI_INITIAL_OPERATION, committed_at=first_at)
+    # The corrected version is a merge into the first: only corrected ids change.
+    merged = replace_corrected(table.read(first), ctx.feeds.txn_updates, ctx.feeds.accounts,
+                               ctx.feeds.fraud_labels, extra=("city",))
+    latest = table.commit(merged.select(*schemas.BI_TXN_COLUMNS), operation,
                           committed_at=first_at + _dt.timedelta(seconds=1))
     ctx.spark.sql("CREATE DATABASE IF NOT EXISTS spark_catalog.silver")
     ctx.spark.sql("DROP TABLE IF EXISTS spark_catalog.silver.txns")

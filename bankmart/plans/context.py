@@ -33,6 +33,7 @@ class RunContext:
         self.run_ts = run_timestamp(run_ts)
         self._built: set[str] = set()
         self.bi_table: VersionedTable | None = None
+        self._hot_accounts: list | None = None
 
     @classmethod
     def of(cls, spark: SparkSession, source_dir: str) -> RunContext:
@@ -56,6 +57,14 @@ class RunContext:
     def read(self, layer: str, table: str) -> DataFrame:
         return read_table(self.spark, self.path(layer, table))
 
+    def hot_accounts(self) -> list:
+        """Accounts carrying a large share of the feed's rows (bounded list),
+        found once per context on the feed's account column."""
+        if self._hot_accounts is None:
+            from bankmart.operators.skew import hot_keys
+            self._hot_accounts = hot_keys(self.feeds.txn_feed, "account_id")
+        return self._hot_accounts
+
     # -- built layers ------------------------------------------------------
     def mark_built(self, *names: str) -> None:
         self._built.update(names)

@@ -31,6 +31,25 @@ def build_base(spark: SparkSession, feed: DataFrame, accounts: DataFrame, labels
     write_table(silver_steps.label(checked, labels), silver_path, partition_by="posting_date")
 
 
+def corrected_rows(corrections: DataFrame, accounts: DataFrame, labels: DataFrame,
+                   extra: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """(silver rows, rejected rows) of correction rows, through the same
+    standardising, validation and labelling as every other row."""
+    checked = silver_steps.attach_accounts(silver_steps.standardize(
+        corrections.select(*schemas.TXN_COLUMNS).withColumn("record_source", F.lit(config.SOURCE_CORRECTION))
+        .select(*silver_steps.CORRECTED_COLUMNS)), accounts)
+    return silver_steps.label(checked, labels, extra), silver_steps.quarantine_rows(checked)
+
+
+def replace_corrected(base: DataFrame, corrections: DataFrame, accounts: DataFrame, labels: DataFrame,
+                      extra: tuple[str, ...] = ()) -> DataFrame:
+    """Silver rows `base` with every row of a corrected id replaced by the
+    corrections' own silver rows."""
+    ids = corrections.select("txn_id").where(F.col("txn_id").isNotNull()).distinct()
+    inserted, _ = corrected_rows(corrections, accounts, labels, extra)
+    return base.join(ids, "txn_id", "left_anti").unionByName(inserted.select(*base.columns))
+
+
 def merge_corrections(spark: SparkSession, corrections: DataFrame, accounts: DataFrame, labels: DataFrame,
                       silver_path: str, quarantine_path: str) -> None:
     """Upsert `corrections` (every correction seen so far for the ids being

@@ -93,10 +93,11 @@ def label(checked: DataFrame, fraud_labels: DataFrame, extra: tuple[str, ...] =
             .select(*schemas.SILVER_TXN_COLUMNS, *extra))
 
 
-def silver_from_feed(feed: DataFrame, updates: DataFrame, accounts: DataFrame,
-                     fraud_labels: DataFrame, extra: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
-    """(silver, quarantine) from raw feed rows, corrections, accounts and labels."""
-    hot = hot_keys(feed, "account_id")
+def silver_from_feed(feed: DataFrame, updates: DataFrame, accounts: DataFrame, fraud_labels: DataFrame,
+                     extra: tuple[str, ...] = (), hot_accounts: list | None = None) -> tuple[DataFrame, DataFrame]:
+    """(silver, quarantine) from raw feed rows, corrections, accounts and labels.
+    Busy accounts are looked up on the feed unless the caller already knows them."""
+    hot = hot_keys(feed, "account_id") if hot_accounts is None else hot_accounts
     checked = attach_accounts(standardize(correct(deduplicate(feed), updates)), accounts, hot)
     return label(checked, fraud_labels, extra), quarantine_rows(checked)
 
