@@ -210,3 +210,26 @@ def fraud_report_lag(spark: SparkSession, source_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("reports"), F.min("lag").cast("int").alias("min_lag"),
         F.max("lag").cast("int").alias("max_lag"), F.avg(F.col("lag").cast("double")).alias("avg_lag"),
         F.count_if(F.col("lag") <= 7).alias("within_7_days"))
+
+
+def merchant_category_fraud_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Successful volume and fraud per merchant category and channel, with
+    the fraud rate in basis points by count, to target category rules."""
+    ctx = RunContext.of(spark, source_dir)
+    out = successful(ctx.silver_transactions()).groupBy("merchant_category", "channel").agg(
+        F.count("txn_id").alias("txn_count"), F.sum("amount").alias("txn_amount"),
+        F.count_if(F.col("is_fraud")).alias("fraud_count"),
+        _zero_sum(F.col("is_fraud")).alias("fraud_amount"))
+    return out.withColumn("fraud_rate_bps", rate_bps("fraud_count", "txn_count"))
+
+
+def atm_cash_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Successful ATM withdrawals per branch and posting day with the weekday
+    (1 = Sunday ... 7 = Saturday), for cash replenishment planning."""
+    ctx = RunContext.of(spark, source_dir)
+    rows = successful(ctx.silver_transactions()).where(
+        (F.col("channel") == "ATM") & _is("txn_type", config.TXN_DEBIT) & F.col("posting_date").isNotNull())
+    return rows.groupBy("branch_code", "posting_date").agg(
+        F.dayofweek("posting_date").alias("weekday"),
+        F.count(F.lit(1)).alias("withdrawals"),
+        F.coalesce(F.sum("amount"), F.lit(0).cast("decimal(28,2)")).alias("cash_out"))

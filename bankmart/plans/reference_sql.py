@@ -530,6 +530,22 @@ SELECT city, CAST(count(*) AS BIGINT) AS txn_count, CAST(round(sum(amount), 2) A
        CAST(round(round(avg(amount), 6), 2) AS DECIMAL(19,2)) AS avg_amount
 FROM ok GROUP BY city ORDER BY total_amount DESC NULLS LAST, city ASC NULLS FIRST LIMIT 10"""
 
+MERCHANT_CATEGORY_FRAUD_RATES = _with("""
+SELECT merchant_category, channel, CAST(count(txn_id) AS BIGINT) AS txn_count,
+       CAST(sum(amount) AS DECIMAL(28,2)) AS txn_amount,
+       CAST(count(*) FILTER (WHERE is_fraud) AS BIGINT) AS fraud_count,
+       CAST(coalesce(sum(amount) FILTER (WHERE is_fraud), 0) AS DECIMAL(28,2)) AS fraud_amount,
+       CASE WHEN count(txn_id) > 0 THEN
+         CAST(round(CAST(count(*) FILTER (WHERE is_fraud) * 10000 AS DECIMAL(38,0))
+                    / CAST(count(txn_id) AS DECIMAL(38,0)), 1) AS DOUBLE) END AS fraud_rate_bps
+FROM ok GROUP BY merchant_category, channel""")
+
+ATM_CASH_DEMAND = _with("""
+SELECT branch_code, posting_date, CAST(dayofweek(posting_date) + 1 AS INTEGER) AS weekday,
+       CAST(count(*) AS BIGINT) AS withdrawals, CAST(coalesce(sum(amount), 0) AS DECIMAL(28,2)) AS cash_out
+FROM ok WHERE channel = 'ATM' AND txn_type = 'DEBIT' AND posting_date IS NOT NULL
+GROUP BY branch_code, posting_date""")
+
 STREAM_DEDUP_TRANSACTIONS = DEDUP_TRANSACTIONS
 
 STREAM_CHANNEL_FRAUD_DAILY = CHANNEL_FRAUD_DAILY.replace(
@@ -596,4 +612,6 @@ BY_QUERY = {
     "land_bronze_reference_feeds": LAND_BRONZE_REFERENCE_FEEDS,
     "bi_daily_channel_spend": BI_DAILY_CHANNEL_SPEND,
     "bi_top_cities": BI_TOP_CITIES,
+    "merchant_category_fraud_rates": MERCHANT_CATEGORY_FRAUD_RATES,
+    "atm_cash_demand": ATM_CASH_DEMAND,
 }
