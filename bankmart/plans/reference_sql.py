@@ -280,7 +280,8 @@ WHERE coalesce(s.recent, 0) = 0""")
 
 SILVER_CORRECTIONS_MERGE = BUILD_SILVER_TRANSACTIONS
 
-PUBLISH_CUSTOMER_PROFILE = _with("""
+# Per-customer profile as CTEs appended to the silver ones (ends with `profile`).
+_PROFILE_CTES = """
 , acc AS (SELECT customer_id, count(account_id) AS num_accounts,
                  TRY_CAST(sum(CASE WHEN status <> 'CLOSED' THEN balance END) AS DECIMAL(18,2)) AS total_balance
           FROM accounts GROUP BY customer_id),
@@ -319,16 +320,20 @@ base AS (
   FROM customers c
   LEFT JOIN acc ON c.customer_id = acc.customer_id LEFT JOIN txs ON c.customer_id = txs.customer_id
   LEFT JOIN pch ON c.customer_id = pch.customer_id LEFT JOIN lns ON c.customer_id = lns.customer_id
-  LEFT JOIN crd ON c.customer_id = crd.customer_id LEFT JOIN frd ON c.customer_id = frd.customer_id)
-SELECT *,
+  LEFT JOIN crd ON c.customer_id = crd.customer_id LEFT JOIN frd ON c.customer_id = frd.customer_id),
+profile AS (SELECT *,
        CASE WHEN num_accounts = 0 THEN 'NO_ACCOUNT'
             WHEN total_balance >= 1000000 OR segment = 'WEALTH' THEN 'PLATINUM'
             WHEN total_balance >= 200000 THEN 'GOLD' ELSE 'SILVER' END AS relationship_tier,
        coalesce(max_dpd > 90, false) OR fraud_txn_count > 0 OR kyc_status <> 'VERIFIED' AS attention_flag
-FROM base""".replace("\n, acc AS", ", acc AS", 1))
+FROM base)
+"""
 
-_LOAN_GRID = """
-WITH l AS (
+PUBLISH_CUSTOMER_PROFILE = _with(_PROFILE_CTES + "SELECT * FROM profile")
+
+# Loan grid as CTEs (ends with `portfolio`).
+_GRID_CTES = """
+l AS (
   SELECT *, CASE WHEN status = 'CLOSED' THEN 'CLOSED' WHEN dpd = 0 THEN 'STANDARD'
                  WHEN dpd BETWEEN 1 AND 30 THEN 'SMA-0' WHEN dpd BETWEEN 31 AND 60 THEN 'SMA-1'
                  WHEN dpd BETWEEN 61 AND 90 THEN 'SMA-2' WHEN dpd > 90 THEN 'NPA' END AS asset_class
@@ -351,9 +356,9 @@ portfolio AS (
   LEFT JOIN tot t ON g.product = t.product)
 """
 
-PUBLISH_LOAN_PORTFOLIO = _LOAN_GRID + "SELECT * FROM portfolio"
+PUBLISH_LOAN_PORTFOLIO = "WITH " + _GRID_CTES.strip() + "\nSELECT * FROM portfolio"
 
-GNPA_BY_PRODUCT = _LOAN_GRID + "SELECT DISTINCT product, gnpa_pct FROM portfolio"
+GNPA_BY_PRODUCT = "WITH " + _GRID_CTES.strip() + "\nSELECT DISTINCT product, gnpa_pct FROM portfolio"
 
 CHANNEL_FRAUD_TOTALS = _with("""
 , daily AS (SELECT posting_date, channel, count(txn_id) AS txn_count,
@@ -546,6 +551,106 @@ SELECT branch_code, posting_date, CAST(dayofweek(posting_date) + 1 AS INTEGER) A
 FROM ok WHERE channel = 'ATM' AND txn_type = 'DEBIT' AND posting_date IS NOT NULL
 GROUP BY branch_code, posting_date""")
 
+SEGMENT_TIER_SUMMARY = _with(_PROFILE_CTES + """
+SELECT segment, relationship_tier, CAST(count(*) AS BIGINT) AS customers,
+       CAST(sum(total_balance) AS DECIMAL(28,2)) AS total_balance,
+       CAST(sum(loan_outstanding) AS DECIMAL(28,2)) AS loan_outstanding,
+       CAST(count(*) FILTER (WHERE attention_flag) AS BIGINT) AS flagged,
+       CAST(count(*) FILTER (WHERE attention_flag IS NULL) AS BIGINT) AS unknown_flag,
+       avg(CAST(txn_count AS DOUBLE)) AS avg_txn_count
+FROM profile GROUP BY segment, relationship_tier""")
+
+AMOUNT_OUTLIERS = _with("""
+, s AS (SELECT account_id, count(*) AS n, avg(CAST(amount AS DOUBLE)) AS mean,
+               stddev_pop(CAST(amount AS DOUBLE)) AS std
+        FROM ok WHERE amount IS NOT NULL GROUP BY account_id)
+SELECT o.txn_id, o.account_id, o.amount, (CAST(o.amount AS DOUBLE) - s.mean) / s.std AS z, o.is_fraud
+FROM ok o JOIN s ON o.account_id = s.account_id
+WHERE o.amount IS NOT NULL AND s.n >= 5 AND s.std > 0 AND (CAST(o.amount AS DOUBLE) - s.mean) / s.std > 3
+""".replace("\n, s AS", ", s AS", 1))
+
+LAYER_ROW_COUNTS = _with(_PROFILE_CTES + ",\n" + _GRID_CTES.strip() + """
+SELECT 'bronze' AS layer, 'transactions' AS table_name, CAST((SELECT count(*) FROM txn_feed) AS BIGINT) AS row_count
+UNION ALL SELECT 'bronze', 'txn_updates', (SELECT count(*) FROM txn_updates)
+UNION ALL SELECT 'bronze', 'accounts', (SELECT count(*) FROM accounts)
+UNION ALL SELECT 'bronze', 'customers', (SELECT count(*) FROM customers)
+UNION ALL SELECT 'bronze', 'loans', (SELECT count(*) FROM loans)
+UNION ALL SELECT 'bronze', 'cards', (SELECT count(*) FROM cards)
+UNION ALL SELECT 'bronze', 'fraud_labels', (SELECT count(*) FROM fraud_labels)
+UNION ALL SELECT 'bronze', 'branches', (SELECT count(*) FROM branches)
+UNION ALL SELECT 'silver', 'transactions', (SELECT count(*) FROM silver)
+UNION ALL SELECT 'silver', 'customers', (SELECT count(*) FROM customers)
+UNION ALL SELECT 'silver', 'loans', (SELECT count(*) FROM loans)
+UNION ALL SELECT 'quarantine', 'transactions', (SELECT count(*) FROM checked WHERE bad_reason IS NOT NULL)
+UNION ALL SELECT 'gold', 'customer_profile', (SELECT count(*) FROM profile)
+UNION ALL SELECT 'gold', 'loan_portfolio', (SELECT count(*) FROM portfolio)
+UNION ALL SELECT 'gold', 'channel_fraud_daily', (SELECT count(*) FROM (SELECT DISTINCT posting_date, channel FROM ok))""")
+
+VALUE_DISTRIBUTIONS = _with(_PROFILE_CTES + """
+SELECT 'ingest_date' AS column_name, CAST(ingest_date AS VARCHAR) AS value, CAST(count(*) AS BIGINT) AS row_count
+FROM feed GROUP BY 2
+UNION ALL SELECT 'status', status, count(*) FROM silver GROUP BY 2
+UNION ALL SELECT 'age_band', CASE WHEN 2026 - dob_year BETWEEN 18 AND 24 THEN '18-24'
+              WHEN 2026 - dob_year BETWEEN 25 AND 34 THEN '25-34'
+              WHEN 2026 - dob_year BETWEEN 35 AND 44 THEN '35-44'
+              WHEN 2026 - dob_year BETWEEN 45 AND 59 THEN '45-59' ELSE '60+' END, count(*) FROM customers GROUP BY 2
+UNION ALL SELECT 'asset_class', CASE WHEN status = 'CLOSED' THEN 'CLOSED' WHEN dpd = 0 THEN 'STANDARD'
+              WHEN dpd BETWEEN 1 AND 30 THEN 'SMA-0' WHEN dpd BETWEEN 31 AND 60 THEN 'SMA-1'
+              WHEN dpd BETWEEN 61 AND 90 THEN 'SMA-2' WHEN dpd > 90 THEN 'NPA' END, count(*) FROM loans GROUP BY 2
+UNION ALL SELECT 'relationship_tier', relationship_tier, count(*) FROM profile GROUP BY 2
+UNION ALL SELECT 'preferred_channel', preferred_channel, count(*) FROM profile GROUP BY 2
+UNION ALL SELECT 'attention_flag', CAST(attention_flag AS VARCHAR), count(*) FROM profile GROUP BY 2""")
+
+CSV_FEED_ROUNDTRIP = r"""
+SELECT NULLIF(txn_id, '') AS txn_id, NULLIF(account_id, '') AS account_id, NULLIF(txn_ts, '') AS txn_ts, amount,
+       NULLIF(currency, '') AS currency, NULLIF(channel, '') AS channel,
+       NULLIF(merchant_category, '') AS merchant_category, NULLIF(txn_type, '') AS txn_type,
+       NULLIF(counterparty_account, '') AS counterparty_account, NULLIF(status, '') AS status,
+       NULLIF(device_id, '') AS device_id, NULLIF(city, '') AS city, source_file,
+       TRY_CAST(NULLIF(regexp_extract(source_file, 'dt=(\d{4}-\d{2}-\d{2})', 1), '') AS DATE) AS ingest_date
+FROM txn_feed"""
+
+_NO_CORRECTIONS = _SILVER_CTES.replace(
+    "FROM dedup d WHERE NOT EXISTS (SELECT 1 FROM txn_updates u WHERE u.txn_id = d.txn_id)\n  UNION ALL\n"
+    "  SELECT txn_id, account_id, txn_ts, amount, currency, channel, merchant_category, txn_type,\n"
+    "         counterparty_account, status, device_id, city, 'CORRECTION' FROM txn_updates",
+    "FROM dedup d")
+
+STREAM_DAILY_CHANNEL_SPEND = "WITH " + _NO_CORRECTIONS.strip() + """
+SELECT CAST(txn_ts AS DATE) AS txn_date, channel, CAST(count(*) AS BIGINT) AS txn_count,
+       CAST(sum(amount) AS DECIMAL(28,2)) AS total_amount
+FROM std WHERE txn_ts IS NOT NULL AND status = 'SUCCESS' GROUP BY 1, 2"""
+
+STREAM_VELOCITY_ALERTS = "WITH " + _NO_CORRECTIONS.strip() + """
+SELECT account_id, time_bucket(INTERVAL 10 MINUTE, txn_ts) AS window_start,
+       time_bucket(INTERVAL 10 MINUTE, txn_ts) + INTERVAL 10 MINUTE AS window_end,
+       CAST(count(*) AS BIGINT) AS txn_count, CAST(sum(amount) AS DECIMAL(28,2)) AS total_amount
+FROM std WHERE account_id IS NOT NULL AND txn_ts IS NOT NULL GROUP BY 1, 2, 3 HAVING count(*) >= 5"""
+
+_BI_FIRST = _NO_CORRECTIONS.replace(
+    "c.channel, c.merchant_category, c.txn_type, c.status,",
+    "c.channel, c.merchant_category, c.txn_type, c.status, c.city,")
+
+SNAPSHOT_DIFF = ("WITH " + _BI_CTES.strip().replace("ok AS (SELECT * FROM silver WHERE status = 'SUCCESS')",
+                                                     "v2 AS (SELECT * FROM silver)")
+                 + ",\n" + _BI_FIRST.strip().replace("feed AS (", "feed1 AS (", 1)
+                 .replace("FROM feed)", "FROM feed1)").replace("dedup AS (", "dedup1 AS (", 1)
+                 .replace("FROM dedup d", "FROM dedup1 d").replace("corrected AS (", "corrected1 AS (", 1)
+                 .replace("FROM corrected)", "FROM corrected1)").replace("std AS (", "std1 AS (", 1)
+                 .replace("FROM std s", "FROM std1 s").replace("checked AS (", "checked1 AS (", 1)
+                 .replace("FROM checked c", "FROM checked1 c").replace("silver AS (", "silver1 AS (", 1)
+                 .replace("ok AS (SELECT * FROM silver WHERE status = 'SUCCESS')", "v1 AS (SELECT * FROM silver1)")
+                 + """
+SELECT 'ADDED' AS change, * FROM (SELECT txn_id, account_id, customer_id, branch_code, txn_ts, posting_date, amount,
+       channel, merchant_category, txn_type, status, is_fraud, fraud_type, record_source, city FROM v2
+  EXCEPT ALL SELECT txn_id, account_id, customer_id, branch_code, txn_ts, posting_date, amount,
+       channel, merchant_category, txn_type, status, is_fraud, fraud_type, record_source, city FROM v1)
+UNION ALL
+SELECT 'REMOVED', * FROM (SELECT txn_id, account_id, customer_id, branch_code, txn_ts, posting_date, amount,
+       channel, merchant_category, txn_type, status, is_fraud, fraud_type, record_source, city FROM v1
+  EXCEPT ALL SELECT txn_id, account_id, customer_id, branch_code, txn_ts, posting_date, amount,
+       channel, merchant_category, txn_type, status, is_fraud, fraud_type, record_source, city FROM v2)""")
+
 STREAM_DEDUP_TRANSACTIONS = DEDUP_TRANSACTIONS
 
 STREAM_CHANNEL_FRAUD_DAILY = CHANNEL_FRAUD_DAILY.replace(
@@ -614,4 +719,11 @@ BY_QUERY = {
     "bi_top_cities": BI_TOP_CITIES,
     "merchant_category_fraud_rates": MERCHANT_CATEGORY_FRAUD_RATES,
     "atm_cash_demand": ATM_CASH_DEMAND,
+    "segment_tier_summary": SEGMENT_TIER_SUMMARY,
+    "amount_outliers": AMOUNT_OUTLIERS,
+    "layer_row_counts": LAYER_ROW_COUNTS,
+    "value_distributions": VALUE_DISTRIBUTIONS,
+    "csv_feed_roundtrip": CSV_FEED_ROUNDTRIP,
+    "snapshot_diff": SNAPSHOT_DIFF,
+    "nightly_batch_run": LAYER_ROW_COUNTS,
 }
