@@ -52,7 +52,9 @@ class RunContext:
         return VersionedTable(self.spark, os.path.join(self.root, "versions", name))
 
     def run_id(self, run_ts: _dt.datetime | None = None) -> str:
-        return (run_ts or self.run_ts).strftime("%Y%m%dT%H%M%S")
+        """Folder-safe name of a run time (microseconds kept when present)."""
+        ts = run_ts or self.run_ts
+        return ts.strftime("%Y%m%dT%H%M%S") + (f".{ts.microsecond:06d}" if ts.microsecond else "")
 
     def read(self, layer: str, table: str) -> DataFrame:
         return read_table(self.spark, self.path(layer, table))
