@@ -226,7 +226,7 @@ def nightly_batch_run(spark: SparkSession, source_dir: str, run_ts: _dt.datetime
         ("silver.transactions", lambda: builds.build_silver_transactions_into(ctx, from_bronze=True)),
         ("silver.customers", lambda: builds.build_silver_customers_into(ctx, year, from_bronze("customers"))),
         ("silver.loans", lambda: builds.build_silver_loans_into(ctx, from_bronze("loans"))),
-        ("gold.customer_profile", lambda: builds.publish_customer_profile_into(ctx)),
+        ("gold.customer_profile", lambda: builds.publish_customer_profile_into(ctx, from_bronze=True)),
         ("gold.loan_portfolio", lambda: builds.publish_loan_portfolio_into(ctx)),
         ("gold.channel_fraud_daily", lambda: builds.publish_channel_fraud_daily_into(ctx)),
     ]

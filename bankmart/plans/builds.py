@@ -81,9 +81,13 @@ def _gold_location(ctx: RunContext, table: str) -> str:
     return ctx.path("gold", f"{table}/run={ctx.run_id()}")
 
 
-def publish_customer_profile_into(ctx: RunContext) -> DataFrame:
-    df = gold.customer_profile(ctx.silver_customers(), ctx.feeds.accounts, ctx.silver_transactions(),
-                               ctx.silver_loans(), ctx.feeds.cards)
+def publish_customer_profile_into(ctx: RunContext, from_bronze: bool = False) -> DataFrame:
+    """Publish the customer profile from the silver layers; accounts and cards
+    come from their landed bronze copies when the run has landed them."""
+    accounts = ctx.read("bronze", "accounts") if from_bronze else ctx.feeds.accounts
+    cards = ctx.read("bronze", "cards") if from_bronze else ctx.feeds.cards
+    df = gold.customer_profile(ctx.silver_customers(), accounts, ctx.silver_transactions(),
+                               ctx.silver_loans(), cards)
     out = publish_table(ctx.spark, df, "gold", "customer_profile", _gold_location(ctx, "customer_profile"))
     ctx.mark_built("gold.customer_profile")
     return out
