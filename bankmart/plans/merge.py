@@ -22,12 +22,17 @@ from bankmart.session import ensure_checkpoint_dir
 from bankmart.sources.warehouse import overwrite_partition, read_table, write_table
 
 
+MERGE_QUARANTINE_COLUMNS = schemas.QUARANTINE_COLUMNS + ["record_source"]
+
+
 def build_base(spark: SparkSession, feed: DataFrame, accounts: DataFrame, labels: DataFrame,
                silver_path: str, quarantine_path: str) -> None:
-    """Silver and quarantine built from the feed alone, as before any correction."""
+    """Silver and quarantine built from the feed alone, as before any
+    correction.  The quarantine kept for merging also records each row's
+    origin, so a merge can tell original rejects from rejected corrections."""
     checked = silver_steps.attach_accounts(silver_steps.standardize(
         silver_steps.correct(silver_steps.deduplicate(feed), feed.where(F.lit(False)))), accounts)
-    write_table(silver_steps.quarantine_rows(checked), quarantine_path)
+    write_table(checked.where(F.col("bad_reason").isNotNull()).select(*MERGE_QUARANTINE_COLUMNS), quarantine_path)
     write_table(silver_steps.label(checked, labels), silver_path, partition_by="posting_date")
 
 
@@ -38,7 +43,7 @@ def corrected_rows(corrections: DataFrame, accounts: DataFrame, labels: DataFram
     checked = silver_steps.attach_accounts(silver_steps.standardize(
         corrections.select(*schemas.TXN_COLUMNS).withColumn("record_source", F.lit(config.SOURCE_CORRECTION))
         .select(*silver_steps.CORRECTED_COLUMNS)), accounts)
-    return silver_steps.label(checked, labels, extra), silver_steps.quarantine_rows(checked)
+    return silver_steps.label(checked, labels, extra), checked.where(F.col("bad_reason").isNotNull())
 
 
 def replace_corrected(base: DataFrame, corrections: DataFrame, accounts: DataFrame, labels: DataFrame,
@@ -50,30 +55,42 @@ def replace_corrected(base: DataFrame, corrections: DataFrame, accounts: DataFra
     return base.join(ids, "txn_id", "left_anti").unionByName(inserted.select(*base.columns))
 
 
+def _replaced(df: DataFrame, ids: DataFrame) -> DataFrame:
+    """`df` with a flag `_replaced`: its id is being corrected, or it is an
+    earlier correction without an id (those are re-inserted whole)."""
+    hit = ids.withColumn("_hit", F.lit(True))
+    return (df.join(hit, "txn_id", "left")
+            .withColumn("_replaced", F.coalesce(F.col("_hit"), F.lit(False))
+                        | (F.col("txn_id").isNull() & (F.col("record_source") == config.SOURCE_CORRECTION)))
+            .drop("_hit"))
+
+
 def merge_corrections(spark: SparkSession, corrections: DataFrame, accounts: DataFrame, labels: DataFrame,
                       silver_path: str, quarantine_path: str) -> None:
-    """Upsert `corrections` (every correction seen so far for the ids being
-    merged, 12 feed columns) into the silver and quarantine tables."""
+    """Upsert `corrections` into the silver and quarantine tables.
+
+    `corrections` must hold every correction seen so far for the ids being
+    merged, plus every correction seen so far that has no id.  All rows of
+    those ids, and earlier id-less corrections, are replaced by the
+    corrections' own rows, so merging the same input twice changes nothing."""
     ensure_checkpoint_dir(spark)
-    ids = corrections.select("txn_id").where(F.col("txn_id").isNotNull()).distinct()
-    checked = silver_steps.attach_accounts(silver_steps.standardize(
-        corrections.select(*schemas.TXN_COLUMNS).withColumn("record_source", F.lit(config.SOURCE_CORRECTION))
-        .select(*silver_steps.CORRECTED_COLUMNS)), accounts).checkpoint()
-    inserted = silver_steps.label(checked, labels)
-    rejected = silver_steps.quarantine_rows(checked)
+    ids = corrections.select("txn_id").where(F.col("txn_id").isNotNull()).distinct().checkpoint()
+    inserted, rejected = corrected_rows(corrections, accounts, labels)
+    inserted = inserted.checkpoint()
 
-    current = read_table(spark, silver_path).select(*schemas.SILVER_TXN_COLUMNS)
-    replaced = current.join(ids, "txn_id", "left_semi")
-    dates = (replaced.select(F.col("posting_date").alias("_day"))
+    current = _replaced(read_table(spark, silver_path).select(*schemas.SILVER_TXN_COLUMNS), ids)
+    dates = (current.where("_replaced").select(F.col("posting_date").alias("_day"))
              .unionByName(inserted.select(F.col("posting_date").alias("_day"))).distinct())
     # Rows that stay in the affected partitions, plus the recomputed rows.
-    kept = (current.join(dates, F.col("posting_date").eqNullSafe(F.col("_day")), "left_semi")
-            .join(ids, "txn_id", "left_anti"))
+    kept = (current.where(~F.col("_replaced"))
+            .join(dates, F.col("posting_date").eqNullSafe(F.col("_day")), "left_semi")
+            .select(*schemas.SILVER_TXN_COLUMNS))
     partitions = kept.unionByName(inserted).checkpoint()
     overwrite_partition(partitions, silver_path, "posting_date")
 
-    quarantine = read_table(spark, quarantine_path).select(*schemas.QUARANTINE_COLUMNS)
-    new_quarantine = quarantine.join(ids, "txn_id", "left_anti").unionByName(rejected).checkpoint()
+    quarantine = _replaced(read_table(spark, quarantine_path).select(*MERGE_QUARANTINE_COLUMNS), ids)
+    new_quarantine = (quarantine.where(~F.col("_replaced")).select(*MERGE_QUARANTINE_COLUMNS)
+                      .unionByName(rejected.select(*MERGE_QUARANTINE_COLUMNS)).checkpoint())
     write_table(new_quarantine, quarantine_path)
 
 

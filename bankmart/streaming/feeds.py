@@ -199,8 +199,9 @@ def run_corrections_upsert(spark: SparkSession, landing_dir: str, seen_path: str
                            checkpoint: str) -> None:
     """Merge each micro-batch of corrections into silver by txn_id.  Every
     correction is first recorded under its batch id; the merge then
-    recomputes the batch's ids from all corrections seen so far, so a batch
-    replayed after a restart leaves the tables unchanged."""
+    recomputes the batch's ids (and the id-less corrections) from all
+    corrections seen so far, so a batch replayed after a restart leaves the
+    tables unchanged."""
     from bankmart.plans.merge import merge_corrections
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -208,10 +209,10 @@ def run_corrections_upsert(spark: SparkSession, landing_dir: str, seen_path: str
             os.path.join(seen_path, f"batch={batch_id}"))
         seen = spark.read.parquet(seen_path).where(F.col("batch") <= batch_id)
         ids = batch.select("txn_id").where(F.col("txn_id").isNotNull()).distinct()
-        # Corrections without an id replace nothing; they are inserted once.
-        no_id = batch.where(F.col("txn_id").isNull()).select(*schemas.TXN_COLUMNS)
+        # Every correction so far for this batch's ids, and every id-less one.
         merge_corrections(spark, seen.join(ids, "txn_id", "left_semi").select(*schemas.TXN_COLUMNS)
-                          .unionByName(no_id), accounts, fraud_labels, silver_path, quarantine_path)
+                          .unionByName(seen.where(F.col("txn_id").isNull()).select(*schemas.TXN_COLUMNS)),
+                          accounts, fraud_labels, silver_path, quarantine_path)
 
     stream = feed_stream(spark, landing_dir)
     run_to_end(stream.writeStream.foreachBatch(upsert), checkpoint)

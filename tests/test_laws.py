@@ -117,3 +117,21 @@ def test_fraud_model_quality(spark):
     report = models.fraud_model_train(spark, os.path.join(data_root(), "sf0.01")).first()
     assert report.n_test > 0 and report.auc_roc >= 0.8
 
+
+
+def test_corrections_merge_is_idempotent(spark, source, tmp_path):
+    from bankmart.plans.merge import build_base, merge_corrections
+    feed = spark.read.parquet(os.path.join(source, "txn_feed.parquet"))
+    updates = spark.read.parquet(os.path.join(source, "txn_updates.parquet"))
+    accounts = spark.read.parquet(os.path.join(source, "accounts.parquet"))
+    labels = spark.read.parquet(os.path.join(source, "fraud_labels.parquet"))
+    silver_path, quarantine_path = str(tmp_path / "silver"), str(tmp_path / "quarantine")
+    build_base(spark, feed, accounts, labels, silver_path, quarantine_path)
+    merge_corrections(spark, updates, accounts, labels, silver_path, quarantine_path)
+    once = spark_bag(spark.read.parquet(silver_path).select(*batch.schemas.SILVER_TXN_COLUMNS))
+    once_q = spark_bag(spark.read.parquet(quarantine_path).select(*batch.schemas.QUARANTINE_COLUMNS))
+    merge_corrections(spark, updates, accounts, labels, silver_path, quarantine_path)
+    assert spark_bag(spark.read.parquet(silver_path).select(*batch.schemas.SILVER_TXN_COLUMNS)) == once
+    assert spark_bag(spark.read.parquet(quarantine_path).select(*batch.schemas.QUARANTINE_COLUMNS)) == once_q
+    assert once == spark_bag(batch.build_silver_transactions(spark, source))
+    assert once_q == spark_bag(batch.quarantine_transactions(spark, source))
