@@ -59,7 +59,7 @@ def csv_feed_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
     and read them back under the fixed feed schema."""
     from bankmart.sources.csv_feeds import read_feed_csv, write_feed_csv
     ctx = RunContext.of(spark, source_dir)
-    root = ctx.path("landing_csv", ctx.run_id())
+    root = ctx.fresh_path("landing_csv", "txn_feed")
     write_feed_csv(ctx.feeds.txn_feed, root)
     return read_feed_csv(spark, root)
 
@@ -194,8 +194,6 @@ class RunJournal:
 def _stored(ctx: RunContext, layer: str, table: str) -> DataFrame:
     if layer == "silver" and table in ("customers", "loans"):
         return ctx.versioned(f"silver_{table}").read()
-    if layer == "gold":
-        return ctx.spark.table(f"spark_catalog.gold.{table}")
     return ctx.read(layer, table)
 
 
@@ -209,7 +207,8 @@ def nightly_batch_run(spark: SparkSession, source_dir: str, run_ts: _dt.datetime
     after an interruption skips them and overwrites whatever the stopped step
     left half-written.  `after_step(name)` is called after each finished step.
     """
-    ctx = RunContext(spark, source_dir, warehouse=RunContext.of(spark, source_dir).root, run_ts=run_ts)
+    ctx = RunContext(spark, source_dir, warehouse=RunContext.of(spark, source_dir).root, run_ts=run_ts,
+                     fixed_locations=True)
     journal = RunJournal(ctx)
     finished = journal.done()
 
@@ -238,6 +237,7 @@ def nightly_batch_run(spark: SparkSession, source_dir: str, run_ts: _dt.datetime
         if after_step is not None:
             after_step(name)
     shared = RunContext.of(spark, source_dir)
+    ctx.share_locations(shared)
     shared.mark_built(*[name for name, _ in steps])
     return _count_rows([((layer, table), _stored(ctx, layer, table)) for layer, table in RUN_TABLES],
                        ("layer", "table_name"))

@@ -31,22 +31,25 @@ def bronze_transactions(feed: DataFrame, run_ts: _dt.datetime) -> DataFrame:
         *BRONZE_TXN_COLUMNS)
 
 
+def _land(ctx: RunContext, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    path = ctx.fresh_path("bronze", table)
+    write_table(rows, path, partition_by=partition_by)
+    ctx.adopt("bronze", table, path)
+    return read_table(ctx.spark, path).select(*rows.columns)
+
+
 def land_transactions_into(ctx: RunContext, run_ts: _dt.datetime | None = None) -> DataFrame:
     rows = bronze_transactions(ctx.feeds.txn_feed, run_ts or ctx.run_ts)
-    write_table(rows, ctx.path("bronze", "transactions"), partition_by="ingest_date")
-    return read_table(ctx.spark, ctx.path("bronze", "transactions")).select(*BRONZE_TXN_COLUMNS)
+    return _land(ctx, "transactions", rows, partition_by="ingest_date")
 
 
 def land_corrections_into(ctx: RunContext, run_ts: _dt.datetime | None = None) -> DataFrame:
     rows = stamp(ctx.feeds.txn_updates, run_ts or ctx.run_ts).select(*BRONZE_UPDATE_COLUMNS)
-    write_table(rows, ctx.path("bronze", "txn_updates"))
-    return ctx.read("bronze", "txn_updates").select(*BRONZE_UPDATE_COLUMNS)
+    return _land(ctx, "txn_updates", rows)
 
 
 def land_reference_feed_into(ctx: RunContext, name: str, run_ts: _dt.datetime | None = None) -> DataFrame:
-    feed = getattr(ctx.feeds, name)
-    write_table(stamp(feed, run_ts or ctx.run_ts), ctx.path("bronze", name))
-    return ctx.read("bronze", name)
+    return _land(ctx, name, stamp(getattr(ctx.feeds, name), run_ts or ctx.run_ts))
 
 
 def land_day_into(ctx: RunContext, day: _dt.date, run_ts: _dt.datetime | None = None) -> DataFrame:

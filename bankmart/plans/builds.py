@@ -46,12 +46,15 @@ def build_silver_transactions_into(ctx: RunContext, from_bronze: bool = False) -
         silver.standardize(silver.correct(silver.deduplicate(feed), updates)), accounts, hot)
     # Both outputs come from one pass over the deduplicated, joined rows.
     checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
+    quarantine_path = ctx.fresh_path("quarantine", "transactions")
+    silver_path = ctx.fresh_path("silver", "transactions")
     try:
-        write_table(silver.quarantine_rows(checked), ctx.path("quarantine", "transactions"))
-        write_table(silver.label(checked, labels), ctx.path("silver", "transactions"),
-                    partition_by="posting_date")
+        write_table(silver.quarantine_rows(checked), quarantine_path)
+        write_table(silver.label(checked, labels), silver_path, partition_by="posting_date")
     finally:
         checked.unpersist()
+    ctx.adopt("quarantine", "transactions", quarantine_path)
+    ctx.adopt("silver", "transactions", silver_path)
     ctx.mark_built("silver.transactions")
     return ctx.read("silver", "transactions").select(*schemas.SILVER_TXN_COLUMNS)
 
@@ -78,7 +81,7 @@ def build_silver_loans_into(ctx: RunContext, loans: DataFrame | None = None) ->
 
 
 def _gold_location(ctx: RunContext, table: str) -> str:
-    return ctx.path("gold", f"{table}/run={ctx.run_id()}")
+    return ctx.fresh_path("gold", table)
 
 
 def publish_customer_profile_into(ctx: RunContext, from_bronze: bool = False) -> DataFrame:
@@ -88,22 +91,27 @@ def publish_customer_profile_into(ctx: RunContext, from_bronze: bool = False) ->
     cards = ctx.read("bronze", "cards") if from_bronze else ctx.feeds.cards
     df = gold.customer_profile(ctx.silver_customers(), accounts, ctx.silver_transactions(),
                                ctx.silver_loans(), cards)
-    out = publish_table(ctx.spark, df, "gold", "customer_profile", _gold_location(ctx, "customer_profile"))
+    location = _gold_location(ctx, "customer_profile")
+    out = publish_table(ctx.spark, df, "gold", "customer_profile", location)
+    ctx.adopt("gold", "customer_profile", location)
     ctx.mark_built("gold.customer_profile")
     return out
 
 
 def publish_loan_portfolio_into(ctx: RunContext) -> DataFrame:
     df = gold.loan_portfolio(ctx.silver_loans())
-    out = publish_table(ctx.spark, df, "gold", "loan_portfolio", _gold_location(ctx, "loan_portfolio"))
+    location = _gold_location(ctx, "loan_portfolio")
+    out = publish_table(ctx.spark, df, "gold", "loan_portfolio", location)
+    ctx.adopt("gold", "loan_portfolio", location)
     ctx.mark_built("gold.loan_portfolio")
     return out
 
 
 def publish_channel_fraud_daily_into(ctx: RunContext) -> DataFrame:
     df = gold.channel_fraud_daily(ctx.silver_transactions())
-    out = publish_table(ctx.spark, df, "gold", "channel_fraud_daily",
-                        _gold_location(ctx, "channel_fraud_daily"))
+    location = _gold_location(ctx, "channel_fraud_daily")
+    out = publish_table(ctx.spark, df, "gold", "channel_fraud_daily", location)
+    ctx.adopt("gold", "channel_fraud_daily", location)
     ctx.mark_built("gold.channel_fraud_daily")
     return out
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as _dt
 import os
 import threading
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,12 +26,18 @@ _LOCK = threading.RLock()
 
 class RunContext:
     def __init__(self, spark: SparkSession, source_dir: str, warehouse: str | None = None,
-                 run_ts: _dt.datetime | None = None):
+                 run_ts: _dt.datetime | None = None, fixed_locations: bool = False):
         self.spark = spark
         self.source_dir = source_dir
         self.feeds = Feeds(spark, source_dir)
         self.root = warehouse or warehouse_root(spark, source_dir)
         self.run_ts = run_timestamp(run_ts)
+        # A scheduled run writes each table to a folder named by its run time,
+        # so a restarted run overwrites what it left; ad-hoc builds write to a
+        # new folder each time, so DataFrames still reading an earlier build
+        # keep their files.
+        self.fixed_locations = fixed_locations
+        self._current: dict[tuple[str, str], str] = {}
         self._built: set[str] = set()
         self.bi_table: VersionedTable | None = None
         self._hot_accounts: list | None = None
@@ -46,8 +53,25 @@ class RunContext:
 
     # -- locations ---------------------------------------------------------
     def path(self, layer: str, table: str) -> str:
+        """Current location of a table (the last one written by this context)."""
+        if (layer, table) in self._current:
+            return self._current[(layer, table)]
+        if self.fixed_locations:
+            return os.path.join(self.root, layer, table, f"build={self.run_id()}")
         return os.path.join(self.root, layer, table)
 
+    def fresh_path(self, layer: str, table: str) -> str:
+        """Location for a new build of a table; becomes current once adopted."""
+        tag = self.run_id() if self.fixed_locations else f"{self.run_id()}-{uuid.uuid4().hex[:8]}"
+        return os.path.join(self.root, layer, table, f"build={tag}")
+
+    def adopt(self, layer: str, table: str, path: str) -> None:
+        """Make a written location the table's current one."""
+        self._current[(layer, table)] = path
+
+    def share_locations(self, other: RunContext) -> None:
+        other._current.update(self._current)
+
     def versioned(self, name: str) -> VersionedTable:
         return VersionedTable(self.spark, os.path.join(self.root, "versions", name))
 
@@ -68,6 +92,8 @@ class RunContext:
         return self._hot_accounts
 
     # -- built layers ------------------------------------------------------
+    # Layers are read from this context's own locations, never by catalog
+    # name: the session catalog is shared by every feed folder in the session.
     def mark_built(self, *names: str) -> None:
         self._built.update(names)
 
@@ -100,17 +126,17 @@ class RunContext:
     def customer_profile(self) -> DataFrame:
         from bankmart.plans.builds import publish_customer_profile_into
         self.ensure("gold.customer_profile", lambda: publish_customer_profile_into(self))
-        return self.spark.table("spark_catalog.gold.customer_profile")
+        return self.read("gold", "customer_profile")
 
     def channel_fraud_daily(self) -> DataFrame:
         from bankmart.plans.builds import publish_channel_fraud_daily_into
         self.ensure("gold.channel_fraud_daily", lambda: publish_channel_fraud_daily_into(self))
-        return self.spark.table("spark_catalog.gold.channel_fraud_daily")
+        return self.read("gold", "channel_fraud_daily")
 
     def loan_portfolio(self) -> DataFrame:
         from bankmart.plans.builds import publish_loan_portfolio_into
         self.ensure("gold.loan_portfolio", lambda: publish_loan_portfolio_into(self))
-        return self.spark.table("spark_catalog.gold.loan_portfolio")
+        return self.read("gold", "loan_portfolio")
 
     def bi_transactions(self) -> VersionedTable:
         from bankmart.plans.builds import publish_versioned_txns_into
@@ -125,6 +151,8 @@ class RunContext:
             from bankmart.sources.warehouse import write_table
             rows = silver.standardize(silver.correct(silver.deduplicate(self.feeds.txn_feed),
                                                      self.feeds.txn_updates))
-            write_table(rows, self.path("staging", "standardized"), partition_by="posting_date")
+            path = self.fresh_path("staging", "standardized")
+            write_table(rows, path, partition_by="posting_date")
+            self.adopt("staging", "standardized", path)
         self.ensure("staging.standardized", build)
         return self.read("staging", "standardized")

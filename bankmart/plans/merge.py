@@ -98,7 +98,7 @@ def silver_corrections_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build silver without corrections, then merge the corrections feed into
     it in place; returns silver after the merge."""
     ctx = RunContext.of(spark, source_dir)
-    root = ctx.path("merge", ctx.run_id())
+    root = ctx.fresh_path("merge", "silver")
     silver_path, quarantine_path = os.path.join(root, "silver"), os.path.join(root, "quarantine")
     feeds = ctx.feeds
     build_base(spark, feeds.txn_feed, feeds.accounts, feeds.fraud_labels, silver_path, quarantine_path)

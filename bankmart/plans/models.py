@@ -153,7 +153,8 @@ def fraud_model_score(spark: SparkSession, source_dir: str) -> DataFrame:
     scored = model.transform(silver.join(feats, "txn_id", "left").fillna(0.0, FRAUD_FEATURES))
     scores = scored.select("txn_id", "posting_date",
                            vector_to_array("probability")[1].alias("fraud_score"))
-    path = ctx.path("gold", "fraud_scores")
+    path = ctx.fresh_path("gold", "fraud_scores")
     write_table(scores, path, partition_by="posting_date")
+    ctx.adopt("gold", "fraud_scores", path)
     return spark.read.parquet(path).select("txn_id", "posting_date", "fraud_score")
 

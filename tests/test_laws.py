@@ -135,3 +135,43 @@ def test_corrections_merge_is_idempotent(spark, source, tmp_path):
     assert spark_bag(spark.read.parquet(quarantine_path).select(*batch.schemas.QUARANTINE_COLUMNS)) == once_q
     assert once == spark_bag(batch.build_silver_transactions(spark, source))
     assert once_q == spark_bag(batch.quarantine_transactions(spark, source))
+
+
+def test_customer_medians_within_rank_bounds(spark, source):
+    silver = batch.build_silver_transactions(spark, source)
+    rows = silver.where((F.col("status") == "SUCCESS") & (F.col("txn_type") == "DEBIT") & F.col("amount").isNotNull())
+    amounts = {}
+    for r in rows.select("customer_id", F.col("amount").cast("double").alias("a")).collect():
+        amounts.setdefault(r.customer_id, []).append(r.a)
+    got = sketches.approx_customer_spend_median(spark, source).collect()
+    assert {r.customer_id for r in got} == set(amounts)
+    for r in got:
+        values = sorted(amounts[r.customer_id])
+        n = len(values)
+        assert r.n == n
+        ranks = [i + 1 for i, x in enumerate(values) if x == r.median_est]
+        assert ranks and any(abs(k - 0.5 * n) <= max(1, 0.01 * n) for k in ranks)
+
+
+def test_segments_cover_every_profile_row(spark, source):
+    segments = models.customer_kmeans_segments(spark, source)
+    profile = batch.publish_customer_profile(spark, source)
+    assert spark_bag(segments.select("customer_id")) == spark_bag(profile.select("customer_id"))
+    ids = {r.segment_id for r in segments.select("segment_id").distinct().collect()}
+    assert ids <= set(range(models.SEGMENT_COUNT)) and len(ids) > 1
+    again = models.customer_kmeans_segments(spark, source)
+    assert spark_bag(again) == spark_bag(segments)
+
+
+def test_fraud_scores_cover_silver_and_rank_held_out_examples(spark):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    source = os.path.join(data_root(), "sf0.01")
+    scores = models.fraud_model_score(spark, source)
+    silver = batch.build_silver_transactions(spark, source)
+    assert scores.count() == silver.count()
+    assert scores.where((F.col("fraud_score") < 0) | (F.col("fraud_score") > 1)).count() == 0
+    from bankmart.plans.context import RunContext
+    held_out = models.labelled_examples(RunContext.of(spark, source)).where("is_test").select("txn_id", "label")
+    scored = held_out.join(scores.groupBy("txn_id").agg(F.max("fraud_score").alias("fraud_score")), "txn_id")
+    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="fraud_score").evaluate(scored)
+    assert auc >= 0.8
