@@ -238,6 +238,6 @@ def nightly_batch_run(spark: SparkSession, source_dir: str, run_ts: _dt.datetime
             after_step(name)
     shared = RunContext.of(spark, source_dir)
     ctx.share_locations(shared)
-    shared.mark_built(*[name for name, _ in steps])
+    shared.mark_built("nightly", *[name for name, _ in steps])
     return _count_rows([((layer, table), _stored(ctx, layer, table)) for layer, table in RUN_TABLES],
                        ("layer", "table_name"))
