@@ -6,7 +6,6 @@ folder holding the feeds; jobs that write use that folder's warehouse.
 from __future__ import annotations
 
 import datetime as _dt
-import os
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from bankmart import config, schemas
 from bankmart.plans import bronze, builds, gold, silver
 from bankmart.plans.context import RunContext
-from bankmart.sources.warehouse import read_table, table_exists
+from bankmart.sources.warehouse import is_committed, register_table
 
 # -- bronze ------------------------------------------------------------------
 
@@ -173,24 +172,6 @@ RUN_TABLES = (
 )
 
 
-class RunJournal:
-    """Steps a run has finished, stored next to the warehouse so that a
-    restarted run with the same run time skips them and redoes the rest."""
-
-    def __init__(self, ctx: RunContext):
-        self.ctx = ctx
-        self.path = os.path.join(ctx.root, "runs", ctx.run_id(), "journal")
-
-    def done(self) -> set[str]:
-        if not table_exists(self.ctx.spark, self.path):
-            return set()
-        return {r[0] for r in read_table(self.ctx.spark, self.path).select("step").collect()}
-
-    def record(self, step: str) -> None:
-        entry = self.ctx.spark.createDataFrame([(step, _dt.datetime.now())], "step string, finished_at timestamp")
-        entry.coalesce(1).write.mode("append").parquet(self.path)
-
-
 def _stored(ctx: RunContext, layer: str, table: str) -> DataFrame:
     if layer == "silver" and table in ("customers", "loans"):
         return ctx.versioned(f"silver_{table}").read()
@@ -202,42 +183,56 @@ def nightly_batch_run(spark: SparkSession, source_dir: str, run_ts: _dt.datetime
     """Land bronze, build silver and quarantine, publish the three gold marts,
     and return the row count of every written table read back from storage.
 
-    Each layer reads the previous one from storage.  Finished steps are
-    journalled under the run's time, so calling again with the same `run_ts`
-    after an interruption skips them and overwrites whatever the stopped step
-    left half-written.  `after_step(name)` is called after each finished step.
+    Each layer reads the previous one from storage.  Every table of a run is
+    written to a folder named by the run time, and a step counts as done
+    when its output committed (Spark's _SUCCESS marker; for versioned tables,
+    a history entry at the run time).  Calling again with the same `run_ts`
+    after an interruption therefore skips finished steps and overwrites
+    whatever a stopped step left half-written.  `after_step(name)` is called
+    after each step.
     """
     ctx = RunContext(spark, source_dir, warehouse=RunContext.of(spark, source_dir).root, run_ts=run_ts,
                      fixed_locations=True)
-    journal = RunJournal(ctx)
-    finished = journal.done()
 
-    def bronze_ref(name):
-        return lambda: bronze.land_reference_feed_into(ctx, name)
+    def landed(name):
+        return lambda: is_committed(spark, ctx.path("bronze", name))
 
     def from_bronze(name):
         return ctx.read("bronze", name).drop("ingest_ts")
 
+    def published(table):
+        def done():
+            if not is_committed(spark, ctx.path("gold", table)):
+                return False
+            register_table(spark, "gold", table, ctx.path("gold", table))
+            return True
+        return done
+
     steps = [
-        ("bronze.transactions", lambda: bronze.land_transactions_into(ctx)),
-        ("bronze.txn_updates", lambda: bronze.land_corrections_into(ctx)),
-        *[(f"bronze.{n}", bronze_ref(n)) for n in schemas.REFERENCE_FEEDS],
-        ("silver.transactions", lambda: builds.build_silver_transactions_into(ctx, from_bronze=True)),
-        ("silver.customers", lambda: builds.build_silver_customers_into(ctx, year, from_bronze("customers"))),
-        ("silver.loans", lambda: builds.build_silver_loans_into(ctx, from_bronze("loans"))),
-        ("gold.customer_profile", lambda: builds.publish_customer_profile_into(ctx, from_bronze=True)),
-        ("gold.loan_portfolio", lambda: builds.publish_loan_portfolio_into(ctx)),
-        ("gold.channel_fraud_daily", lambda: builds.publish_channel_fraud_daily_into(ctx)),
+        ("bronze.transactions", lambda: bronze.land_transactions_into(ctx), landed("transactions")),
+        ("bronze.txn_updates", lambda: bronze.land_corrections_into(ctx), landed("txn_updates")),
+        *[(f"bronze.{n}", (lambda n=n: bronze.land_reference_feed_into(ctx, n)), landed(n))
+          for n in schemas.REFERENCE_FEEDS],
+        ("silver.transactions", lambda: builds.build_silver_transactions_into(ctx, from_bronze=True),
+         lambda: is_committed(spark, ctx.path("silver", "transactions"))),
+        ("silver.customers", lambda: builds.build_silver_customers_into(ctx, year, from_bronze("customers")),
+         lambda: ctx.versioned("silver_customers").committed_at(ctx.run_ts)),
+        ("silver.loans", lambda: builds.build_silver_loans_into(ctx, from_bronze("loans")),
+         lambda: ctx.versioned("silver_loans").committed_at(ctx.run_ts)),
+        ("gold.customer_profile", lambda: builds.publish_customer_profile_into(ctx, from_bronze=True),
+         published("customer_profile")),
+        ("gold.loan_portfolio", lambda: builds.publish_loan_portfolio_into(ctx), published("loan_portfolio")),
+        ("gold.channel_fraud_daily", lambda: builds.publish_channel_fraud_daily_into(ctx),
+         published("channel_fraud_daily")),
     ]
-    for name, step in steps:
-        if name not in finished:
+    for name, step, done in steps:
+        if not done():
             step()
-            journal.record(name)
         ctx.mark_built(name)
         if after_step is not None:
             after_step(name)
     shared = RunContext.of(spark, source_dir)
     ctx.share_locations(shared)
-    shared.mark_built("nightly", *[name for name, _ in steps])
+    shared.mark_built("nightly", *[name for name, _, _ in steps])
     return _count_rows([((layer, table), _stored(ctx, layer, table)) for layer, table in RUN_TABLES],
                        ("layer", "table_name"))

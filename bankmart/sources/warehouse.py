@@ -3,13 +3,15 @@ versioned tables.
 
 Layout under one warehouse root:
 
-    bronze/<table>            Parquet, replaced on every run
-    silver/<table>            Parquet, transactions partitioned by posting_date
-    quarantine/transactions   Parquet
+    bronze/<table>/build=<id>/             Parquet, one folder per build
+    silver/<table>/build=<id>/             transactions partitioned by posting_date
+    quarantine/transactions/build=<id>/    Parquet
     versions/<table>/data/snapshot_id=N/   one full copy per version
     versions/<table>/history/              (snapshot_id, committed_at, operation)
-    gold/<table>/run=<run id>/             published through the session catalog
-    runs/<run id>/journal/                 tables finished by a run, for restarts
+    gold/<table>/build=<id>/               published through the session catalog
+
+A scheduled run names its builds by its run time, so a restart rewrites
+the same folders; ad-hoc builds get fresh folders.
 
 Versioned tables keep every version in full and let readers trust only the
 ids recorded in the history, so a half-written version is never read.
@@ -69,15 +71,23 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """True when a write to `path` finished: Spark leaves a _SUCCESS marker
+    only when the job commits, never after a failed or interrupted write."""
+    try:
+        spark.read.text(os.path.join(path, "_SUCCESS")).columns
+    except Exception:
+        return False
+    return True
+
+
 def qualified(namespace: str, table: str) -> str:
     return f"spark_catalog.{namespace}.{table}"
 
 
-def publish_table(spark: SparkSession, df: DataFrame, namespace: str, table: str, location: str) -> DataFrame:
-    """Write `df` to a fresh `location` and register it as `namespace.table` in
-    the session catalog, replacing the previous registration.  Returns the
-    published table read back by name."""
-    df.write.mode("overwrite").parquet(location)
+def register_table(spark: SparkSession, namespace: str, table: str, location: str) -> DataFrame:
+    """Point `namespace.table` in the session catalog at the Parquet data in
+    `location`, replacing the previous registration."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS spark_catalog.{namespace}")
     name = qualified(namespace, table)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
@@ -85,6 +95,14 @@ def publish_table(spark: SparkSession, df: DataFrame, namespace: str, table: str
     return spark.table(name)
 
 
+def publish_table(spark: SparkSession, df: DataFrame, namespace: str, table: str, location: str) -> DataFrame:
+    """Write `df` to a fresh `location` and register it as `namespace.table` in
+    the session catalog, replacing the previous registration.  Returns the
+    published table read back by name."""
+    df.write.mode("overwrite").parquet(location)
+    return register_table(spark, namespace, table, location)
+
+
 class VersionedTable:
     """A table kept as full versions plus a history of commits."""
 
@@ -116,6 +134,10 @@ class VersionedTable:
         entry.coalesce(1).write.mode("append").parquet(self.history_path)
         return snapshot_id
 
+    def committed_at(self, when: _dt.datetime) -> bool:
+        """True when the history records a version committed at `when`."""
+        return self.history().where(F.col("committed_at") == F.lit(when)).limit(1).count() > 0
+
     def resolve(self, snapshot_id: int | None = None, oldest: bool = False) -> int:
         """A version id that the history knows: the given one, the oldest, or
         by default the latest.  Raises a clear error on an empty history."""
