@@ -32,7 +32,7 @@ def land_bronze_corrections(spark: SparkSession, source_dir: str,
     return bronze.land_corrections_into(RunContext.of(spark, source_dir), run_ts)
 
 
-def _count_rows(parts: list[tuple[tuple[str, ...], DataFrame]], names: tuple[str, ...]) -> DataFrame:
+def count_rows(parts: list[tuple[tuple[str, ...], DataFrame]], names: tuple[str, ...]) -> DataFrame:
     """One row per table with its row count; the counts run as one job."""
     counted = [df.agg(F.count(F.lit(1)).alias("row_count")).select(
         *[F.lit(v).alias(n) for n, v in zip(names, key)], "row_count") for key, df in parts]
@@ -44,7 +44,7 @@ def land_bronze_reference_feeds(spark: SparkSession, source_dir: str,
     """Land the six reference feeds with the run time; their landed row counts."""
     ctx = RunContext.of(spark, source_dir)
     parts = [((name,), bronze.land_reference_feed_into(ctx, name, run_ts)) for name in schemas.REFERENCE_FEEDS]
-    return _count_rows(parts, ("table_name",))
+    return count_rows(parts, ("table_name",))
 
 
 def incremental_day_ingest(spark: SparkSession, source_dir: str, day: _dt.date = config.PERIOD_END,
@@ -172,7 +172,8 @@ RUN_TABLES = (
 )
 
 
-def _stored(ctx: RunContext, layer: str, table: str) -> DataFrame:
+def stored_table(ctx: RunContext, layer: str, table: str) -> DataFrame:
+    """A table of the run as stored (latest version for versioned tables)."""
     if layer == "silver" and table in ("customers", "loans"):
         return ctx.versioned(f"silver_{table}").read()
     return ctx.read(layer, table)
@@ -234,5 +235,5 @@ def nightly_batch_run(spark: SparkSession, source_dir: str, run_ts: _dt.datetime
     shared = RunContext.of(spark, source_dir)
     ctx.share_locations(shared)
     shared.mark_built("nightly", *[name for name, _, _ in steps])
-    return _count_rows([((layer, table), _stored(ctx, layer, table)) for layer, table in RUN_TABLES],
+    return count_rows([((layer, table), stored_table(ctx, layer, table)) for layer, table in RUN_TABLES],
                        ("layer", "table_name"))

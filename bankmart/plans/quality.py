@@ -21,8 +21,8 @@ def layer_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     Runs the nightly batch first when this session has not run it."""
     ctx = RunContext.of(spark, source_dir)
     ctx.ensure("nightly", lambda: batch.nightly_batch_run(spark, source_dir).collect())
-    return batch._count_rows(
-        [((layer, table), batch._stored(ctx, layer, table)) for layer, table in batch.RUN_TABLES],
+    return batch.count_rows(
+        [((layer, table), batch.stored_table(ctx, layer, table)) for layer, table in batch.RUN_TABLES],
         ("layer", "table_name"))
 
 
