@@ -175,3 +175,17 @@ def test_fraud_scores_cover_silver_and_rank_held_out_examples(spark):
     scored = held_out.join(scores.groupBy("txn_id").agg(F.max("fraud_score").alias("fraud_score")), "txn_id")
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="fraud_score").evaluate(scored)
     assert auc >= 0.8
+
+
+def test_day_by_day_landing_equals_full_landing(spark, source, tmp_path):
+    from bankmart.plans import bronze
+    from bankmart.plans.context import RunContext
+    ctx = RunContext(spark, source, warehouse=str(tmp_path / "warehouse"))
+    full = bronze.land_transactions_into(ctx).drop("ingest_ts")
+    days = [r[0] for r in full.select("ingest_date").where(F.col("ingest_date").isNotNull()).distinct().collect()]
+    daily = RunContext(spark, source, warehouse=str(tmp_path / "daily"))
+    for day in days + days[:1]:
+        bronze.land_day_into(daily, day)
+    landed = spark.read.parquet(daily.path("bronze", "transactions")).select(*full.columns)
+    undated = full.where(F.col("ingest_date").isNull())
+    assert spark_bag(landed.unionByName(undated)) == spark_bag(full)
