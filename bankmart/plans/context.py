@@ -16,7 +16,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bankmart.session import run_timestamp, warehouse_root
+from bankmart.session import application_id, run_timestamp, warehouse_root
 from bankmart.sources.feeds import Feeds
 from bankmart.sources.warehouse import VersionedTable, read_table
 
@@ -45,7 +45,7 @@ class RunContext:
     @classmethod
     def of(cls, spark: SparkSession, source_dir: str) -> RunContext:
         """The session's shared context for `source_dir`."""
-        key = (spark.sparkContext.applicationId, os.path.abspath(source_dir))
+        key = (application_id(spark), os.path.abspath(source_dir))
         with _LOCK:
             if key not in _CONTEXTS:
                 _CONTEXTS[key] = cls(spark, source_dir)
