@@ -39,3 +39,13 @@ def test_projection_is_pruned(spark):
     source = os.path.join(data_root(), "sf0.01")
     plan = _plan(batch.card_summary(spark, source))
     assert "ReadSchema: struct<card_id:string,customer_id:string,status:string>" in plan
+
+
+def test_busy_accounts_are_joined_by_broadcast(spark):
+    from bankmart.operators.skew import split_hot_join
+    rows = [("HOT", i) for i in range(50)] + [(f"A{i}", i) for i in range(10)]
+    fact = spark.createDataFrame(rows, "account_id string, n int")
+    dim = spark.createDataFrame([("HOT", "C0")] + [(f"A{i}", f"C{i}") for i in range(10)],
+                                "account_id string, customer_id string")
+    plan = _plan(split_hot_join(fact, dim, "account_id", "left", hot=["HOT"]))
+    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
