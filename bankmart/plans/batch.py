@@ -234,6 +234,6 @@ def nightly_batch_run(spark: SparkSession, source_dir: str, run_ts: _dt.datetime
             after_step(name)
     shared = RunContext.of(spark, source_dir)
     ctx.share_locations(shared)
-    shared.mark_built("nightly", *[name for name, _, _ in steps])
+    shared.mark_built("nightly", *ctx.built())
     return count_rows([((layer, table), stored_table(ctx, layer, table)) for layer, table in RUN_TABLES],
                        ("layer", "table_name"))

@@ -19,7 +19,7 @@ from bankmart import schemas
 from bankmart.plans import gold, silver
 from bankmart.plans.context import RunContext
 from bankmart.plans.merge import replace_corrected
-from bankmart.sources.warehouse import VersionedTable, publish_table, write_table
+from bankmart.sources.warehouse import VersionedTable, publish_table, read_table, write_table
 
 # Operations recorded for the two versions of the BI transaction table.
 BI_INITIAL_OPERATION = "overwrite"
@@ -39,11 +39,18 @@ def build_silver_transactions_into(ctx: RunContext, from_bronze: bool = False) -
     feed, updates = _txn_inputs(ctx, from_bronze)
     accounts = ctx.read("bronze", "accounts") if from_bronze else ctx.feeds.accounts
     labels = ctx.read("bronze", "fraud_labels") if from_bronze else ctx.feeds.fraud_labels
+    # The deduplicated, corrected and standardised rows are kept as a staging
+    # table: the behaviour analytics read them instead of redoing the dedup.
+    standardized = silver.standardize(silver.correct(silver.deduplicate(feed), updates))
+    staging_path = ctx.fresh_path("staging", "standardized")
+    write_table(standardized, staging_path, partition_by="posting_date")
+    ctx.adopt("staging", "standardized", staging_path)
+    ctx.mark_built("staging.standardized")
+    staged = read_table(ctx.spark, staging_path, standardized.schema)
     # Busy accounts are found on the one account column of the raw feed,
     # which has the same skew as the corrected rows and costs one cheap scan.
     hot = ctx.hot_accounts()
-    checked = silver.attach_accounts(
-        silver.standardize(silver.correct(silver.deduplicate(feed), updates)), accounts, hot)
+    checked = silver.attach_accounts(staged, accounts, hot)
     # Both outputs come from one pass over the deduplicated, joined rows.
     checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
     quarantine_path = ctx.fresh_path("quarantine", "transactions")

@@ -97,6 +97,9 @@ class RunContext:
     def mark_built(self, *names: str) -> None:
         self._built.update(names)
 
+    def built(self) -> set[str]:
+        return set(self._built)
+
     def ensure(self, name: str, build) -> None:
         """Run `build()` unless `name` was already built in this session."""
         with _LOCK:
