@@ -189,3 +189,24 @@ def test_day_by_day_landing_equals_full_landing(spark, source, tmp_path):
     landed = spark.read.parquet(daily.path("bronze", "transactions")).select(*full.columns)
     undated = full.where(F.col("ingest_date").isNull())
     assert spark_bag(landed.unionByName(undated)) == spark_bag(full)
+
+
+def test_top_cities_export_is_one_headered_csv(spark):
+    import glob
+    source = os.path.join(data_root(), "sf0.01")
+    report = bi.bi_top_cities(spark, source).collect()
+    folder = os.path.join(bi.export_dir(spark, source), "top_cities_csv").replace("file:", "")
+    parts = glob.glob(os.path.join(folder, "part-*.csv"))
+    assert len(parts) == 1
+    with open(parts[0], encoding="utf-8") as f:
+        lines = f.read().splitlines()
+    assert lines[0] == "city,txn_count,total_amount,avg_amount"
+    assert len(lines) == len(report) + 1
+
+
+def test_empty_history_is_a_clear_error(spark, tmp_path):
+    from bankmart.sources.warehouse import VersionedTable
+    table = VersionedTable(spark, str(tmp_path / "never_written"))
+    assert table.history().count() == 0
+    with pytest.raises(ValueError, match="no committed versions"):
+        table.read(oldest=True)
