@@ -110,21 +110,64 @@ def standardized_rows(rows: DataFrame) -> DataFrame:
 # dropped for lateness and nothing is counted twice.
 
 
-def _delta_writer(mart_path: str, build):
+# Every this many micro-batches the deltas are rolled up into one base table.
+COMPACT_EVERY = 100
+
+
+def _delta_writer(mart_path: str, build, schema: str, keys: list[str], every: int = COMPACT_EVERY):
     def consume(rows: DataFrame, batch_id: int) -> None:
         build(rows).write.mode("overwrite").parquet(os.path.join(mart_path, "deltas", f"batch={batch_id}"))
+        if every and batch_id > 0 and batch_id % every == 0:
+            compact_deltas(rows.sparkSession, mart_path, schema, keys, batch_id)
     return consume
 
 
+def _latest_base(spark: SparkSession, mart_path: str, schema: str) -> int:
+    try:
+        base = spark.read.schema(f"{schema}, upto bigint").parquet(os.path.join(mart_path, "base"))
+        latest = base.agg(F.max("upto")).first()[0]
+    except Exception:
+        return -1
+    return -1 if latest is None else int(latest)
+
+
 def _deltas(spark: SparkSession, mart_path: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(os.path.join(mart_path, "deltas"))
+    """All of a mart's pre-aggregated rows: the latest base table plus the
+    deltas of the batches after it."""
+    upto = _latest_base(spark, mart_path, schema)
+    deltas = (spark.read.schema(f"{schema}, batch bigint").parquet(os.path.join(mart_path, "deltas"))
+              .where(F.col("batch") > upto).drop("batch"))
+    if upto < 0:
+        return deltas
+    base = spark.read.parquet(os.path.join(mart_path, "base", f"upto={upto}"))
+    return base.select(*deltas.columns).unionByName(deltas)
+
+
+def compact_deltas(spark: SparkSession, mart_path: str, schema: str, keys: list[str], upto: int) -> None:
+    """Roll the deltas of batches up to `upto` into one base table keyed by
+    `keys` (measures are summed), so reads stop scanning one small file set
+    per micro-batch.  Deltas are left in place; readers skip those the base
+    covers.  Re-running for the same batch rewrites the same base."""
+    latest = _latest_base(spark, mart_path, schema)
+    if latest >= upto:
+        return
+    deltas = (spark.read.schema(f"{schema}, batch bigint").parquet(os.path.join(mart_path, "deltas"))
+              .where((F.col("batch") > latest) & (F.col("batch") <= upto)).drop("batch"))
+    measures = [c for c in deltas.columns if c not in keys]
+    source = deltas
+    if latest >= 0:
+        base = spark.read.parquet(os.path.join(mart_path, "base", f"upto={latest}"))
+        source = base.select(*deltas.columns).unionByName(deltas)
+    rolled = source.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures]).select(*source.columns)
+    rolled.write.mode("overwrite").parquet(os.path.join(mart_path, "base", f"upto={upto}"))
 
 
 FRAUD_DELTA = ("posting_date date, channel string, txn_count bigint, txn_amount decimal(28,2),"
                " fraud_count bigint, fraud_amount decimal(28,2)")
 
 
-def channel_fraud_daily_consumer(accounts: DataFrame, fraud_labels: DataFrame, mart_path: str):
+def channel_fraud_daily_consumer(accounts: DataFrame, fraud_labels: DataFrame, mart_path: str,
+                                 compact_every: int = COMPACT_EVERY):
     """Maintains the daily fraud-by-channel mart; accounts and labels are
     static lookups."""
     def build(rows: DataFrame) -> DataFrame:
@@ -134,7 +177,7 @@ def channel_fraud_daily_consumer(accounts: DataFrame, fraud_labels: DataFrame, m
             F.count("txn_id").alias("txn_count"), F.sum("amount").alias("txn_amount"),
             F.count_if(F.col("is_fraud")).alias("fraud_count"),
             sum_if(F.col("is_fraud"), "amount").alias("fraud_amount"))
-    return _delta_writer(mart_path, build)
+    return _delta_writer(mart_path, build, FRAUD_DELTA, ["posting_date", "channel"], compact_every)
 
 
 def read_channel_fraud_daily(spark: SparkSession, mart_path: str) -> DataFrame:
@@ -154,14 +197,14 @@ def _wall_time(ts: str):
 SPEND_DELTA = "txn_date date, channel string, txn_count bigint, total_amount decimal(28,2)"
 
 
-def daily_channel_spend_consumer(mart_path: str):
+def daily_channel_spend_consumer(mart_path: str, compact_every: int = COMPACT_EVERY):
     """Event-time one-day windows of successful spend per channel."""
     def build(rows: DataFrame) -> DataFrame:
         ok = standardized_rows(rows).where(F.col("txn_ts").isNotNull() & (F.col("status") == config.TXN_SUCCESS))
         agg = ok.groupBy(F.window(_wall_time("txn_ts"), "1 day").alias("w"), "channel").agg(
             F.count(F.lit(1)).alias("txn_count"), F.sum("amount").alias("total_amount"))
         return agg.select(F.to_date(F.col("w.start")).alias("txn_date"), "channel", "txn_count", "total_amount")
-    return _delta_writer(mart_path, build)
+    return _delta_writer(mart_path, build, SPEND_DELTA, ["txn_date", "channel"], compact_every)
 
 
 def read_daily_channel_spend(spark: SparkSession, mart_path: str) -> DataFrame:
@@ -173,7 +216,8 @@ VELOCITY_DELTA = ("account_id string, window_start timestamp, window_end timesta
                   " total_amount decimal(28,2)")
 
 
-def velocity_consumer(mart_path: str, span_minutes: int = config.BURST_WINDOW_SECONDS // 60):
+def velocity_consumer(mart_path: str, span_minutes: int = config.BURST_WINDOW_SECONDS // 60,
+                      compact_every: int = COMPACT_EVERY):
     """Transactions per account in tumbling event-time windows."""
     def build(rows: DataFrame) -> DataFrame:
         std = standardized_rows(rows).where(F.col("account_id").isNotNull() & F.col("txn_ts").isNotNull())
@@ -181,7 +225,8 @@ def velocity_consumer(mart_path: str, span_minutes: int = config.BURST_WINDOW_SE
             F.count(F.lit(1)).alias("txn_count"), F.sum("amount").alias("total_amount"))
         return agg.select("account_id", F.col("w.start").cast("timestamp").alias("window_start"),
                           F.col("w.end").cast("timestamp").alias("window_end"), "txn_count", "total_amount")
-    return _delta_writer(mart_path, build)
+    return _delta_writer(mart_path, build, VELOCITY_DELTA, ["account_id", "window_start", "window_end"],
+                         compact_every)
 
 
 def read_velocity_alerts(spark: SparkSession, mart_path: str, min_rows: int = config.BURST_MIN_ROWS) -> DataFrame:

@@ -113,11 +113,15 @@ def test_windowed_streams_match_batch(spark):
              for i in range(6)]
     files = FILES + [burst]
     _deliver(landing, files[:2], 0)
-    consumers = [streams.daily_channel_spend_consumer(spend), streams.velocity_consumer(alerts)]
-    streams.run_dedup(spark, landing, out, os.path.join(work, "cp"), consumers)
-    _deliver(landing, files[2:], 2)
+    # Compact after every batch, so reads go through base tables plus later deltas.
+    consumers = [streams.daily_channel_spend_consumer(spend, compact_every=1),
+                 streams.velocity_consumer(alerts, compact_every=1)]
     streams.run_dedup(spark, landing, out, os.path.join(work, "cp"), consumers)
+    for i, rows in enumerate(files[2:], start=2):
+        _deliver(landing, [rows], i)
+        streams.run_dedup(spark, landing, out, os.path.join(work, "cp"), consumers)
 
+    assert len(os.listdir(os.path.join(spend, "base"))) >= 2
     std = streams.standardized_rows(silver.deduplicate(_feed(spark, files)))
     ok = std.where(F.col("txn_ts").isNotNull() & (F.col("status") == "SUCCESS"))
     want = ok.groupBy(F.col("posting_date").alias("txn_date"), "channel").agg(
