@@ -174,7 +174,8 @@ class VersionedTable:
 
 def catalog_inventory(spark: SparkSession, namespaces: tuple[str, ...]) -> DataFrame:
     """Namespaces, tables and columns of the session catalog as one table:
-    (namespace, table_name, column_name, data_type, ordinal)."""
+    (namespace, table_name, column_name, data_type, ordinal).  This is catalog
+    metadata, a few rows per table, so it is gathered on the driver."""
     rows = []
     known = {db.name for db in spark.catalog.listDatabases()}
     for ns in namespaces:
