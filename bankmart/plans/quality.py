@@ -131,10 +131,15 @@ def late_arrival_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def conflicting_txn_versions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Ids delivered more than once with differing content.  Rows are first
-    folded per (id, content), then per id, so a hot id is pre-aggregated."""
+    """Ids delivered more than once with differing content.  Only ids seen on
+    two or more rows can conflict, so those are found first with a one-column
+    count and the wide per-content grouping runs on their rows alone.  Rows
+    are folded per (id, content), then per id, so a hot id is pre-aggregated."""
     feed = silver_steps.with_delivery_date(RunContext.of(spark, source_dir).feeds.txn_feed)
     feed = feed.where(F.col("txn_id").isNotNull())
+    repeated = (feed.groupBy("txn_id").agg(F.count(F.lit(1)).alias("_rows"))
+                .where(F.col("_rows") >= 2).select("txn_id"))
+    feed = feed.join(repeated, "txn_id", "left_semi")
     kept_order = F.struct(F.col("ingest_date").isNull().alias("undated"), "ingest_date", "source_file",
                           "line_no", "amount")
     versions = feed.groupBy(*schemas.TXN_COLUMNS).agg(
