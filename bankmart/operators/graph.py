@@ -21,36 +21,56 @@ def _materialise(df: DataFrame, name: str, *metrics) -> tuple[DataFrame, dict]:
     return out, obs.get
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 200) -> DataFrame:
-    """Label every node with the smallest node reachable from it.
-
-    `nodes` has a column `node`; `edges` has `src`, `dst` (undirected).
-    Each round takes the minimum label over a node's neighbours, then lets
-    every node adopt its label's label (pointer jumping), which shortens
-    long chains in few rounds.  Returns (node, component)."""
-    spark = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
-    links = (edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-             .unionByName(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
-             .distinct())
-    links, _ = _materialise(links, "links", F.count(F.lit(1)).alias("n"))
-    labels, _ = _materialise(nodes.select("node").distinct().withColumn("label", F.col("node")),
-                             "nodes", F.count(F.lit(1)).alias("n"))
-    for i in range(max_iterations):
-        neighbour_min = (links.join(labels.withColumnRenamed("node", "b"), "b")
-                         .groupBy("a").agg(F.min("label").alias("m")))
-        step = (labels.join(neighbour_min.withColumnRenamed("a", "node"), "node", "left")
-                .select("node", F.col("label").alias("prev"),
-                        F.least("label", F.coalesce("m", "label")).alias("label")))
-        target = step.select(F.col("node").alias("t"), F.col("label").alias("tl"))
-        jumped = (step.join(target, F.col("label") == F.col("t"), "left")
-                  .select("node", "prev", F.least("label", F.coalesce("tl", "label")).alias("label")))
-        jumped, seen = _materialise(jumped, f"components-{i}",
-                                    F.count_if(F.col("label") != F.col("prev")).alias("changed"))
-        labels = jumped.select("node", "label")
-        if seen["changed"] == 0:
-            break
-    return labels.select("node", F.col("label").alias("component"))
+def edge_components(edges: DataFrame) -> DataFrame:
+    """Label every node named by `edges` (undirected `src`, `dst`) with the
+    smallest node reachable from it.  Returns (node, component).
+
+    Randomised contraction: each round every node picks one representative
+    among itself and its neighbours, and the edges are rewritten between
+    representatives, until none is left.  The first round picks the smallest
+    node, which finishes stars and cliques at once; later rounds order nodes
+    by a fresh hash, so that long chains also shrink by a constant share per
+    round whatever their numbering.  NULL ends and loops link nothing."""
+    ensure_checkpoint_dir(edges.sparkSession)
+
+    def distinct_links(df: DataFrame, a: str, b: str, name: str) -> tuple[DataFrame, int]:
+        links = df.where(F.col(a) != F.col(b)).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
+        links, seen = _materialise(links, name, F.count(F.lit(1)).alias("n"))
+        return links, seen["n"]
+
+    links, left = distinct_links(edges, "src", "dst", "links-0")
+    if left == 0:
+        return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    rounds = []
+    while left:
+        def order(c: str, n: int = len(rounds)):
+            return F.struct((F.xxhash64(F.lit(n), c) if n else F.lit(0)).alias("o"), F.col(c).alias("v"))
+
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        chosen = (both.groupBy("a").agg(F.min(order("b")).alias("m"))
+                  .select(F.col("a").alias("node"), F.least("m", order("a"))["v"].alias("rep"))).checkpoint()
+        rounds.append(chosen)
+        moved = (links.join(chosen.select(F.col("node").alias("a"), F.col("rep").alias("ra")), "a")
+                 .join(chosen.select(F.col("node").alias("b"), F.col("rep").alias("rb")), "b"))
+        links, left = distinct_links(moved, "ra", "rb", f"links-{len(rounds)}")
+    labels = rounds.pop()
+    if not rounds:
+        return labels.select("node", F.col("rep").alias("component"))
+    while rounds:
+        labels = (rounds.pop().join(labels.select(F.col("node").alias("rep"), F.col("rep").alias("last")), "rep", "left")
+                  .select("node", F.coalesce("last", "rep").alias("rep")))
+    labels = labels.checkpoint()
+    smallest = labels.groupBy("rep").agg(F.min("node").alias("component")).checkpoint()
+    return labels.join(smallest, "rep").select("node", "component")
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Label every `node` of `nodes` with the smallest node reachable from it
+    over the undirected `edges` (`src`, `dst`); a node without edges is its
+    own component.  Returns (node, component)."""
+    found = edge_components(edges)
+    return (nodes.select("node").distinct().join(found, "node", "left")
+            .select("node", F.coalesce("component", "node").alias("component")))
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
