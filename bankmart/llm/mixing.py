@@ -110,19 +110,22 @@ def mix(docs: DataFrame, source: str = "source", key: str = "doc_id", size: Colu
     by_span = sizes.groupBy("source", "span").agg(F.sum("size").alias("span_size")).checkpoint()
     targets = source_targets(by_span.groupBy("source").agg(F.sum("span_size").alias("source_size")),
                              weights, budget_share, repeats).checkpoint()
-    earlier = Window.partitionBy("source").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = by_span.select("source", "span", F.coalesce(F.sum("span_size").over(earlier), F.lit(0)).alias("offset"))
+    earlier = Window.partitionBy("b.source").orderBy("b.span").rowsBetween(Window.unboundedPreceding, -1)
+    b, t = by_span.alias("b"), targets.where("target > 0").alias("t")
+    # One row per source and span, so that a source with most rows stays split.
+    spans_sent = (b.join(t, F.col("b.source").eqNullSafe(F.col("t.source")))
+                  .select("b.source", "b.span", "source_size", "target",
+                          F.coalesce(F.sum("span_size").over(earlier), F.lit(0)).alias("offset")))
     # Signed places keep their order within a span, whose leading bits are equal.
     within = Window.partitionBy("source", "span").orderBy("place").rangeBetween(Window.unboundedPreceding, 0)
     sent = (sizes.groupBy("source", "span", "place").agg(F.sum("size").alias("size"))
             .withColumn("sum", F.sum("size").over(within)))
-    s, o, t = sent.alias("s"), offsets.alias("o"), targets.alias("t")
+    s, o = sent.alias("s"), spans_sent.alias("o")
     times = (s.join(o, F.col("s.source").eqNullSafe(F.col("o.source")) & (F.col("s.span") == F.col("o.span")))
-             .join(t, F.col("s.source").eqNullSafe(F.col("t.source"))).where("t.target > 0")
-             .select("s.source", "s.span", "s.place", "s.size", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))).alias("copy"),
-                     "t.target", "t.source_size", (F.col("o.offset") + F.col("s.sum")).alias("sum"))
-             .select("source", "span", "place", "size", "copy",
-                     ((F.col("sum") + F.col("copy") * F.col("source_size")) / F.col("target")).alias("finish"))).checkpoint()
+             .withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))))
+             .select("s.source", "s.span", "s.place", "s.size", "copy",
+                     ((F.col("offset") + F.col("sum") + F.col("copy") * F.col("source_size")) / F.col("target"))
+                     .alias("finish"))).checkpoint()
     budget = (targets.agg(F.sum("target")).first()[0] or 0.0) * (1 + 1e-12)
     end = _cut(times, budget)
     order = F.struct("span", "place")
