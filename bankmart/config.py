@@ -104,7 +104,4 @@ HEAVY_ACCOUNT_SHARE = 0.01
 # Graph ranking.
 PAGERANK_DAMPING = 0.85
 PAGERANK_TOLERANCE = 1e-10
-PAGERANK_MAX_ITERATIONS = 100
 
-# Report day cut for the BI side (wall-time strings are already local time).
-REPORT_ZONE = "Asia/Kolkata"

@@ -7,6 +7,8 @@ away from zero, so a reported percentage never depends on binary floating point.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,11 +29,6 @@ def money(value) -> Column:
     return F.lit(value).cast(MONEY)
 
 
-def exact_sum(c) -> Column:
-    """Exact decimal sum (decimal(28,2) for money); NULL if every input is NULL."""
-    return F.sum(_col(c))
-
-
 def sum_if(cond: Column, c, zero_others: bool = True) -> Column:
     """Sum of `c` over rows where `cond` holds.  With `zero_others` the other
     rows add a zero, so the result is 0 rather than NULL when no row matches."""
@@ -41,16 +38,24 @@ def sum_if(cond: Column, c, zero_others: bool = True) -> Column:
     return F.sum(F.when(cond, c))
 
 
-def round_half_up(c, places: int) -> Column:
-    """Round half away from zero (Spark's `round` on decimals)."""
-    return F.round(_col(c), places)
+def exact_ratio(part, whole, places: int = 2) -> Column:
+    """`part / whole` rounded once, half away from zero; NULL when `whole` is
+    0 or NULL.  The digits come from a whole quotient and its remainder, as a
+    decimal division would round by itself first."""
+    part, whole = _col(part).cast("decimal(28,2)"), _col(whole).cast("decimal(28,2)")
+    top = (F.abs(part) * F.lit(100 * 10 ** places)).cast("decimal(38,0)")
+    bottom = F.nullif(F.abs(whole) * F.lit(100), F.lit(0)).cast("decimal(38,0)")
+    rest = top % bottom
+    steps = ((top - rest) / bottom).cast("decimal(36,0)") + F.when(rest >= bottom - rest, 1).otherwise(0)
+    signed = steps * F.when((part < 0) != (whole < 0), -1).otherwise(1)
+    return signed.cast("decimal(36,0)") * F.lit(Decimal(1).scaleb(-places))
 
 
 def ratio_pct(part, whole, scale: int = 100, places: int = 2, out_type: str = "decimal(25,2)") -> Column:
     """`part / whole * scale` rounded half-up in decimal; 0 when `whole` is 0
-    or NULL.  The multiplication happens before the division to keep digits."""
+    or NULL."""
     part, whole = _col(part), _col(whole)
-    value = F.round((part * F.lit(scale)) / whole, places)
+    value = exact_ratio(part * F.lit(scale), whole, places)
     return F.when(whole.isNull() | (whole == 0), F.lit(0)).otherwise(value).try_cast(out_type)
 
 

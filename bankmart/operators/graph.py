@@ -73,8 +73,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             .select("node", F.coalesce("component", "node").alias("component")))
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
-             max_iterations: int = 200) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """PageRank over weighted directed `edges` (src, dst, weight).
 
     rank(v) = (1 - d) / N + d * (sum of rank(u) * w(u, v) / out(u) over
@@ -99,7 +98,12 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
         nodes.withColumn("rank", F.lit(1.0 / n)), "pagerank-0",
         F.sum(F.when(~F.col("has_out"), F.col("rank")).otherwise(0.0)).alias("dangling_mass"))
     dangling_mass = seen["dangling_mass"] or 0.0
-    for i in range(1, max_iterations + 1):
+    # The change shrinks by the damping factor each time, down to what rounding
+    # leaves; a change that no longer shrinks is that rest.
+    delta, before = float("inf"), float("inf")
+    i = 0
+    while delta >= tolerance and (delta < before or i < 2 or delta > 1e-6):
+        i += 1
         contrib = (shares.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
                    .groupBy("dst").agg(F.sum(F.col("p") * F.col("rank")).alias("c")))
         base = (1.0 - damping) / n + damping * dangling_mass / n
@@ -112,6 +116,5 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
             F.sum(F.when(~F.col("has_out"), F.col("rank")).otherwise(0.0)).alias("dangling_mass"))
         ranks = step.select("node", "has_out", "rank")
         dangling_mass = seen["dangling_mass"] or 0.0
-        if seen["delta"] < tolerance:
-            break
+        before, delta = delta, seen["delta"]
     return ranks.select("node", "rank")

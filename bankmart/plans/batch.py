@@ -175,7 +175,7 @@ RUN_TABLES = (
 def stored_table(ctx: RunContext, layer: str, table: str) -> DataFrame:
     """A table of the run as stored (latest version for versioned tables)."""
     if layer == "silver" and table in ("customers", "loans"):
-        return ctx.versioned(f"silver_{table}").read()
+        return ctx.read_version(f"silver_{table}")
     return ctx.read(layer, table)
 
 
@@ -209,6 +209,14 @@ def nightly_batch_run(spark: SparkSession, source_dir: str, run_ts: _dt.datetime
             return True
         return done
 
+    def committed(name):
+        def done():
+            version = ctx.versioned(name).committed_at(ctx.run_ts)
+            if version is not None:
+                ctx.adopt_version(name, version)
+            return version is not None
+        return done
+
     steps = [
         ("bronze.transactions", lambda: bronze.land_transactions_into(ctx), landed("transactions")),
         ("bronze.txn_updates", lambda: bronze.land_corrections_into(ctx), landed("txn_updates")),
@@ -217,9 +225,9 @@ def nightly_batch_run(spark: SparkSession, source_dir: str, run_ts: _dt.datetime
         ("silver.transactions", lambda: builds.build_silver_transactions_into(ctx, from_bronze=True),
          lambda: is_committed(spark, ctx.path("silver", "transactions"))),
         ("silver.customers", lambda: builds.build_silver_customers_into(ctx, year, from_bronze("customers")),
-         lambda: ctx.versioned("silver_customers").committed_at(ctx.run_ts)),
+         committed("silver_customers")),
         ("silver.loans", lambda: builds.build_silver_loans_into(ctx, from_bronze("loans")),
-         lambda: ctx.versioned("silver_loans").committed_at(ctx.run_ts)),
+         committed("silver_loans")),
         ("gold.customer_profile", lambda: builds.publish_customer_profile_into(ctx, from_bronze=True),
          published("customer_profile")),
         ("gold.loan_portfolio", lambda: builds.publish_loan_portfolio_into(ctx), published("loan_portfolio")),
@@ -230,6 +238,11 @@ def nightly_batch_run(spark: SparkSession, source_dir: str, run_ts: _dt.datetime
         if not done():
             step()
         ctx.mark_built(name)
+        # A step skipped as finished has its folder too, named by the run time.
+        layer, table = name.split(".")
+        for where in [layer, *(["quarantine", "staging"] if name == "silver.transactions" else [])]:
+            ctx.adopt(where, "standardized" if where == "staging" else table,
+                      ctx.path(where, "standardized" if where == "staging" else table))
         if after_step is not None:
             after_step(name)
     shared = RunContext.of(spark, source_dir)

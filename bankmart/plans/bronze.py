@@ -55,6 +55,6 @@ def land_reference_feed_into(ctx: RunContext, name: str, run_ts: _dt.datetime |
 def land_day_into(ctx: RunContext, day: _dt.date, run_ts: _dt.datetime | None = None) -> DataFrame:
     """Land one delivery day: replace only partition ingest_date = day."""
     rows = bronze_transactions(ctx.feeds.txn_feed, run_ts or ctx.run_ts).where(F.col("ingest_date") == F.lit(day))
-    overwrite_partition(rows, ctx.path("bronze", "transactions"), "ingest_date")
+    overwrite_partition(rows, ctx.path("bronze", "transactions"), "ingest_date", [day] if rows.isEmpty() else [])
     return (read_table(ctx.spark, ctx.path("bronze", "transactions"))
             .where(F.col("ingest_date") == F.lit(day)).select(*BRONZE_TXN_COLUMNS))

@@ -19,7 +19,7 @@ from bankmart import schemas
 from bankmart.plans import gold, silver
 from bankmart.plans.context import RunContext
 from bankmart.plans.merge import replace_corrected
-from bankmart.sources.warehouse import VersionedTable, publish_table, read_table, write_table
+from bankmart.sources.warehouse import VersionedTable, publish_table, read_table, register_table, write_table
 
 # Operations recorded for the two versions of the BI transaction table.
 BI_INITIAL_OPERATION = "overwrite"
@@ -73,18 +73,18 @@ def build_silver_customers_into(ctx: RunContext, year: int | None = None,
     source = (customers if customers is not None else ctx.feeds.customers).select(
         *[f.name for f in schemas.CUSTOMERS.fields])
     df = silver.classify_customers(source, *(() if year is None else (year,)))
-    table.commit(df, "overwrite", committed_at=ctx.run_ts)
+    ctx.adopt_version("silver_customers", table.commit(df, "overwrite", committed_at=ctx.run_ts))
     ctx.mark_built("silver.customers")
-    return table.read()
+    return ctx.read_version("silver_customers")
 
 
 def build_silver_loans_into(ctx: RunContext, loans: DataFrame | None = None) -> DataFrame:
     """Commit a new version of silver loans (asset class added)."""
     table = ctx.versioned("silver_loans")
     source = (loans if loans is not None else ctx.feeds.loans).select(*[f.name for f in schemas.LOANS.fields])
-    table.commit(silver.classify_loans(source), "overwrite", committed_at=ctx.run_ts)
+    ctx.adopt_version("silver_loans", table.commit(silver.classify_loans(source), "overwrite", committed_at=ctx.run_ts))
     ctx.mark_built("silver.loans")
-    return table.read()
+    return ctx.read_version("silver_loans")
 
 
 def _gold_location(ctx: RunContext, table: str) -> str:
@@ -146,9 +146,7 @@ def publish_versioned_txns_into(ctx: RunContext, committed_at: _dt.datetime | No
                                ctx.feeds.fraud_labels, extra=("city",))
     latest = table.commit(merged.select(*schemas.BI_TXN_COLUMNS), operation,
                           committed_at=first_at + _dt.timedelta(seconds=1))
-    ctx.spark.sql("CREATE DATABASE IF NOT EXISTS spark_catalog.silver")
-    ctx.spark.sql("DROP TABLE IF EXISTS spark_catalog.silver.txns")
-    ctx.spark.catalog.createTable("spark_catalog.silver.txns", path=table.version_path(latest), source="parquet")
+    register_table(ctx.spark, "silver", "txns", table.version_path(latest))
     ctx.bi_table = table
     ctx.mark_built("silver.txns")
     return table

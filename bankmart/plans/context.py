@@ -38,6 +38,7 @@ class RunContext:
         # keep their files.
         self.fixed_locations = fixed_locations
         self._current: dict[tuple[str, str], str] = {}
+        self._versions: dict[str, int] = {}
         self._built: set[str] = set()
         self.bi_table: VersionedTable | None = None
         self._hot_accounts: list | None = None
@@ -45,7 +46,7 @@ class RunContext:
     @classmethod
     def of(cls, spark: SparkSession, source_dir: str) -> RunContext:
         """The session's shared context for `source_dir`."""
-        key = (application_id(spark), os.path.abspath(source_dir))
+        key = (application_id(spark), warehouse_root(spark, source_dir))
         with _LOCK:
             if key not in _CONTEXTS:
                 _CONTEXTS[key] = cls(spark, source_dir)
@@ -69,8 +70,17 @@ class RunContext:
         """Make a written location the table's current one."""
         self._current[(layer, table)] = path
 
+    def adopt_version(self, name: str, snapshot_id: int) -> None:
+        """Make a committed version of a versioned table the one to read,
+        whatever other runs have committed meanwhile."""
+        self._versions[name] = snapshot_id
+
+    def read_version(self, name: str) -> DataFrame:
+        return self.versioned(name).read(self._versions.get(name))
+
     def share_locations(self, other: RunContext) -> None:
         other._current.update(self._current)
+        other._versions.update(self._versions)
 
     def versioned(self, name: str) -> VersionedTable:
         return VersionedTable(self.spark, os.path.join(self.root, "versions", name))
@@ -119,12 +129,12 @@ class RunContext:
     def silver_customers(self) -> DataFrame:
         from bankmart.plans.builds import build_silver_customers_into
         self.ensure("silver.customers", lambda: build_silver_customers_into(self))
-        return self.versioned("silver_customers").read()
+        return self.read_version("silver_customers")
 
     def silver_loans(self) -> DataFrame:
         from bankmart.plans.builds import build_silver_loans_into
         self.ensure("silver.loans", lambda: build_silver_loans_into(self))
-        return self.versioned("silver_loans").read()
+        return self.read_version("silver_loans")
 
     def customer_profile(self) -> DataFrame:
         from bankmart.plans.builds import publish_customer_profile_into

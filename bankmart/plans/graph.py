@@ -40,4 +40,4 @@ def transfer_pagerank(spark: SparkSession, source_dir: str) -> DataFrame:
         F.when(debit, F.col("account_id")).otherwise(F.col("counterparty_account")).alias("src"),
         F.when(debit, F.col("counterparty_account")).otherwise(F.col("account_id")).alias("dst"))
     edges = flows.groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("weight"))
-    return pagerank(edges, config.PAGERANK_DAMPING, config.PAGERANK_TOLERANCE, config.PAGERANK_MAX_ITERATIONS)
+    return pagerank(edges, config.PAGERANK_DAMPING, config.PAGERANK_TOLERANCE)

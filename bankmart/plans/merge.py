@@ -86,7 +86,10 @@ def merge_corrections(spark: SparkSession, corrections: DataFrame, accounts: Dat
             .join(dates, F.col("posting_date").eqNullSafe(F.col("_day")), "left_semi")
             .select(*schemas.SILVER_TXN_COLUMNS))
     partitions = kept.unionByName(inserted).checkpoint()
-    overwrite_partition(partitions, silver_path, "posting_date")
+    filled = partitions.select(F.col("posting_date").alias("_day")).distinct()
+    # Days whose last row has moved away; at most one per date of the table.
+    emptied = [r[0] for r in dates.exceptAll(filled).collect()]
+    overwrite_partition(partitions, silver_path, "posting_date", emptied)
 
     quarantine = _replaced(read_table(spark, quarantine_path).select(*MERGE_QUARANTINE_COLUMNS), ids)
     new_quarantine = (quarantine.where(~F.col("_replaced")).select(*MERGE_QUARANTINE_COLUMNS)

@@ -65,7 +65,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def warehouse_root(spark: SparkSession, source_dir: str) -> str:
     """Warehouse folder for the feeds in `source_dir`: one per source, so that
     two feed sets processed in one session never overwrite each other."""
-    tag = hashlib.sha1(os.path.abspath(_strip_scheme(source_dir)).encode()).hexdigest()[:12]
+    source = _strip_scheme(source_dir)
+    source = source.rstrip("/") if "://" in source else os.path.abspath(source)
+    tag = hashlib.sha1(source.encode()).hexdigest()[:12]
     return os.path.join(shared_dir(spark), "bankmart-warehouse", tag)
 
 

@@ -24,6 +24,7 @@ from __future__ import annotations
 import datetime as _dt
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
@@ -48,8 +49,14 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> No
     writer.parquet(path)
 
 
-def overwrite_partition(df: DataFrame, path: str, partition_by: str) -> None:
-    """Replace only the partitions of `path` that `df` holds (dynamic overwrite)."""
+def overwrite_partition(df: DataFrame, path: str, partition_by: str, emptied: list | None = None) -> None:
+    """Replace only the partitions of `path` that `df` holds (dynamic
+    overwrite).  That leaves alone partitions without rows in `df`, so those
+    among `emptied`, the values whose rows are all gone, get an empty dataset."""
+    rows = df.drop(partition_by)
+    for value in emptied or ():
+        name = "__HIVE_DEFAULT_PARTITION__" if value is None else value
+        df.sparkSession.createDataFrame([], rows.schema).write.mode("overwrite").parquet(f"{path}/{partition_by}={name}")
     (df.hint("rebalance", partition_by).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(partition_by).parquet(path))
@@ -66,8 +73,10 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     """True when a committed Parquet dataset exists at `path`."""
     try:
         spark.read.parquet(path).columns
-    except Exception:
-        return False
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
     return True
 
 
@@ -90,7 +99,13 @@ def register_table(spark: SparkSession, namespace: str, table: str, location: st
     `location`, replacing the previous registration."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS spark_catalog.{namespace}")
     name = qualified(namespace, table)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if spark.catalog.tableExists(name):
+        if spark.table(name).schema == spark.read.parquet(location).schema:
+            # Readers by name see the old rows until the location changes.
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+            spark.catalog.refreshTable(name)
+            return spark.table(name)
+        spark.sql(f"DROP TABLE {name}")
     spark.catalog.createTable(name, path=location, source="parquet")
     return spark.table(name)
 
@@ -134,22 +149,23 @@ class VersionedTable:
         entry.coalesce(1).write.mode("append").parquet(self.history_path)
         return snapshot_id
 
-    def committed_at(self, when: _dt.datetime) -> bool:
-        """True when the history records a version committed at `when`."""
-        return self.history().where(F.col("committed_at") == F.lit(when)).limit(1).count() > 0
+    def committed_at(self, when: _dt.datetime) -> int | None:
+        """The last version that the history records for `when`, if any."""
+        return self.history().where(F.col("committed_at") == F.lit(when)).agg(F.max("snapshot_id")).first()[0]
 
     def resolve(self, snapshot_id: int | None = None, oldest: bool = False) -> int:
         """A version id that the history knows: the given one, the oldest, or
         by default the latest.  Raises a clear error on an empty history."""
         hist = self.history()
-        rows = hist.select("snapshot_id").collect() if snapshot_id is None else None
         if snapshot_id is not None:
             if hist.where(F.col("snapshot_id") == snapshot_id).limit(1).count() == 0:
                 raise ValueError(f"version {snapshot_id} is not in the history of {self.root}")
             return int(snapshot_id)
-        if not rows:
+        pick = F.min_by if oldest else F.max_by
+        found = hist.agg(pick("snapshot_id", F.struct("committed_at", "snapshot_id"))).first()[0]
+        if found is None:
             raise ValueError(f"table {self.root} has no committed versions")
-        return int(rows[0][0] if oldest else rows[-1][0])
+        return int(found)
 
     def read(self, snapshot_id: int | None = None, oldest: bool = False) -> DataFrame:
         """Rows of one version (latest by default).  The version is a
