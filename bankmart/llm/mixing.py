@@ -25,6 +25,7 @@ BUDGET_SHARE = 1.5
 REPEATS = 2
 RANGE_BITS = 12          # each source's shuffled order is cut into 2^12 ranges
 TIME_STEPS = 4096        # finish times are cut into this many steps per search round
+BROADCAST_SOURCES = 500_000  # most sources whose cuts are sent to all tasks
 FINAL_ROWS = 5_000       # search ends in a range with no more finish times than this
 
 
@@ -135,6 +136,8 @@ def mix(docs: DataFrame, source: str = "source", key: str = "doc_id", size: Colu
     plan = (t.join(c, F.col("t.source").eqNullSafe(F.col("c.source")), "left")
             .select(F.col("t.source").alias("_source"), F.col("source_size").alias("mix_source_size"),
                     F.col("target").alias("mix_target"), "cuts"))
+    # With few sources no document moves; with very many none holds most rows.
+    plan = F.broadcast(plan) if targets.count() <= BROADCAST_SOURCES else plan
     taken = F.size(F.filter("cuts", lambda last: F.struct(spans.alias("span"), place.alias("place")) <= last))
     return (docs.join(plan, docs[source].eqNullSafe(plan["_source"]))
             .withColumn("mix_copies", F.when(F.col("cuts").isNull(), 0).otherwise(taken)).drop("_source", "cuts"))
