@@ -24,13 +24,12 @@ BROADCAST_ROWS = 1_000_000   # largest table of hashes sent to all tasks
 def shingles(text: str, words: int) -> Column:
     """Hashes of the runs of `words` words; a shorter text's whole sequence.
     Words are runs of characters other than ASCII white space in lower case."""
-    # White space at the start would yield an empty first word.
-    tokens = F.split(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), "^[\\x20\\x09-\\x0D]+", ""), "[\\x20\\x09-\\x0D]+")
+    tokens = F.split(F.lower(F.coalesce(text, F.lit(""))), "[\\x20\\x09-\\x0D]+")
 
     def hashed(w: Column) -> Column:
         runs = F.transform(F.sequence(F.lit(0), F.size(w) - F.lit(words)),
                            lambda i: F.xxhash64(*[w[i + F.lit(k)] for k in range(words)]))
-        return F.when(F.size(w) >= words, runs).when(w[0] != "", F.array(F.xxhash64(w)))
+        return F.when(F.size(w) >= words, runs).when(F.size(w) > 0, F.array(F.xxhash64(w)))
 
     # A one-element array binds the words, so that each text is split once.
     return F.transform(F.array(F.filter(tokens, lambda t: t != "")), hashed)[0]
