@@ -106,13 +106,19 @@ def test_mix_comes_near_its_targets(docs):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
-def test_linked_vectors_equal_brute_force(spark):
+@pytest.mark.parametrize(("cell", "block"), [(8_000, 8_000), (30, 7)])
+def test_linked_vectors_equal_brute_force(spark, monkeypatch, cell, block):
+    monkeypatch.setattr(vectors, "CELL", cell)
+    monkeypatch.setattr(vectors, "BLOCK", block)
     rng = np.random.default_rng(2)
     x = [list(map(float, v)) for v in np.repeat(rng.normal(size=(20, 16)), 5, axis=0) + rng.normal(size=(100, 16)) * 0.15]
     x += [x[0], None, [0.0] * 16, [float("nan")] * 16, [], [1.0]]
-    got = {r.vec_id: r.n_links for r in vectors.linked_vectors(spark.createDataFrame(list(enumerate(x)), "vec_id long, embedding array<double>")).collect()}
+    rows = vectors.linked_vectors(spark.createDataFrame(list(enumerate(x)), "vec_id long, embedding array<double>")).collect()
     unit = np.array(x[:101]) / np.linalg.norm(x[:101], axis=1)[:, None]
-    assert got == dict(enumerate((unit @ unit.T >= 0.9).sum(axis=1) - 1)) | {i: 0 for i in range(101, 106)}
+    linked = unit @ unit.T >= 0.9
+    assert {r.vec_id: r.n_links for r in rows} == dict(enumerate(linked.sum(axis=1) - 1)) | {i: 0 for i in range(101, 106)}
+    reached = np.linalg.matrix_power(linked.astype(float), 8) > 0
+    assert {r.vec_id: r.component_id for r in rows} == dict(enumerate(reached.argmax(axis=1))) | {i: i for i in range(101, 106)}
 
 
 def test_toxic_passages(spark):
