@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankmart import config
+from bankmart.plans import silver
 from bankmart.plans.context import RunContext
 from bankmart.sources.warehouse import write_table
 
@@ -69,16 +70,20 @@ FRAUD_FEATURES = ["log_amount", "amount_missing", "hour", "is_night", "new_devic
                   "is_debit", "is_credit"] + [f"ch_{c.lower()}" for c in config.CANONICAL_CHANNELS]
 
 
-def transaction_features(standardized: DataFrame) -> DataFrame:
-    """One feature row per txn_id from the transaction itself and what its
-    account had done before it: whether the device is new to the account
-    (no earlier use), the hour, the amount, the channel and the type."""
+def transaction_features(transactions: DataFrame, standardized: DataFrame) -> DataFrame:
+    """One feature row per row of `transactions`, from the row itself and what
+    its account had done before it in `standardized`: whether the device is new
+    to the account (no earlier use), the hour, the amount, the channel and the
+    type.  Keeps txn_id and posting_date."""
     first_use = (standardized.where(F.col("account_id").isNotNull() & F.col("device_id").isNotNull())
                  .groupBy("account_id", "device_id").agg(F.min("txn_ts").alias("_first_use")))
-    rows = standardized.join(first_use, ["account_id", "device_id"], "left")
+    # Rows without a device have no first use to look up; left out of the join,
+    # they don't meet in one task.
+    with_device = transactions.where(F.col("device_id").isNotNull()).join(first_use, ["account_id", "device_id"], "left")
+    rows = with_device.unionByName(transactions.where(F.col("device_id").isNull()), allowMissingColumns=True)
     hour = F.coalesce(F.hour("txn_ts"), F.lit(-1))
     feats = rows.select(
-        "txn_id",
+        "txn_id", "posting_date",
         F.log1p(F.abs(F.coalesce(F.col("amount").cast("double"), F.lit(0.0)))).alias("log_amount"),
         F.col("amount").isNull().cast("double").alias("amount_missing"),
         hour.cast("double").alias("hour"),
@@ -89,17 +94,24 @@ def transaction_features(standardized: DataFrame) -> DataFrame:
         (F.col("txn_type") == config.TXN_CREDIT).cast("double").alias("is_credit"),
         *[F.coalesce(F.col("channel") == ch, F.lit(False)).cast("double").alias(f"ch_{ch.lower()}")
           for ch in config.CANONICAL_CHANNELS])
-    feats = feats.fillna(0.0, [c for c in FRAUD_FEATURES])
-    # Two corrections of one id give two rows; keep one feature row per id.
-    return feats.groupBy("txn_id").agg(*[F.max(c).alias(c) for c in FRAUD_FEATURES])
+    return feats.fillna(0.0, FRAUD_FEATURES)
+
+
+def silver_with_devices(ctx: RunContext) -> DataFrame:
+    """The silver transactions with the device of each, which silver leaves out."""
+    checked = silver.attach_accounts(ctx.standardized(), ctx.feeds.accounts, ctx.hot_accounts())
+    return silver.label(checked, ctx.feeds.fraud_labels, ("device_id",))
 
 
 def labelled_examples(ctx: RunContext) -> DataFrame:
     """One example per labelled silver txn_id; positive if any label says 1."""
     labels = (ctx.feeds.fraud_labels.where(F.col("is_fraud").isin(0, 1))
               .groupBy("txn_id").agg(F.max("is_fraud").cast("double").alias("label")))
-    ids = ctx.silver_transactions().select("txn_id").where(F.col("txn_id").isNotNull()).distinct()
-    examples = ids.join(labels, "txn_id").join(transaction_features(ctx.standardized()), "txn_id")
+    labelled = silver_with_devices(ctx).join(labels.select("txn_id"), "txn_id", "left_semi")
+    # Two corrections of one id give two rows; they make one example.
+    features = (transaction_features(labelled, ctx.standardized())
+                .groupBy("txn_id").agg(*[F.max(c).alias(c) for c in FRAUD_FEATURES]))
+    examples = features.join(labels, "txn_id")
     held_out = F.pmod(F.xxhash64("txn_id"), F.lit(HOLDOUT_BUCKETS)) == 0
     return examples.withColumn("is_test", held_out)
 
@@ -148,9 +160,7 @@ def fraud_model_score(spark: SparkSession, source_dir: str) -> DataFrame:
     ctx = RunContext.of(spark, source_dir)
     ctx.ensure("models.fraud", lambda: train_fraud_model(ctx))
     model = PipelineModel.load(_model_path(ctx))
-    silver = ctx.silver_transactions().select("txn_id", "posting_date")
-    feats = transaction_features(ctx.standardized())
-    scored = model.transform(silver.join(feats, "txn_id", "left").fillna(0.0, FRAUD_FEATURES))
+    scored = model.transform(transaction_features(silver_with_devices(ctx), ctx.standardized()))
     scores = scored.select("txn_id", "posting_date",
                            vector_to_array("probability")[1].alias("fraud_score"))
     path = ctx.fresh_path("gold", "fraud_scores")

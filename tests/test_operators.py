@@ -121,3 +121,20 @@ def test_split_hot_join_equals_plain_join(spark):
         got = sorted(map(tuple, split_hot_join(f, d, "account_id", how).collect()), key=str)
         want = sorted(map(tuple, f.join(d, "account_id", how).collect()), key=str)
         assert got == want
+
+
+def test_fraud_features_come_from_each_row(spark):
+    """Rows without an id, and two rows of one id, keep their own values."""
+    from bankmart.plans.models import transaction_features
+    rows = spark.sql("""
+        SELECT * FROM VALUES
+            (NULL, 'a', 'd', TIMESTAMP '2026-01-02 03:00:00', 10.0, 'ATM'),
+            (NULL, 'a', NULL, TIMESTAMP '2026-01-02 12:00:00', 20.0, 'ATM'),
+            ('t', 'a', 'd', TIMESTAMP '2026-01-03 13:00:00', NULL, 'ATM'),
+            ('t', 'b', 'd', TIMESTAMP '2026-01-03 14:00:00', 5.0, NULL)
+        AS t(txn_id, account_id, device_id, txn_ts, amount, channel)""").selectExpr(
+            "*", "DATE(txn_ts) AS posting_date", "'DEBIT' AS txn_type")
+    got = {(r.txn_id, r.hour): (r.new_device, r.no_device, r.amount_missing, r.is_night)
+           for r in transaction_features(rows, rows).collect()}
+    assert got == {(None, 3.0): (1.0, 0.0, 0.0, 1.0), (None, 12.0): (0.0, 1.0, 0.0, 0.0),
+                   ("t", 13.0): (0.0, 0.0, 1.0, 0.0), ("t", 14.0): (1.0, 0.0, 0.0, 0.0)}
