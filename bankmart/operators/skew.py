@@ -2,12 +2,10 @@
 
 A shuffle join sends every row of a key to one task, so a key holding a
 third of the fact rows makes one task do a third of the work.  Here the
-hot keys are found first (a one-column partial aggregation, returning at
-most 1/min_share keys), the fact rows of those keys are joined to the
-matching dimension rows by broadcast, so they stay spread over all
-tasks, and all other rows take the ordinary shuffle join.  The broadcast
-side is counted before it is broadcast; above the limit the hot rows fall
-back to the shuffle join, where AQE's skew handling splits them.
+busy keys are found first with a one-column partial aggregation.  Their fact
+rows are dealt over `SALTS` values of a salt that is part of the join key, and
+their dimension rows are repeated once per salt.  Fact rows without a key
+match nothing and are dealt out the same way.
 """
 
 from __future__ import annotations
@@ -16,13 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HOT_SHARE = 0.01
-# Largest number of dimension rows broadcast for the hot keys.
-MAX_BROADCAST_ROWS = 1_000_000
+SALTS = 64
 
 
-def hot_keys(df: DataFrame, key: str, min_share: float = HOT_SHARE) -> list:
-    """Non-NULL values of `key` carrying at least `min_share` of `df`'s rows.
-    At most 1/min_share values can qualify, so the list is bounded."""
+def hot_keys(df: DataFrame, key: str, min_share: float | None = None) -> list:
+    """Non-NULL values of `key` carrying at least `min_share` of `df`'s rows:
+    by default 1%, or a mean shuffle partition where that is less.  At most
+    1/min_share values can qualify, so the list is bounded."""
+    if min_share is None:
+        min_share = min(HOT_SHARE, 1 / int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     keys = df.select(key)
     total = keys.select(F.count(F.lit(1)).cast("double")).scalar()
     counts = keys.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
@@ -30,18 +30,16 @@ def hot_keys(df: DataFrame, key: str, min_share: float = HOT_SHARE) -> list:
 
 
 def split_hot_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "left", hot: list | None = None,
-                   min_share: float = HOT_SHARE) -> DataFrame:
-    """`fact.join(dim, key, how)` with the rows of hot keys joined by
-    broadcast.  `hot` may be given (for example found on a cheaper source
-    with the same key distribution); any choice of keys gives the same rows."""
+                   min_share: float | None = None) -> DataFrame:
+    """`fact.join(dim, key, how)`, `how` being left or inner, with the rows of
+    busy keys spread over many tasks.  `hot` may be given (for example found on
+    a cheaper source with the same key distribution); any choice of keys gives
+    the same rows."""
     if hot is None:
         hot = hot_keys(fact, key, min_share)
-    if not hot:
-        return fact.join(dim, key, how)
-    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
-    hot_dim = dim.where(is_hot)
-    if hot_dim.count() > MAX_BROADCAST_ROWS:
-        return fact.join(dim, key, how)
-    cold = fact.where(~is_hot).join(dim.where(~is_hot), key, how)
-    warm = fact.where(is_hot).join(F.broadcast(hot_dim), key, how)
-    return cold.unionByName(warm)
+    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False)) if hot else F.lit(False)
+    # The salt follows from the row, so a repeated task deals it out alike.
+    dealt = F.pmod(F.xxhash64(*fact.columns), F.lit(SALTS)).cast("int")
+    salted = fact.withColumn("_salt", F.when(is_hot | F.col(key).isNull(), dealt).otherwise(0))
+    copies = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0))))
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")

@@ -171,7 +171,7 @@ def currency_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
 def amount_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Successful transactions more than three standard deviations above
     their account's mean.  Account statistics are aggregated first and
-    joined back (busy accounts by broadcast), so a busy account is never
+    joined back (busy accounts over many tasks), so a busy account is never
     gathered into one window or one join task."""
     ctx = RunContext.of(spark, source_dir)
     rows = successful(ctx.silver_transactions()).where(F.col("amount").isNotNull())

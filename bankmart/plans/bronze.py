@@ -35,6 +35,7 @@ def _land(ctx: RunContext, table: str, rows: DataFrame, partition_by: str | None
     path = ctx.fresh_path("bronze", table)
     write_table(rows, path, partition_by=partition_by)
     ctx.adopt("bronze", table, path)
+    ctx.mark_built(f"bronze.{table}")
     return read_table(ctx.spark, path).select(*rows.columns)
 
 
@@ -55,6 +56,9 @@ def land_reference_feed_into(ctx: RunContext, name: str, run_ts: _dt.datetime |
 def land_day_into(ctx: RunContext, day: _dt.date, run_ts: _dt.datetime | None = None) -> DataFrame:
     """Land one delivery day: replace only partition ingest_date = day."""
     rows = bronze_transactions(ctx.feeds.txn_feed, run_ts or ctx.run_ts).where(F.col("ingest_date") == F.lit(day))
-    overwrite_partition(rows, ctx.path("bronze", "transactions"), "ingest_date", [day] if rows.isEmpty() else [])
-    return (read_table(ctx.spark, ctx.path("bronze", "transactions"))
+    path = ctx.landed_path("transactions")
+    overwrite_partition(rows, path, "ingest_date", [day] if rows.isEmpty() else [])
+    ctx.adopt("bronze", "transactions", path)
+    ctx.mark_built("bronze.transactions")
+    return (read_table(ctx.spark, path)
             .where(F.col("ingest_date") == F.lit(day)).select(*BRONZE_TXN_COLUMNS))

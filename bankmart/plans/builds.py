@@ -45,7 +45,6 @@ def build_silver_transactions_into(ctx: RunContext, from_bronze: bool = False) -
     staging_path = ctx.fresh_path("staging", "standardized")
     write_table(standardized, staging_path, partition_by="posting_date")
     ctx.adopt("staging", "standardized", staging_path)
-    ctx.mark_built("staging.standardized")
     staged = read_table(ctx.spark, staging_path, standardized.schema)
     # Busy accounts are found on the one account column of the raw feed,
     # which has the same skew as the corrected rows and costs one cheap scan.
@@ -62,7 +61,7 @@ def build_silver_transactions_into(ctx: RunContext, from_bronze: bool = False) -
         checked.unpersist()
     ctx.adopt("quarantine", "transactions", quarantine_path)
     ctx.adopt("silver", "transactions", silver_path)
-    ctx.mark_built("silver.transactions")
+    ctx.mark_built("staging.standardized", "silver.transactions")
     return ctx.read("silver", "transactions").select(*schemas.SILVER_TXN_COLUMNS)
 
 

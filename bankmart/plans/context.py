@@ -2,9 +2,13 @@
 built into, and the layers already built in this session.
 
 Jobs that read a layer (silver transactions, silver loans, the BI table...)
-ask the context for it.  A layer is built and written once per session and
-then read back from storage, so reports and analytics scan Parquet with
-pruning and pushdown instead of re-running the silver build from raw feeds.
+ask the context for it.  A layer is built and written once and then read back
+from storage, so reports and analytics scan Parquet with pruning and pushdown
+instead of re-running the silver build from raw feeds.
+
+What is current is recorded in the warehouse itself, together with the state
+of the feed files it was built from.  So another process reads the same tables
+without building them again, and a changed feed has them built anew.
 """
 
 from __future__ import annotations
@@ -15,14 +19,33 @@ import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from bankmart import schemas
 from bankmart.session import application_id, run_timestamp, warehouse_root
 from bankmart.sources.feeds import Feeds
-from bankmart.sources.warehouse import VersionedTable, read_table
+from bankmart.sources.warehouse import VersionedTable, read_table, table_exists
 
 _CONTEXTS: dict[tuple, RunContext] = {}
 _LOCK = threading.RLock()
 
+RECORD_SCHEMA = ("feeds string, recorded_at timestamp, built array<string>, locations map<string,string>,"
+                 " versions map<string,bigint>")
+# Layers that another process takes over.  Marts and BI tables are also entries
+# of a session's catalog, so each session publishes its own from silver.
+LASTING = ("bronze", "silver", "quarantine", "staging")
+
+
+def feeds_state(spark: SparkSession, source_dir: str) -> str:
+    """Tells apart any two states of the feed files.  Only file listings are
+    read.  The session's time zone belongs to it, because stored times are
+    instants that another zone would show as other hours."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load(os.path.join(source_dir, "{" + ",".join(schemas.FEEDS) + "}.parquet")))
+    count, mark = files.select(F.xxhash64("path", "length", "modificationTime").alias("file")).agg(
+        F.count("file"), F.bit_xor("file")).first()
+    return f"{count}:{mark}:{spark.conf.get('spark.sql.session.timeZone')}"
+
 
 class RunContext:
     def __init__(self, spark: SparkSession, source_dir: str, warehouse: str | None = None,
@@ -42,16 +65,52 @@ class RunContext:
         self._built: set[str] = set()
         self.bi_table: VersionedTable | None = None
         self._hot_accounts: list | None = None
+        self._feeds_state: str | None = None
 
     @classmethod
     def of(cls, spark: SparkSession, source_dir: str) -> RunContext:
-        """The session's shared context for `source_dir`."""
+        """The session's shared context for `source_dir` as its feeds are now."""
         key = (application_id(spark), warehouse_root(spark, source_dir))
+        state = feeds_state(spark, source_dir)
         with _LOCK:
-            if key not in _CONTEXTS:
+            if key not in _CONTEXTS or _CONTEXTS[key]._feeds_state != state:
                 _CONTEXTS[key] = cls(spark, source_dir)
+                _CONTEXTS[key]._restore(state)
             return _CONTEXTS[key]
 
+    # -- what the warehouse records ------------------------------------------
+    def _restore(self, state: str) -> None:
+        """Take over the tables last recorded for this state of the feeds, as
+        far as they are still there.  Landed tables stay current when feeds
+        change: later deliveries are added to them."""
+        self._feeds_state = state
+        records = os.path.join(self.root, "current")
+        if not table_exists(self.spark, records):
+            return
+        rows = self.spark.read.schema(RECORD_SCHEMA).parquet(records)
+        newest = F.max_by(F.struct("built", "locations", "versions"), "recorded_at")
+        for same, record, _ in (rows.groupBy((F.col("feeds") == state).alias("same"))
+                                .agg(newest, F.max("recorded_at").alias("at")).orderBy("at").collect()):
+            for name, path in record.locations.items():
+                layer, table = name.split(".")
+                if (same or layer == "bronze") and table_exists(self.spark, path):
+                    self._current[(layer, table)] = path
+            if same:
+                self._versions.update(record.versions)
+                kept = {f"{layer}.{table}" for layer, table in self._current}
+                kept |= {name.replace("_", ".") for name in record.versions}
+                self._built.update(kept.intersection(record.built))
+
+    def _record(self) -> None:
+        """Write down what is current; every record is a folder of its own, so
+        that processes don't disturb each other."""
+        if self._feeds_state is None:
+            return
+        locations = {f"{layer}.{table}": path for (layer, table), path in self._current.items() if layer in LASTING}
+        row = (self._feeds_state, _dt.datetime.now(), sorted(self._built), locations, self._versions)
+        (self.spark.createDataFrame([row], RECORD_SCHEMA).coalesce(1)
+         .write.parquet(os.path.join(self.root, "current", f"record={uuid.uuid4().hex}")))
+
     # -- locations ---------------------------------------------------------
     def path(self, layer: str, table: str) -> str:
         """Current location of a table (the last one written by this context)."""
@@ -66,6 +125,10 @@ class RunContext:
         tag = self.run_id() if self.fixed_locations else f"{self.run_id()}-{uuid.uuid4().hex[:8]}"
         return os.path.join(self.root, layer, table, f"build={tag}")
 
+    def landed_path(self, table: str) -> str:
+        """Where a landed table is, or where it starts if there is none yet."""
+        return self._current.get(("bronze", table)) or self.fresh_path("bronze", table)
+
     def adopt(self, layer: str, table: str, path: str) -> None:
         """Make a written location the table's current one."""
         self._current[(layer, table)] = path
@@ -106,6 +169,7 @@ class RunContext:
     # name: the session catalog is shared by every feed folder in the session.
     def mark_built(self, *names: str) -> None:
         self._built.update(names)
+        self._record()
 
     def built(self) -> set[str]:
         return set(self._built)
@@ -115,7 +179,8 @@ class RunContext:
         with _LOCK:
             if name not in self._built:
                 build()
-                self._built.add(name)
+                if name not in self._built:
+                    self.mark_built(name)
 
     def silver_transactions(self) -> DataFrame:
         from bankmart.plans.builds import build_silver_transactions_into

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankmart import config, schemas
+from bankmart.operators.skew import hot_keys
 from bankmart.plans import silver as silver_steps
 from bankmart.plans.context import RunContext
 from bankmart.session import ensure_checkpoint_dir
@@ -31,7 +32,8 @@ def build_base(spark: SparkSession, feed: DataFrame, accounts: DataFrame, labels
     correction.  The quarantine kept for merging also records each row's
     origin, so a merge can tell original rejects from rejected corrections."""
     checked = silver_steps.attach_accounts(silver_steps.standardize(
-        silver_steps.correct(silver_steps.deduplicate(feed), feed.where(F.lit(False)))), accounts)
+        silver_steps.correct(silver_steps.deduplicate(feed), feed.where(F.lit(False)))), accounts,
+        hot_keys(feed, "account_id"))
     write_table(checked.where(F.col("bad_reason").isNotNull()).select(*MERGE_QUARANTINE_COLUMNS), quarantine_path)
     write_table(silver_steps.label(checked, labels), silver_path, partition_by="posting_date")
 

@@ -69,13 +69,10 @@ def standardize(corrected: DataFrame) -> DataFrame:
 def attach_accounts(standardized: DataFrame, accounts: DataFrame, hot_accounts: list | None = None) -> DataFrame:
     """Left-join the owner and branch of the account (each matching account
     row gives its own row) and decide each row's rejection reason.  Rows of
-    `hot_accounts` (accounts carrying a large share of the traffic) are joined
-    by broadcast so that no single task receives all of their rows."""
+    `hot_accounts` (accounts carrying a large share of the traffic; looked up
+    on the rows themselves unless given) are spread over many tasks."""
     owners = accounts.select("account_id", "customer_id", "branch_code")
-    if hot_accounts:
-        joined = split_hot_join(standardized, owners, "account_id", "left", hot=hot_accounts)
-    else:
-        joined = standardized.join(owners, "account_id", "left")
+    joined = split_hot_join(standardized, owners, "account_id", "left", hot=hot_accounts)
     return joined.withColumn("bad_reason", bad_reason("amount", "customer_id"))
 
 

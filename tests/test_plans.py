@@ -41,11 +41,18 @@ def test_projection_is_pruned(spark):
     assert "ReadSchema: struct<card_id:string,customer_id:string,status:string>" in plan
 
 
-def test_busy_accounts_are_joined_by_broadcast(spark):
+def test_busy_accounts_are_spread_over_tasks(spark):
+    """With a plain shuffle join one task would get all 4,000 busy rows."""
+    from pyspark.sql import functions as F
+
     from bankmart.operators.skew import split_hot_join
-    rows = [("HOT", i) for i in range(50)] + [(f"A{i}", i) for i in range(10)]
-    fact = spark.createDataFrame(rows, "account_id string, n int")
-    dim = spark.createDataFrame([("HOT", "C0")] + [(f"A{i}", f"C{i}") for i in range(10)],
-                                "account_id string, customer_id string")
-    plan = _plan(split_hot_join(fact, dim, "account_id", "left", hot=["HOT"]))
-    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+    fact = spark.range(5000).select(
+        F.when(F.col("id") < 4000, "HOT").when(F.col("id") < 4500, F.concat(F.lit("A"), "id")).alias("account_id"), "id")
+    dim = fact.where("account_id IS NOT NULL").select("account_id", F.lit("C").alias("owner")).distinct()
+    joined = split_hot_join(fact, dim.hint("shuffle_hash"), "account_id", "left", hot=["HOT"])
+    per_task = [r[0] for r in joined.groupBy(F.spark_partition_id()).count().select("count").collect()]
+    assert sum(per_task) == 5000
+    plan = _plan(joined)
+    assert "hashpartitioning(account_id" in plan and "_salt" in plan and "Broadcast" not in plan
+    salts = joined.where("account_id = 'HOT'").groupBy("owner").count().collect()
+    assert [tuple(r) for r in salts] == [("C", 4000)]

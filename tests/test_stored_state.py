@@ -4,13 +4,15 @@ back-dated runs.  All rows are made up for the tests."""
 from __future__ import annotations
 
 import datetime as dt
+import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
 from bankmart.functions.money import exact_ratio, ratio_pct
 from bankmart.operators.graph import connected_components, pagerank
-from bankmart.plans import batch
+from bankmart.plans import batch, context
 from bankmart.sources.warehouse import VersionedTable, overwrite_partition, read_table, write_table
 
 
@@ -65,3 +67,51 @@ def test_long_chain_and_slow_pagerank_end_by_convergence(spark):
     third = 0.05
     one = (third + 0.85 * third + 0.85 * third) / (1 - 0.85 ** 2)
     assert abs(ranks[3] - third) < 1e-9 and abs(ranks[1] - one) < 1e-8
+
+
+@pytest.fixture
+def feeds(sf001, tmp_path):
+    """A copy of the feeds that a test may change."""
+    for name in os.listdir(sf001):
+        if name.removesuffix(".parquet") in context.schemas.FEEDS:
+            copy = shutil.copytree if os.path.isdir(os.path.join(sf001, name)) else shutil.copyfile
+            copy(os.path.join(sf001, name), tmp_path / name)
+    return str(tmp_path)
+
+
+def test_another_process_reads_the_recorded_tables(spark, feeds, monkeypatch):
+    batch.land_bronze_transactions(spark, feeds)
+    before = batch.transaction_summary(spark, feeds).collect()
+    place = context.RunContext.of(spark, feeds).path("silver", "transactions")
+    landed = context.RunContext.of(spark, feeds).read("bronze", "transactions").count()
+    # A new process starts without contexts.
+    monkeypatch.setattr(context, "_CONTEXTS", {})
+    assert sorted(batch.transaction_summary(spark, feeds).collect()) == sorted(before)
+    again = context.RunContext.of(spark, feeds)
+    assert again.path("silver", "transactions") == place
+    day = again.read("bronze", "transactions").agg(F.max("ingest_date")).first()[0]
+    assert batch.incremental_day_ingest(spark, feeds, day).count() > 0
+    assert again.read("bronze", "transactions").count() == landed
+
+
+def test_changed_feeds_and_time_zones_get_their_own_tables(spark, feeds):
+    def total():
+        return batch.transaction_summary(spark, feeds).agg(F.sum("txn_count")).first()[0]
+
+    before, days = total(), context.RunContext.of(spark, feeds).silver_transactions().groupBy("posting_date").agg(
+        F.min(F.hour("txn_ts")), F.max(F.hour("txn_ts"))).collect()
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        there = context.RunContext.of(spark, feeds).silver_transactions().groupBy("posting_date").agg(
+            F.min(F.hour("txn_ts")), F.max(F.hour("txn_ts"))).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert set(there) == set(days)
+    path = os.path.join(feeds, "txn_feed.parquet")
+    old = spark.read.parquet(path)
+    target = os.path.join(feeds, "grown")
+    old.unionByName(old.withColumn("txn_id", F.concat(F.lit("MORE"), "txn_id"))).coalesce(1).write.parquet(target)
+    part = next(name for name in os.listdir(target) if name.endswith(".parquet"))
+    shutil.copy(os.path.join(target, part), path)
+    assert total() > 1.5 * before
