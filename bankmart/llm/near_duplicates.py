@@ -73,7 +73,8 @@ def could_reach(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.nda
     equal = a.shape[1] - above - below
     u = (size_a / (size_a + size_b))[:, None]
     v = 1 - u
-    grid = np.append(np.linspace(0, 0.995, 200), threshold)[None, :] * np.minimum(u / v, v / u)
+    # No similarity exceeds the ratio of the sizes; the threshold is tried as it is.
+    grid = np.hstack([np.linspace(0, 0.995, 200) * np.minimum(u / v, v / u), np.full_like(u, threshold)])
 
     def step(x: np.ndarray) -> np.ndarray:
         return np.clip(-np.log1p(-np.clip(x, 0, 1) * (BASE - 1) / BASE) / math.log(BASE), 1e-9, 1)

@@ -58,6 +58,16 @@ def test_near_duplicates_equal_brute_force(docs, words, percent):
     assert got == {i: (len(s), group[i], group[i] == i) for i, s in sets.items()}
 
 
+@pytest.mark.parametrize(("words", "percent", "short"), [(3, 85, 852), (5, 80, 802)])
+def test_extended_copies_just_above_the_threshold_are_linked(spark, words, percent, short):
+    text = [f"w{i}" for i in range(1000 + words - 1)]
+    rows = [(1, " ".join(text)), (2, " ".join(text[:short + words - 1])), (3, " ".join(text[:percent * 10 + words - 2]))]
+    out = near_duplicates.near_duplicates(spark.createDataFrame(rows[:2], "doc_id long, text string"), words=words, percent=percent)
+    assert {(r.doc_id, r.n_shingles, r.component_id) for r in out.collect()} == {(1, 1000, 1), (2, short, 1)}
+    out = near_duplicates.near_duplicates(spark.createDataFrame(rows[::2], "doc_id long, text string"), words=words, percent=percent)
+    assert {(r.doc_id, r.component_id) for r in out.collect()} == {(1, 1), (3, 3)}
+
+
 def test_contained_items_equal_brute_force(spark, docs):
     texts = {r.doc_id: r.text for r in docs.collect()}
     items = {1: " ".join(texts[10].split()[20:50]), 2: None, 3: "", 4: " ".join(texts[100].split()[5:25] + ["new"] * 9), 5: "One"}
