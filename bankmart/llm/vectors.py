@@ -2,8 +2,8 @@
 
 Vectors are scaled to length 1 and equal ones collapse into one row with a
 count.  k-means on a bounded sample places cell centres; every vector lives
-in the cell of its nearest centre and also visits those cells where a close
-neighbour may live.  Of two cells only one sends visitors to the other, so a
+in the cell of its nearest centre and also visits every cell where a close
+neighbour can live, so no link is missed.  Of two cells only one sends visitors to the other, so a
 pair meets once.  In each cell, blocks of residents are compared with blocks
 of residents and visitors by matrix products in double precision.  Blocks
 return counts and labels per vector, never pairs.
@@ -27,7 +27,7 @@ CELL = 8_000          # vectors per cell aimed at
 MOST_CELLS = 2_000
 BLOCK = 8_000         # vectors of each side that one task compares
 STRIP = 500           # rows of a block that are multiplied at once
-REACH = 3.5           # standard deviations of a neighbour's shift that a visit allows for
+ROUNDING = 1e-7       # allowance of a visit for rounded products
 
 
 def cell_centres(sample: np.ndarray, cells: int, rounds: int = 12) -> np.ndarray:
@@ -129,16 +129,18 @@ def linked_vectors(vectors: DataFrame, key: str = "vec_id", vector_col: str = "e
 
 
 def _placed(classes: DataFrame, cosine: float, number: str) -> DataFrame:
-    """Each vector with its own cell and the cells it visits.  A neighbour at
-    the given cosine differs by a vector of known length, whose shift along the
-    line between two centres varies with the square root of the dimension."""
+    """Each vector with its own cell and the cells it visits.  The border of two
+    cells is a plane through the origin.  A neighbour beyond it is at least as
+    far away, in angle, as the plane, whose angle has the vector's distance from
+    the plane as its sine.  So only vectors within the sine of the largest angle
+    of a link have to visit, however the vectors are spread."""
     cells = min(MOST_CELLS, math.ceil(classes.count() / CELL))
     sample = classes.orderBy(F.xxhash64(F.lit(4), "id"), "id").limit(SAMPLE).select("v").toPandas()["v"]
     centres = cell_centres(_unit(sample.map(lambda v: np.asarray(v, number).tobytes()), number), cells)
-    slack = REACH * math.sqrt(2 * (1 - cosine) / centres.shape[1])
+    reach = math.sqrt(max(0, 1 - max(0, cosine) ** 2))
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        room = slack * np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T))
+        room = reach * np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T)) + ROUNDING
         cell = np.arange(len(centres))
         # Of two cells, the lower sends visitors if their numbers add up to an odd one, else the higher.
         sends = (cell[:, None] != cell) & ((cell[:, None] < cell) == ((cell[:, None] + cell) % 2 == 1))

@@ -131,6 +131,17 @@ def test_linked_vectors_equal_brute_force(spark, monkeypatch, cell, block):
     assert {r.vec_id: r.component_id for r in rows} == dict(enumerate(reached.argmax(axis=1))) | {i: i for i in range(101, 106)}
 
 
+def test_no_link_is_lost_between_cells_of_vectors_that_vary_in_few_directions(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "CELL", 100)
+    rng = np.random.default_rng(5)
+    spread = np.where(np.arange(384) < 12, 1, 0.02)
+    base = rng.normal(size=(500, 384)) * spread
+    x = np.concatenate([base, base + rng.normal(size=base.shape) * spread * 0.4])
+    rows = vectors.linked_vectors(spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<double>")).collect()
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    assert {r.vec_id: r.n_links for r in rows} == dict(enumerate((unit @ unit.T >= 0.9).sum(axis=1) - 1))
+
+
 def test_toxic_passages(spark):
     # Made-up texts; "vexwort" stands for an insult.
     rng = random.Random(3)
