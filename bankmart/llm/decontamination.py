@@ -50,6 +50,12 @@ def item_sketches(items: DataFrame, percent: int) -> DataFrame:
             .where("rank <= length").select("item", "hash"))
 
 
+def _document(key: str, text: str) -> Column:
+    """What tells documents apart: the key, or the text where the key is NULL.
+    Inside a struct, NULL equals NULL in joins."""
+    return F.struct(F.col(key).alias("key"), F.when(F.col(key).isNull(), F.sha2(F.col(text).cast("binary"), 256)).alias("text"))
+
+
 def contained_items(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text_col: str = "text",
                     item_key: str = "item_id", words: int = 5, percent: int = 80) -> DataFrame:
     """Every pair of a document and a benchmark item of whose shingles it
@@ -57,10 +63,18 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id",
 
     NULL and empty texts and items contain nothing and are not contained.  An
     item of fewer words than a shingle is only found where it is a whole
-    document.  Rows that repeat an id count as one document or item.  Other
-    columns are not read."""
+    document.  Rows that repeat an id count as one document or item; with a
+    NULL key, each distinct text is a document.  Other columns are not read."""
+    return (_contained(docs, benchmark, key, text_col, item_key, words, percent)
+            .select(F.col("doc.key").alias(key), F.col("item").alias(item_key), "shared",
+                    (F.col("shared") / F.col("size")).alias("containment")))
+
+
+def _contained(docs: DataFrame, benchmark: DataFrame, key: str, text_col: str, item_key: str, words: int,
+               percent: int) -> DataFrame:
+    """The pairs as (doc, item, shared, size)."""
     ensure_checkpoint_dir(docs.sparkSession)
-    texts = docs.select(F.col(key).alias("doc"), F.col(text_col).alias("text")).where(F.col("text").isNotNull())
+    texts = docs.select(_document(key, text_col).alias("doc"), F.col(text_col).alias("text")).where(F.col("text").isNotNull())
     items = (benchmark.select(F.col(item_key).alias("item"), F.explode(shingles(text_col, words)).alias("hash"))
              .distinct().checkpoint())
     sketches = item_sketches(items, percent).select("hash").distinct().checkpoint()
@@ -70,14 +84,13 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id",
             .select("doc", F.explode(F.array_distinct(shingles("text", words))).alias("hash")))
     sizes = items.groupBy("item").agg(F.count(F.lit(1)).alias("size"))
     shared = held.join(_sent(items), "hash").groupBy("doc", "item").agg(F.count_distinct("hash").alias("shared"))
-    return (shared.join(sizes, "item").where(F.col("shared") * 100 >= F.col("size") * percent)
-            .select(F.col("doc").alias(key), F.col("item").alias(item_key), "shared",
-                    (F.col("shared") / F.col("size")).alias("containment")))
+    return shared.join(sizes, "item").where(F.col("shared") * 100 >= F.col("size") * percent)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text_col: str = "text",
                       item_key: str = "item_id", words: int = 5, percent: int = 80) -> DataFrame:
     """`docs` without those that contain a benchmark item; all other rows and
     all columns stay as they are."""
-    found = contained_items(docs, benchmark, key, text_col, item_key, words, percent).select(key).distinct()
-    return docs.join(found, key, "left_anti")
+    found = (_contained(docs, benchmark, key, text_col, item_key, words, percent)
+             .select(F.col("doc").alias("_contaminated")).distinct())
+    return docs.join(found, _document(key, text_col) == F.col("_contaminated"), "left_anti")

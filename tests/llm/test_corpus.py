@@ -78,6 +78,15 @@ def test_contained_items_equal_brute_force(spark, docs):
     assert got == want and len(want) > 10
 
 
+def test_contaminated_documents_without_a_key_are_dropped(spark):
+    item = "one two three four five six seven"
+    rows = [(None, f"so {item} it is"), (None, "clean text of some more words"), (None, None), (1, item), (2, "clean")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    bench = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert {tuple(r) for r in decontamination.drop_contaminated(docs, bench).collect()} == {rows[1], rows[2], rows[4]}
+    assert {(r.doc_id, r.item_id) for r in decontamination.contained_items(docs, bench).collect()} == {(None, 1), (1, 1)}
+
+
 def test_token_counts_equal_the_tokenizer(spark):
     texts = [None, "", " ", "it's  I'LL\n\n\tgo ", "a<|endoftext|> b", "x" * 3000, "日本 ½ ü\x1c", "1² ࢏"]
     tokenizer = Tokenizer.from_file(token_counts.default_tokenizer())
