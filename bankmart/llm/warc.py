@@ -46,11 +46,12 @@ def _sha1(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
-def record(key: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
-    """One WARC record as a gzip member.  A revisit keeps the HTTP header of
+def record(key: int | str | None, url: str | None, payload: bytes, refers_to: int | str | None, date: str) -> bytes:
+    """One WARC record as a gzip member, named by its key or, without one, by
+    a random UUID.  A revisit keeps the HTTP header of
     its page, which tells the payload's length, and leaves out the payload."""
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
-    fields = {"WARC-Type": "response" if refers_to is None else "revisit", "WARC-Record-ID": f"<urn:page:{key}>",
+    fields = {"WARC-Type": "response" if refers_to is None else "revisit", "WARC-Record-ID": f"<urn:uuid:{uuid.uuid4()}>" if key is None else f"<urn:page:{key}>",
               "WARC-Date": date, "Content-Type": "application/http;msgtype=response", "WARC-Payload-Digest": _sha1(payload)}
     if url is not None:
         fields["WARC-Target-URI"] = quote(url, safe=":/?#[]@!$&'()*+,;=%-._~")
@@ -100,7 +101,7 @@ def read_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes, bool
 
 
 def _page_key(urn: str | None) -> int | None:
-    return int(urn.strip("<>").rpartition(":")[2]) if urn else None
+    return int(urn.strip("<>").rpartition(":")[2]) if urn and urn.startswith("<urn:page:") else None
 
 
 def write_warc(pages: DataFrame, folder: str | None = None, key: str = "page_id", url: str = "url", html: str = "html",
@@ -110,8 +111,8 @@ def write_warc(pages: DataFrame, folder: str | None = None, key: str = "page_id"
 
     The payload is the html in UTF-8; NULL is empty.  Among equal payloads of
     at least 1000 bytes the row with the largest key is the response, which
-    the others revisit.  A NULL url leaves out its field.  Keys must not be
-    NULL.  `folder` is a URI that all executors reach; by default a new one
+    the others revisit.  A NULL url leaves out its field.  A row with a NULL
+    key is a response of its own without a page number.  `folder` is a URI that all executors reach; by default a new one
     under the session's shared folder."""
     spark = pages.sparkSession
     ensure_checkpoint_dir(spark)
@@ -122,7 +123,8 @@ def write_warc(pages: DataFrame, folder: str | None = None, key: str = "page_id"
     revisits = (digests.drop("n").join(repeated.drop("n"), "digest").where("key != refers_to")
                 .groupBy("key", "digest").agg(F.max("refers_to").alias("refers_to")))
     planned = (rows.withColumn("digest", F.sha1("html")).join(revisits, ["key", "digest"], "left")
-               .select("key", "url", "html", "refers_to"))
+               # As strings, since pandas turns whole numbers next to NULLs into floats.
+               .select(F.col("key").cast("string"), "url", "html", F.col("refers_to").cast("string")))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         task = TaskContext.get()
@@ -137,8 +139,7 @@ def write_warc(pages: DataFrame, folder: str | None = None, key: str = "page_id"
                     name = f"{task.partitionId():05d}-{task.taskAttemptId()}-{len(files)}.warc.gz"
                     out = system.open_output_stream(f"{root}/{name}", compression=None)
                     files.append([f"{folder}/{name}", 0, 0])
-                data = record(int(row.key), row.url, row.html.encode("utf-8", "replace"),
-                              None if pd.isna(row.refers_to) else int(row.refers_to), date)
+                data = record(row.key, row.url, row.html.encode("utf-8", "replace"), row.refers_to, date)
                 out.write(data)
                 files[-1][1] += 1
                 files[-1][2] += len(data)
@@ -179,10 +180,10 @@ def read_warc(files: DataFrame, payloads: bool = True) -> DataFrame:
                                  payload if payloads and not revisit else None))
                     size += len(block) if payloads else 200
                     if size > BATCH_BYTES:
-                        yield pd.DataFrame(rows, columns=columns).astype({"refers_to": "Int64"})
+                        yield pd.DataFrame(rows, columns=columns, dtype=object)
                         rows, size = [], 0
         if rows:
-            yield pd.DataFrame(rows, columns=columns).astype({"refers_to": "Int64"})
+            yield pd.DataFrame(rows, columns=columns, dtype=object)
 
     schema = ("page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, "
               "intact boolean, payload binary")

@@ -105,6 +105,15 @@ def test_archives_round_trip(spark):
         list(warc.read_records(io.BytesIO(warc.record(1, "u", b"cut short", None, "2026-01-01T00:00:00Z")[:-9])))
 
 
+def test_archived_pages_without_a_key_and_with_large_keys(spark):
+    large = 2 ** 60 + 1
+    pages = [(None, "u", "no key"), (large, "u", "x" * 2000), (large - 1, "u", "x" * 2000), (None, "v", "x" * 2000)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1)
+    out = warc.read_warc(warc.write_warc(table)).collect()
+    assert sorted((str(r.page_id), r.url, r.refers_to, r.payload_bytes, r.intact) for r in out) == sorted(
+        (str(i), u, large if i == large - 1 else None, len(h), True) for i, u, h in pages)
+
+
 def test_shards_are_even_and_stable(docs):
     rows = sharding.shard(docs, shards=8).collect()
     slots = {s: sorted(r.slot for r in rows if r.shard == s) for s in range(8)}
