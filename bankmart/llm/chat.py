@@ -35,7 +35,7 @@ def unescape(text: Column) -> Column:
 
 def reply_paths(messages: DataFrame) -> DataFrame:
     """Every (tree, leaf) with its messages: (tree, leaf, id, up), up counting
-    replies from the leaf.  `messages` has (tree, id, parent); a parent that
+    replies from the leaf.  `messages` has (tree, id, parent), tree never NULL; a parent that
     is NULL or missing from the tree makes a root.  Messages that reply to
     themselves in a circle have no root and are left out."""
     ensure_checkpoint_dir(messages.sparkSession)
@@ -67,9 +67,10 @@ def format_conversations(messages: DataFrame, tree: str = "tree", message: str =
     A path's score is the mean `score` of its messages, NULL counting 0; ties
     go to the smaller leaf.  loss_spans lists (start, length), in characters
     from 0, of the texts of `learned_role`.  NULL texts and roles are as
-    empty.  Message ids must be unique within their tree.  Other columns are
-    not read."""
-    rows = messages.select(F.col(tree).alias("tree"), F.col(message).alias("id"), F.col(parent).alias("parent"),
+    empty.  Rows with a NULL tree form one tree.  Message ids must be unique
+    within their tree.  Other columns are not read."""
+    # Inside a struct, NULL equals NULL in joins.
+    rows = messages.select(F.struct(F.col(tree).alias("name")).alias("tree"), F.col(message).alias("id"), F.col(parent).alias("parent"),
                            F.coalesce(role, F.lit("")).alias("role"), F.coalesce(text, F.lit("")).alias("text"),
                            (F.coalesce(score, F.lit(0)) if score else F.lit(0)).cast("double").alias("score"))
     paths = reply_paths(rows)
@@ -89,7 +90,7 @@ def format_conversations(messages: DataFrame, tree: str = "tree", message: str =
     span = F.when(F.col("learned"), F.struct(start.cast("int").alias("start"), F.length("body").alias("length")))
     return (turns.withColumn("span", span).groupBy("tree", "leaf", "branch")
             .agg(F.array_sort(F.collect_list(F.struct((-F.col("up")).alias("at"), "piece", "span"))).alias("turns"))
-            .select("tree", "leaf", "branch", F.array_join(F.col("turns.piece"), "").alias("formatted"),
+            .select(F.col("tree.name").alias("tree"), "leaf", "branch", F.array_join(F.col("turns.piece"), "").alias("formatted"),
                     F.filter(F.col("turns.span"), lambda s: s.isNotNull()).alias("loss_spans")))
 
 

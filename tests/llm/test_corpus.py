@@ -181,3 +181,12 @@ def test_reply_trees_read_back(spark):
         chat.learned_text(F.col("formatted"), F.col("loss_spans")).alias("learned")).collect()}
     assert got == {(1, 2): ([("user", rows[0][4]), ("assistant", rows[1][4])], rows[1][4]),
                    (1, 4): ([("user", rows[0][4]), ("assistant", ""), ("user>\n", "c")], ""), (3, 1): ([("assistant", "é")], "é")}
+
+
+def test_messages_without_a_tree_form_one_conversation(spark):
+    # Made-up turns.
+    rows = [(None, 0, "user", "a"), (None, 1, "assistant", "b"), (4, 0, "user", "c")]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    assert {(r.conv_id, r.n_turns, r.loss_chars) for r in chat.conversation_digests(turns).collect()} == {(None, 2, 1), (4, 1, 0)}
+    trees = turns.select(F.col("conv_id").alias("tree"), F.col("turn").alias("id"), (F.col("turn") - 1).alias("parent"), "role", "text")
+    assert {(r.tree, r.leaf, r.branch) for r in chat.format_conversations(trees, branches=1).collect()} == {(None, 1, 1), (4, 0, 1)}
