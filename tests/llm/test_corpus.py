@@ -114,6 +114,16 @@ def test_archived_pages_without_a_key_and_with_large_keys(spark):
         (str(i), u, large if i == large - 1 else None, len(h), True) for i, u, h in pages)
 
 
+def test_rows_under_one_key_are_ranked_in_parts(spark):
+    rows = spark.range(6000).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("doc_id"), F.col("id").alias("n"),
+                                    F.create_map("id", "id").alias("m"), F.lit("old").alias("shard"))
+    assert max(sharding.placed_rows(rows, "doc_id")[2].values()) < 100
+    got = sharding.shard(rows, shards=7).collect()
+    slots = {s: sorted(r.slot for r in got if r.shard == s) for s in range(7)}
+    assert sorted(r.n for r in got) == list(range(6000)) and all(v == list(range(len(v))) for v in slots.values())
+    assert max(map(len, slots.values())) - min(map(len, slots.values())) <= 1
+
+
 def test_shards_are_even_and_stable(docs):
     rows = sharding.shard(docs, shards=8).collect()
     slots = {s: sorted(r.slot for r in rows if r.shard == s) for s in range(8)}
