@@ -8,15 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankmart.llm.decontamination import contained_items
+from bankmart.llm.filter_audit import filter_failures, filter_interactions
 from bankmart.llm.mixing import mix, word_count
 from bankmart.llm.near_duplicates import near_duplicates
 from bankmart.llm.quality import train_quality, with_quality
 from bankmart.llm.sharding import shard
 from bankmart.llm.token_counts import utf8_bytes, with_token_counts
+from bankmart.llm.token_files import read_token_files, write_token_files
 from bankmart.llm.toxicity import train_toxicity, with_toxicity
 from bankmart.llm.training import fold
 from bankmart.llm.vectors import linked_vectors
 from bankmart.llm.warc import read_warc, write_warc
+from bankmart.llm.whitening import whiten
 
 TOKEN_LIMIT = 512
 
@@ -90,3 +93,19 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     model = train_quality(docs, table(spark, folder, "labels").where(~held_out))
     return (with_quality(docs, model, name="score")
             .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")))
+
+
+def filter_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from every language, in every order."""
+    return filter_interactions(filter_failures(table(spark, folder, "documents")), table(spark, folder, "labels"))
+
+
+def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's tokens as read back from packed files; id 1 ends each."""
+    files = write_token_files(table(spark, folder, "documents"), end_id=1)
+    return read_token_files(files, ids=False).select(F.col("key").alias("doc_id"), "start", "n_tokens", "ids_crc32")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 16 whitened components of every embedding."""
+    return whiten(table(spark, folder, "embeddings"))
