@@ -22,7 +22,8 @@ import re
 import struct
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 from typing import BinaryIO
 
 import numpy as np
@@ -68,18 +69,18 @@ def unpack_ids(data: bytes, bits: int, count: int) -> np.ndarray:
     return wide.view("<u4").ravel()
 
 
-class _WordIds(dict):
-    """Words with their ids as bytes; encodes those that it has not met."""
+class _Remembered(dict):
+    """Results of a function by its argument; starts over when it is full."""
 
-    def __init__(self, tokenizer: Tokenizer):
+    def __init__(self, find: Callable[[str], bytes]):
         super().__init__()
-        self.tokenizer = tokenizer
+        self.find = find
 
-    def __missing__(self, word: str) -> bytes:
+    def __missing__(self, text: str) -> bytes:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        self[word] = ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        return ids
+        self[text] = found = self.find(text)
+        return found
 
 
 class TextEncoder:
@@ -94,12 +95,24 @@ class TextEncoder:
         given = json.loads(definition)
         parts = [p.get("pattern", {}).get("Regex") for p in (given["pre_tokenizer"] or {}).get("pretokenizers", [])]
         changes = [n["type"] for n in (given["normalizer"] or {}).get("normalizers", [])]
-        self.words = _WordIds(self.tokenizer) if parts == [WORD_RULE, None] and changes == ["NFC", "Replace", "Lowercase"] else None
+        self.by_words = parts == [WORD_RULE, None] and changes == ["NFC", "Replace", "Lowercase"]
+        # White space parts words too, and most pieces between it are met again.
+        words = _Remembered(lambda word: self._encoded(word).tobytes())
+        self.pieces = _Remembered(lambda piece: b"".join(map(words.__getitem__, WORD.findall(piece))))
+
+    def _encoded(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
     def __call__(self, text: str) -> np.ndarray:
-        if self.words is None or any(s in text for s in self.special) or OTHER_CHARACTERS.search(text):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-        return np.frombuffer(b"".join(map(self.words.__getitem__, WORD.findall(text))), "<u4")
+        if not self.by_words or any(s in text for s in self.special) or OTHER_CHARACTERS.search(text):
+            return self._encoded(text)
+        return np.frombuffer(b"".join(map(self.pieces.__getitem__, text.split())), "<u4")
+
+
+@lru_cache(maxsize=1)
+def text_encoder(definition: str) -> TextEncoder:
+    """One encoder for all tasks of a Python worker, with the words it knows."""
+    return TextEncoder(definition)
 
 
 class TokenFileWriter:
@@ -194,7 +207,7 @@ def write_token_files(docs: DataFrame, end_id: int, key: str = "doc_id", text_co
     shared = spark.sparkContext.broadcast(definition)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, task = TextEncoder(shared.value), TaskContext.get()
+        encode, task = text_encoder(shared.value), TaskContext.get()
         system, root = _open_uri(folder)
         system.create_dir(root, recursive=True)
         out, files, end = None, [], np.array([end_id], "<u4")

@@ -47,7 +47,7 @@ def test_encoder_equals_the_tokenizer():
     with open(token_files.default_tokenizer(), encoding="utf-8") as f:
         definition = f.read()
     encode, plain, rng = token_files.TextEncoder(definition), Tokenizer.from_str(definition), random.Random(2)
-    assert encode.words is not None
+    assert encode.by_words
     pieces = [*"aZ09_'!.-#\n\t \x0b\x1c\x85\xa0é²ªµßÄİıſŉΣςжЖё中かが゛가é👍…", "'S", "'Ll", "n't", "hello", "World's", "don'T", "<|endoftext|>", "   ", "1234"]
     for _ in range(20_000):
         text = "".join(rng.choices(pieces, k=rng.randint(0, 9)))
