@@ -30,7 +30,7 @@ from pyspark.sql.types import StructField, StructType
 
 TRIE_BYTES = 64_000_000    # texts after which a task hands its trie on and starts a new one
 RANGE_BYTES = 128_000_000  # texts of one range, about
-SAMPLED_TEXTS = 20_000     # texts that place the ranges; any choice gives the same result
+SAMPLED_TEXTS = 20_000     # texts, about, that place the ranges; any choice gives the same result
 SAMPLED_CHARS = 1_000
 BATCH_ROWS = 5_000
 
@@ -121,10 +121,11 @@ def filter_failures(docs: DataFrame, filters: Mapping[str, Callable[[bytes, int]
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     rows = docs.select(F.col(key).alias("id"), F.coalesce(F.col(group).cast("string"), F.lit("")).alias("part"), text.alias("text"))
     size = F.octet_length("text") + 1
-    total = rows.agg(F.sum(size)).first()[0] or 0
+    total, count = rows.agg(F.coalesce(F.sum(size), F.lit(0)), F.count(F.lit(1))).first()
     ranges = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), ceil(total / RANGE_BYTES))
-    sample = (rows.select(F.xxhash64("id", "text").alias("order"), F.substring("text", 1, SAMPLED_CHARS).cast("binary").alias("text"),
-                          size.alias("size")).orderBy("order").limit(SAMPLED_TEXTS).collect())
+    # Equal rows count once, so that no text can fill the sample.
+    sampled = F.pmod(F.xxhash64("id", "text"), F.lit(2**20)) < 2**20 * SAMPLED_TEXTS / max(count, 1)
+    sample = rows.where(sampled).select(F.substring("text", 1, SAMPLED_CHARS).cast("binary").alias("text"), size.alias("size")).distinct().collect()
     starts = range_starts([(bytes(r.text), r.size) for r in sample], ranges)
 
     def settle(batches: Iterator[pa.RecordBatch], last: bool) -> Iterator[pa.RecordBatch]:
