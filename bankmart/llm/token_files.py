@@ -28,11 +28,13 @@ from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from bankmart.llm.token_counts import word_ranks
 from bankmart.llm.warc import _open_uri
 from bankmart.session import ensure_checkpoint_dir, shared_dir
 
@@ -50,6 +52,8 @@ WORD = re.compile(r"'(?:[sStTmMdD]|[rR][eE]|[vV][eE]|[lL][lL])|[^\W\d_]+|\d|(?:[
 OTHER_CHARACTERS = re.compile(r"[^\t-\r\x20-\x7e\xa1-\xb1\xb4-\xb8\xba\xbb\xbf-\u012f\u0131-\u017e\u0400-\u0481"
                               r"\u2010-\u2027\u20a0-\u20bf\u3001\u3002\u3041-\u3096\u30a1-\u30fa\u4e00-\u9fa5]")
 
+WORD_END = "\0"  # not among those characters
+
 
 def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -83,6 +87,20 @@ class _Remembered(dict):
         return found
 
 
+def word_codes(definition: str) -> Callable[[str], list[int]] | None:
+    """Single words as ids, much faster than by the tokenizer.  A word's last
+    piece has ids of its own; here they are those of the piece and WORD_END,
+    which joins the character before it first.  None where merges do not follow
+    the order of ids."""
+    ranks = word_ranks(definition)
+    if ranks is None:
+        return None
+    ends = {w.removesuffix(b"</w>") + WORD_END.encode(): i for w, i in ranks.items() if w.endswith(b"</w>")}
+    pieces = {w: i for w, i in ranks.items() if not w.endswith(b"</w>")}
+    encode = tiktoken.Encoding("words", pat_str=r"[\s\S]+", mergeable_ranks=ends | pieces, special_tokens={}).encode_ordinary
+    return lambda word: encode(word.lower() + WORD_END)
+
+
 class TextEncoder:
     """Whole texts as ids, exactly as the tokenizer gives them without added
     begin or end tokens, truncation or padding."""
@@ -97,7 +115,8 @@ class TextEncoder:
         changes = [n["type"] for n in (given["normalizer"] or {}).get("normalizers", [])]
         self.by_words = parts == [WORD_RULE, None] and changes == ["NFC", "Replace", "Lowercase"]
         # White space parts words too, and most pieces between it are met again.
-        words = _Remembered(lambda word: self._encoded(word).tobytes())
+        encode = word_codes(definition) or self._encoded
+        words = _Remembered(lambda word: np.asarray(encode(word), "<u4").tobytes())
         self.pieces = _Remembered(lambda piece: b"".join(map(words.__getitem__, WORD.findall(piece))))
 
     def _encoded(self, text: str) -> np.ndarray:
