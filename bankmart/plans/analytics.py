@@ -17,7 +17,6 @@ from bankmart.functions import upper_trim
 from bankmart.functions.money import ratio_pct, rate_bps
 from bankmart.operators.keyed import top_n_per_group
 from bankmart.operators.skew import split_hot_join
-from bankmart.plans import silver as silver_steps
 from bankmart.plans.context import RunContext
 from bankmart.plans.gold import successful
 
@@ -159,10 +158,7 @@ def top_categories_per_channel(spark: SparkSession, source_dir: str, n: int = co
 
 def currency_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
     """Successful totals by currency and day, before account validation."""
-    ctx = RunContext.of(spark, source_dir)
-    rows = silver_steps.standardize(
-        silver_steps.correct(silver_steps.deduplicate(ctx.feeds.txn_feed), ctx.feeds.txn_updates))
-    rows = successful(rows).withColumn("currency", upper_trim("currency"))
+    rows = successful(RunContext.of(spark, source_dir).standardized()).withColumn("currency", upper_trim("currency"))
     return rows.groupBy("posting_date", "currency").agg(
         F.count(F.lit(1)).alias("txn_count"), F.sum("amount").alias("total_amount"),
         F.count_if(F.col("amount") < 0).alias("negative_count"))
@@ -180,7 +176,7 @@ def amount_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
         F.stddev_pop(F.col("amount").cast("double")).alias("_std"))
     stats = stats.where((F.col("_n") >= config.OUTLIER_MIN_ROWS) & (F.col("_std") > 0))
     z = (F.col("amount").cast("double") - F.col("_mean")) / F.col("_std")
-    return (split_hot_join(rows, stats, "account_id", "inner").withColumn("z", z)
+    return (split_hot_join(rows, stats, "account_id", "inner", hot=ctx.hot_accounts()).withColumn("z", z)
             .where(F.col("z") > config.OUTLIER_Z)
             .select("txn_id", "account_id", "amount", "z", "is_fraud"))
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from bankmart import config, schemas
 from bankmart.plans import bronze, builds, gold, silver
 from bankmart.plans.context import RunContext
-from bankmart.sources.warehouse import is_committed, register_table
+from bankmart.sources.warehouse import is_committed
 
 # -- bronze ------------------------------------------------------------------
 
@@ -205,7 +205,7 @@ def nightly_batch_run(spark: SparkSession, source_dir: str, run_ts: _dt.datetime
         def done():
             if not is_committed(spark, ctx.path("gold", table)):
                 return False
-            register_table(spark, "gold", table, ctx.path("gold", table))
+            ctx.publish("gold", table, ctx.path("gold", table))
             return True
         return done
 

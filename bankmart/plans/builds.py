@@ -11,15 +11,13 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bankmart import schemas
+from bankmart import config, schemas
 from bankmart.plans import gold, silver
 from bankmart.plans.context import RunContext
-from bankmart.plans.merge import replace_corrected
-from bankmart.sources.warehouse import VersionedTable, publish_table, read_table, register_table, write_table
+from bankmart.sources.warehouse import VersionedTable, read_table, write_table
 
 # Operations recorded for the two versions of the BI transaction table.
 BI_INITIAL_OPERATION = "overwrite"
@@ -39,30 +37,24 @@ def build_silver_transactions_into(ctx: RunContext, from_bronze: bool = False) -
     feed, updates = _txn_inputs(ctx, from_bronze)
     accounts = ctx.read("bronze", "accounts") if from_bronze else ctx.feeds.accounts
     labels = ctx.read("bronze", "fraud_labels") if from_bronze else ctx.feeds.fraud_labels
-    # The deduplicated, corrected and standardised rows are kept as a staging
-    # table: the behaviour analytics read them instead of redoing the dedup.
-    standardized = silver.standardize(silver.correct(silver.deduplicate(feed), updates))
-    staging_path = ctx.fresh_path("staging", "standardized")
-    write_table(standardized, staging_path, partition_by="posting_date")
-    ctx.adopt("staging", "standardized", staging_path)
-    staged = read_table(ctx.spark, staging_path, standardized.schema)
+    # Deduplicated, corrected and standardised rows with their accounts are
+    # written once; silver, quarantine and the behaviour analytics filter them.
     # Busy accounts are found on the one account column of the raw feed,
     # which has the same skew as the corrected rows and costs one cheap scan.
-    hot = ctx.hot_accounts()
-    checked = silver.attach_accounts(staged, accounts, hot)
-    # Both outputs come from one pass over the deduplicated, joined rows.
-    checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
+    checked = silver.attach_accounts(silver.standardize(silver.correct(silver.deduplicate(feed), updates)), accounts,
+                                     ctx.hot_accounts()).select(*schemas.CHECKED_COLUMNS)
+    staging_path = ctx.fresh_path("staging", "standardized")
+    write_table(checked, staging_path, partition_by="posting_date")
+    ctx.adopt("staging", "standardized", staging_path)
+    staged = read_table(ctx.spark, staging_path, checked.schema)
     quarantine_path = ctx.fresh_path("quarantine", "transactions")
     silver_path = ctx.fresh_path("silver", "transactions")
-    try:
-        write_table(silver.quarantine_rows(checked), quarantine_path)
-        write_table(silver.label(checked, labels), silver_path, partition_by="posting_date")
-    finally:
-        checked.unpersist()
+    write_table(silver.quarantine_rows(staged), quarantine_path)
+    write_table(silver.label(staged, labels, extra=("city",)), silver_path, partition_by="posting_date")
     ctx.adopt("quarantine", "transactions", quarantine_path)
     ctx.adopt("silver", "transactions", silver_path)
     ctx.mark_built("staging.standardized", "silver.transactions")
-    return ctx.read("silver", "transactions").select(*schemas.SILVER_TXN_COLUMNS)
+    return ctx.silver_transactions()
 
 
 def build_silver_customers_into(ctx: RunContext, year: int | None = None,
@@ -86,8 +78,14 @@ def build_silver_loans_into(ctx: RunContext, loans: DataFrame | None = None) ->
     return ctx.read_version("silver_loans")
 
 
-def _gold_location(ctx: RunContext, table: str) -> str:
-    return ctx.fresh_path("gold", table)
+def _publish_gold(ctx: RunContext, table: str, df: DataFrame) -> DataFrame:
+    """Write a mart to a fresh location and give it its name; the table read
+    back by name."""
+    location = ctx.fresh_path("gold", table)
+    write_table(df, location)
+    out = ctx.publish("gold", table, location)
+    ctx.mark_built(f"gold.{table}")
+    return out
 
 
 def publish_customer_profile_into(ctx: RunContext, from_bronze: bool = False) -> DataFrame:
@@ -97,38 +95,28 @@ def publish_customer_profile_into(ctx: RunContext, from_bronze: bool = False) ->
     cards = ctx.read("bronze", "cards") if from_bronze else ctx.feeds.cards
     df = gold.customer_profile(ctx.silver_customers(), accounts, ctx.silver_transactions(),
                                ctx.silver_loans(), cards)
-    location = _gold_location(ctx, "customer_profile")
-    out = publish_table(ctx.spark, df, "gold", "customer_profile", location)
-    ctx.adopt("gold", "customer_profile", location)
-    ctx.mark_built("gold.customer_profile")
-    return out
+    return _publish_gold(ctx, "customer_profile", df)
 
 
 def publish_loan_portfolio_into(ctx: RunContext) -> DataFrame:
     df = gold.loan_portfolio(ctx.silver_loans())
-    location = _gold_location(ctx, "loan_portfolio")
-    out = publish_table(ctx.spark, df, "gold", "loan_portfolio", location)
-    ctx.adopt("gold", "loan_portfolio", location)
-    ctx.mark_built("gold.loan_portfolio")
-    return out
+    return _publish_gold(ctx, "loan_portfolio", df)
 
 
 def publish_channel_fraud_daily_into(ctx: RunContext) -> DataFrame:
     df = gold.channel_fraud_daily(ctx.silver_transactions())
-    location = _gold_location(ctx, "channel_fraud_daily")
-    out = publish_table(ctx.spark, df, "gold", "channel_fraud_daily", location)
-    ctx.adopt("gold", "channel_fraud_daily", location)
-    ctx.mark_built("gold.channel_fraud_daily")
-    return out
+    return _publish_gold(ctx, "channel_fraud_daily", df)
 
 
-def bi_rows(ctx: RunContext, with_corrections: bool) -> DataFrame:
-    """Silver rows plus the city of the feed or correction row each came from,
-    built from the feeds (with or without the corrections)."""
-    updates = ctx.feeds.txn_updates if with_corrections else ctx.feeds.txn_updates.where(F.lit(False))
-    rows, _ = silver.silver_from_feed(ctx.feeds.txn_feed, updates, ctx.feeds.accounts,
-                                      ctx.feeds.fraud_labels, extra=("city",), hot_accounts=ctx.hot_accounts())
-    return rows.select(*schemas.BI_TXN_COLUMNS)
+def uncorrected_rows(ctx: RunContext, current: DataFrame) -> DataFrame:
+    """BI rows as they were before any correction: of `current`, only rows of
+    corrected ids are decided again, from the feed alone."""
+    updates = ctx.feeds.txn_updates
+    corrected = ctx.feeds.txn_feed.join(updates.select("txn_id").distinct(), "txn_id", "left_semi")
+    before, _ = silver.silver_from_feed(corrected, updates.where(F.lit(False)), ctx.feeds.accounts, ctx.feeds.fraud_labels,
+                                        extra=("city",), hot_accounts=ctx.hot_accounts())
+    return (current.where(F.col("record_source") == config.SOURCE_ORIGINAL)
+            .unionByName(before.select(*schemas.BI_TXN_COLUMNS)))
 
 
 def publish_versioned_txns_into(ctx: RunContext, committed_at: _dt.datetime | None = None,
@@ -136,16 +124,14 @@ def publish_versioned_txns_into(ctx: RunContext, committed_at: _dt.datetime | No
     """Build the BI transaction table as two versions in a new table: the
     initial load without corrections, then the corrected build; register the
     latest version as silver.txns.  Returns the versioned table."""
+    ctx.silver_transactions()
+    current = ctx.read("silver", "transactions").select(*schemas.BI_TXN_COLUMNS)
     root = ctx.path("versions", f"bi_txns/build={uuid.uuid4().hex[:12]}")
     table = VersionedTable(ctx.spark, root)
     first_at = committed_at or ctx.run_ts
-    first = table.commit(bi_rows(ctx, with_corrections=False), BI_INITIAL_OPERATION, committed_at=first_at)
-    # The corrected version is a merge into the first: only corrected ids change.
-    merged = replace_corrected(table.read(first), ctx.feeds.txn_updates, ctx.feeds.accounts,
-                               ctx.feeds.fraud_labels, extra=("city",))
-    latest = table.commit(merged.select(*schemas.BI_TXN_COLUMNS), operation,
-                          committed_at=first_at + _dt.timedelta(seconds=1))
-    register_table(ctx.spark, "silver", "txns", table.version_path(latest))
+    table.commit(uncorrected_rows(ctx, current), BI_INITIAL_OPERATION, committed_at=first_at)
+    latest = table.commit(current, operation, committed_at=first_at + _dt.timedelta(seconds=1))
+    ctx.publish("silver", "txns", table.version_path(latest))
     ctx.bi_table = table
     ctx.mark_built("silver.txns")
     return table

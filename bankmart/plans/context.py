@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from bankmart import schemas
 from bankmart.session import application_id, run_timestamp, warehouse_root
 from bankmart.sources.feeds import Feeds
-from bankmart.sources.warehouse import VersionedTable, read_table, table_exists
+from bankmart.sources.warehouse import VersionedTable, read_table, record_name, register_table, table_exists
 
 _CONTEXTS: dict[tuple, RunContext] = {}
 _LOCK = threading.RLock()
@@ -79,17 +79,32 @@ class RunContext:
             return _CONTEXTS[key]
 
     # -- what the warehouse records ------------------------------------------
-    def _restore(self, state: str) -> None:
-        """Take over the tables last recorded for this state of the feeds, as
-        far as they are still there.  Landed tables stay current when feeds
-        change: later deliveries are added to them."""
+    @classmethod
+    def existing(cls, spark: SparkSession, source_dir: str, run_ts: _dt.datetime | None = None) -> RunContext:
+        """The warehouse as the last run has left it, whatever has been
+        delivered since, for jobs that bring it up to date."""
+        ctx = cls(spark, source_dir, run_ts=run_ts)
+        ctx._restore(feeds_state(spark, source_dir), any_feeds=True)
+        if ("silver", "transactions") not in ctx._current:
+            raise ValueError(f"no run has built the warehouse at {ctx.root}")
+        return ctx
+
+    def share(self) -> None:
+        """Make this context the one that other jobs of the session use."""
+        with _LOCK:
+            _CONTEXTS[(application_id(self.spark), warehouse_root(self.spark, self.source_dir))] = self
+
+    def _restore(self, state: str, any_feeds: bool = False) -> None:
+        """Take over the tables last recorded for this state of the feeds, or
+        for any, as far as they are still there.  Landed tables stay current when
+        feeds change: later deliveries are added to them."""
         self._feeds_state = state
         records = os.path.join(self.root, "current")
         if not table_exists(self.spark, records):
             return
         rows = self.spark.read.schema(RECORD_SCHEMA).parquet(records)
         newest = F.max_by(F.struct("built", "locations", "versions"), "recorded_at")
-        for same, record, _ in (rows.groupBy((F.col("feeds") == state).alias("same"))
+        for same, record, _ in (rows.groupBy(((F.col("feeds") == state) | F.lit(any_feeds)).alias("same"))
                                 .agg(newest, F.max("recorded_at").alias("at")).orderBy("at").collect()):
             for name, path in record.locations.items():
                 layer, table = name.split(".")
@@ -133,6 +148,13 @@ class RunContext:
         """Make a written location the table's current one."""
         self._current[(layer, table)] = path
 
+    def publish(self, layer: str, table: str, location: str) -> DataFrame:
+        """Give written data its name, here and for other sessions."""
+        out = register_table(self.spark, layer, table, location)
+        record_name(self.spark, self.root, layer, table, location)
+        self.adopt(layer, table, location)
+        return out
+
     def adopt_version(self, name: str, snapshot_id: int) -> None:
         """Make a committed version of a versioned table the one to read,
         whatever other runs have committed meanwhile."""
@@ -171,6 +193,10 @@ class RunContext:
         self._built.update(names)
         self._record()
 
+    def mark_stale(self, *names: str) -> None:
+        """Tables to build anew when they are next asked for."""
+        self._built.difference_update(names)
+
     def built(self) -> set[str]:
         return set(self._built)
 
@@ -185,7 +211,7 @@ class RunContext:
     def silver_transactions(self) -> DataFrame:
         from bankmart.plans.builds import build_silver_transactions_into
         self.ensure("silver.transactions", lambda: build_silver_transactions_into(self))
-        return self.read("silver", "transactions")
+        return self.read("silver", "transactions").select(*schemas.SILVER_TXN_COLUMNS)
 
     def quarantine(self) -> DataFrame:
         self.silver_transactions()
@@ -222,15 +248,7 @@ class RunContext:
         return self.bi_table
 
     def standardized(self) -> DataFrame:
-        """Corrected, standardised rows before account validation, written
-        once as a staging table for the behaviour analytics."""
-        def build():
-            from bankmart.plans import silver
-            from bankmart.sources.warehouse import write_table
-            rows = silver.standardize(silver.correct(silver.deduplicate(self.feeds.txn_feed),
-                                                     self.feeds.txn_updates))
-            path = self.fresh_path("staging", "standardized")
-            write_table(rows, path, partition_by="posting_date")
-            self.adopt("staging", "standardized", path)
-        self.ensure("staging.standardized", build)
-        return self.read("staging", "standardized")
+        """Corrected, standardised rows before account validation, one for each
+        transaction, as the silver build has staged them."""
+        self.silver_transactions()
+        return self.read("staging", "standardized").where("account_row = 1").select(*schemas.STANDARDIZED_COLUMNS)

@@ -48,15 +48,6 @@ def corrected_rows(corrections: DataFrame, accounts: DataFrame, labels: DataFram
     return silver_steps.label(checked, labels, extra), checked.where(F.col("bad_reason").isNotNull())
 
 
-def replace_corrected(base: DataFrame, corrections: DataFrame, accounts: DataFrame, labels: DataFrame,
-                      extra: tuple[str, ...] = ()) -> DataFrame:
-    """Silver rows `base` with every row of a corrected id replaced by the
-    corrections' own silver rows."""
-    ids = corrections.select("txn_id").where(F.col("txn_id").isNotNull()).distinct()
-    inserted, _ = corrected_rows(corrections, accounts, labels, extra)
-    return base.join(ids, "txn_id", "left_anti").unionByName(inserted.select(*base.columns))
-
-
 def _replaced(df: DataFrame, ids: DataFrame) -> DataFrame:
     """`df` with a flag `_replaced`: its id is being corrected, or it is an
     earlier correction without an id (those are re-inserted whole)."""

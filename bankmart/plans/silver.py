@@ -7,7 +7,7 @@ in-place corrections merge and the streaming jobs apply the very same rules.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankmart import config, schemas
@@ -68,12 +68,14 @@ def standardize(corrected: DataFrame) -> DataFrame:
 
 def attach_accounts(standardized: DataFrame, accounts: DataFrame, hot_accounts: list | None = None) -> DataFrame:
     """Left-join the owner and branch of the account (each matching account
-    row gives its own row) and decide each row's rejection reason.  Rows of
+    row gives its own row, numbered by account_row) and decide each row's
+    rejection reason.  Rows of
     `hot_accounts` (accounts carrying a large share of the traffic; looked up
     on the rows themselves unless given) are spread over many tasks."""
-    owners = accounts.select("account_id", "customer_id", "branch_code")
+    owners = accounts.select("account_id", "customer_id", "branch_code", F.row_number().over(
+        Window.partitionBy("account_id").orderBy("customer_id", "branch_code")).alias("account_row"))
     joined = split_hot_join(standardized, owners, "account_id", "left", hot=hot_accounts)
-    return joined.withColumn("bad_reason", bad_reason("amount", "customer_id"))
+    return joined.withColumn("bad_reason", bad_reason("amount", "customer_id")).fillna(1, ["account_row"])
 
 
 def quarantine_rows(checked: DataFrame) -> DataFrame:

@@ -82,6 +82,9 @@ STANDARDIZED_COLUMNS = [
     "record_source",
 ]
 
+# Standardised rows with the owner and branch of their account.
+CHECKED_COLUMNS = STANDARDIZED_COLUMNS + ["customer_id", "branch_code", "account_row", "bad_reason"]
+
 QUARANTINE_COLUMNS = [
     "txn_id", "account_id", "customer_id", "branch_code", "txn_ts", "posting_date", "amount", "bad_reason",
 ]

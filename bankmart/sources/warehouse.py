@@ -8,15 +8,17 @@ Layout under one warehouse root:
     quarantine/transactions/build=<id>/    Parquet
     versions/<table>/data/snapshot_id=N/   one full copy per version
     versions/<table>/history/              (snapshot_id, committed_at, operation)
-    gold/<table>/build=<id>/               published through the session catalog
+    gold/<table>/build=<id>/               published by name
+    names/                                 which data each published name stands for
 
 A scheduled run names its builds by its run time, so a restart rewrites
 the same folders; ad-hoc builds get fresh folders.
 
 Versioned tables keep every version in full and let readers trust only the
 ids recorded in the history, so a half-written version is never read.
-Publishing writes a fresh location and then points the catalog at it, so a
-reader by name sees either the old table or the new one, never a mix.
+Publishing writes a fresh location and then points the name at it, so a
+reader by name sees either the old table or the new one, never a mix.  Names
+are recorded in the warehouse, because a session's catalog may end with it.
 """
 
 from __future__ import annotations
@@ -34,6 +36,7 @@ HISTORY_SCHEMA = StructType([
     StructField("committed_at", TimestampType(), True),
     StructField("operation", StringType(), True),
 ])
+NAMES_SCHEMA = "name string, location string, published_at timestamp"
 
 
 def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
@@ -110,12 +113,27 @@ def register_table(spark: SparkSession, namespace: str, table: str, location: st
     return spark.table(name)
 
 
-def publish_table(spark: SparkSession, df: DataFrame, namespace: str, table: str, location: str) -> DataFrame:
-    """Write `df` to a fresh `location` and register it as `namespace.table` in
-    the session catalog, replacing the previous registration.  Returns the
-    published table read back by name."""
-    df.write.mode("overwrite").parquet(location)
-    return register_table(spark, namespace, table, location)
+def record_name(spark: SparkSession, root: str, namespace: str, table: str, location: str) -> None:
+    """Make `namespace.table` stand for the data in `location` for every
+    session that uses the warehouse at `root`."""
+    entry = spark.createDataFrame([(f"{namespace}.{table}", location, _dt.datetime.now())], NAMES_SCHEMA)
+    entry.coalesce(1).write.mode("append").parquet(os.path.join(root, "names"))
+
+
+def named_location(spark: SparkSession, root: str, namespace: str, table: str) -> str:
+    """Where the data of a published table is, by the warehouse's own record."""
+    names, found = os.path.join(root, "names"), None
+    if table_exists(spark, names):
+        found = (read_table(spark, names, NAMES_SCHEMA).where(F.col("name") == f"{namespace}.{table}")
+                 .agg(F.max_by("location", F.struct("published_at", "location"))).first()[0])
+    if found is None:
+        raise ValueError(f"no table is published as {namespace}.{table} in {root}")
+    return found
+
+
+def open_table(spark: SparkSession, root: str, namespace: str, table: str) -> DataFrame:
+    """A published table by its name, in whatever session; nothing is built."""
+    return register_table(spark, namespace, table, named_location(spark, root, namespace, table))
 
 
 class VersionedTable:
@@ -127,6 +145,12 @@ class VersionedTable:
         self.data_path = os.path.join(root, "data")
         self.history_path = os.path.join(root, "history")
 
+    @classmethod
+    def published(cls, spark: SparkSession, root: str, namespace: str, table: str) -> tuple[VersionedTable, int]:
+        """The versioned table that a name stands for, and the version it gives."""
+        data, version = os.path.split(named_location(spark, root, namespace, table))
+        return cls(spark, os.path.dirname(data)), int(version.partition("=")[2])
+
     def history(self) -> DataFrame:
         """Committed versions in commit order (committed_at, then id)."""
         if not table_exists(self.spark, self.history_path):
@@ -178,6 +202,13 @@ class VersionedTable:
     def version_path(self, snapshot_id: int) -> str:
         return os.path.join(self.data_path, f"snapshot_id={snapshot_id}")
 
+    def totals(self, amount: str) -> DataFrame:
+        """The history with each version's rows and its exact sum of `amount`."""
+        seen = (self.spark.read.parquet(self.data_path).groupBy(F.col("snapshot_id").cast("bigint").alias("snapshot_id"))
+                .agg(F.count(F.lit(1)).alias("row_count"), F.sum(F.col(amount).cast("decimal(38,2)")).alias("total_amount")))
+        return self.history().join(seen, "snapshot_id", "left").select(
+            "snapshot_id", "committed_at", "operation", F.coalesce("row_count", F.lit(0)).alias("row_count"), "total_amount")
+
     def row_counts(self) -> DataFrame:
         """Rows per committed version, counted from the stored data."""
         counts = (self.spark.read.parquet(self.data_path)
