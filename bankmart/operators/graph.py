@@ -1,7 +1,7 @@
 """Iterative graph algorithms as DataFrame joins and aggregations.
 
-Each iteration is one Spark job: the new state is written with a reliable
-`checkpoint()` (cutting the lineage, so a lost executor recomputes one
+Each iteration is one Spark job: the new state is written to the shared
+folder (cutting the lineage, so a lost executor recomputes one
 iteration, not all of them), and the figures that steer the loop (labels
 changed, rank moved, rank held by dangling nodes) are observed during that
 same job rather than by extra passes.
@@ -9,10 +9,15 @@ same job rather than by extra passes.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from bankmart.session import ensure_checkpoint_dir
+from bankmart.session import ScratchTables, ensure_checkpoint_dir
+
+FEW_LINKS = 100_000
 
 
 def _materialise(df: DataFrame, name: str, *metrics) -> tuple[DataFrame, dict]:
@@ -21,6 +26,23 @@ def _materialise(df: DataFrame, name: str, *metrics) -> tuple[DataFrame, dict]:
     return out, obs.get
 
 
+def joined_nodes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Every node of a few links (a, b) with the smallest that it reaches."""
+    leads: dict = {}
+
+    def smallest(node):
+        while leads.setdefault(node, node) != node:
+            leads[node] = node = leads[leads[node]]
+        return node
+
+    for batch in batches:
+        for a, b in zip(batch["a"], batch["b"]):
+            low, high = sorted((smallest(a), smallest(b)))
+            leads[high] = low
+    if leads:
+        yield pd.DataFrame({"node": list(leads), "rep": [smallest(node) for node in leads]})
+
+
 def edge_components(edges: DataFrame) -> DataFrame:
     """Label every node named by `edges` (undirected `src`, `dst`) with the
     smallest node reachable from it.  Returns (node, component).
@@ -30,37 +52,43 @@ def edge_components(edges: DataFrame) -> DataFrame:
     representatives, until none is left.  The first round picks the smallest
     node, which finishes stars and cliques at once; later rounds order nodes
     by a fresh hash, so that long chains also shrink by a constant share per
-    round whatever their numbering.  NULL ends and loops link nothing."""
+    round whatever their numbering.  The last `FEW_LINKS` are joined by one task.  NULL ends and loops link nothing."""
     ensure_checkpoint_dir(edges.sparkSession)
+    with ScratchTables(edges.sparkSession) as scratch:
+        return _contracted(edges, scratch).checkpoint()
+
 
-    def distinct_links(df: DataFrame, a: str, b: str, name: str) -> tuple[DataFrame, int]:
+def _contracted(edges: DataFrame, scratch: ScratchTables) -> DataFrame:
+    def distinct_links(df: DataFrame, a: str, b: str) -> tuple[DataFrame, int]:
+        seen = Observation()
         links = df.where(F.col(a) != F.col(b)).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
-        links, seen = _materialise(links, name, F.count(F.lit(1)).alias("n"))
-        return links, seen["n"]
+        links = scratch.write(links.observe(seen, F.count(F.lit(1)).alias("n")))
+        return links, seen.get["n"]
 
-    links, left = distinct_links(edges, "src", "dst", "links-0")
+    links, left = distinct_links(edges, "src", "dst")
     if left == 0:
         return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
     rounds = []
-    while left:
+    while left > FEW_LINKS:
         def order(c: str, n: int = len(rounds)):
             return F.struct((F.xxhash64(F.lit(n), c) if n else F.lit(0)).alias("o"), F.col(c).alias("v"))
 
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        chosen = (both.groupBy("a").agg(F.min(order("b")).alias("m"))
-                  .select(F.col("a").alias("node"), F.least("m", order("a"))["v"].alias("rep"))).checkpoint()
+        chosen = scratch.write(both.groupBy("a").agg(F.min(order("b")).alias("m"))
+                               .select(F.col("a").alias("node"), F.least("m", order("a"))["v"].alias("rep")))
         rounds.append(chosen)
         moved = (links.join(chosen.select(F.col("node").alias("a"), F.col("rep").alias("ra")), "a")
                  .join(chosen.select(F.col("node").alias("b"), F.col("rep").alias("rb")), "b"))
-        links, left = distinct_links(moved, "ra", "rb", f"links-{len(rounds)}")
+        links, left = distinct_links(moved, "ra", "rb")
+    if left:
+        kind = links.schema["a"].dataType.simpleString()
+        rounds.append(scratch.write(links.coalesce(1).mapInPandas(joined_nodes, f"node {kind}, rep {kind}")))
+    # From the last round back, every node takes on what its choice has become.
     labels = rounds.pop()
-    if not rounds:
-        return labels.select("node", F.col("rep").alias("component"))
     while rounds:
-        labels = (rounds.pop().join(labels.select(F.col("node").alias("rep"), F.col("rep").alias("last")), "rep", "left")
-                  .select("node", F.coalesce("last", "rep").alias("rep")))
-    labels = labels.checkpoint()
-    smallest = labels.groupBy("rep").agg(F.min("node").alias("component")).checkpoint()
+        later = labels.select(F.col("node").alias("rep"), F.col("rep").alias("last"))
+        labels = scratch.write(rounds.pop().join(later, "rep", "left").select("node", F.coalesce("last", "rep").alias("rep")))
+    smallest = labels.groupBy("rep").agg(F.min("node").alias("component"))
     return labels.join(smallest, "rep").select("node", "component")
 
 

@@ -13,8 +13,9 @@ import datetime as _dt
 import hashlib
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WAREHOUSE_CONF = "bankmart.warehouse.dir"
 
@@ -62,6 +63,32 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(os.path.join(shared_dir(spark), "checkpoints"))
 
 
+class ScratchTables:
+    """Intermediate tables of one job, in a new shared folder that is removed
+    with them.  Unlike a checkpoint, a table read back from files is planned by
+    its true size.  Sizes of joins are guessed as products, so over many rounds
+    of checkpointed joins the guesses alone grow to thousands of digits."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = os.path.join(shared_dir(spark), f"scratch-{uuid.uuid4().hex}")
+        self._tables = 0
+
+    def __enter__(self) -> ScratchTables:
+        return self
+
+    def write(self, df: DataFrame) -> DataFrame:
+        """`df` written in full and read back."""
+        self._tables += 1
+        path = os.path.join(self._folder, str(self._tables))
+        df.write.parquet(path)
+        return self._spark.read.schema(df.schema).parquet(path)
+
+    def __exit__(self, *error) -> None:
+        folder = self._spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self._folder)
+        folder.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def warehouse_root(spark: SparkSession, source_dir: str) -> str:
     """Warehouse folder for the feeds in `source_dir`: one per source, so that
     two feed sets processed in one session never overwrite each other."""

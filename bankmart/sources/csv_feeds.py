@@ -1,8 +1,11 @@
-"""Transaction feeds as headered CSV files, the way the landing system
-delivers them: one file per source path, under its dt=YYYY-MM-DD folder.
+"""Feeds as headered CSV files.
 
-Text is written verbatim (leading and trailing spaces and tabs kept) and
-read back under the fixed feed schema, binding columns by position.  A NULL
+`write_feed_csv` and `read_feed_csv` keep the landing system's layout for
+transactions: one file per source path, under its dt=YYYY-MM-DD folder.
+`read_csv` reads ordinary CSV files of any feed from anywhere.
+
+Text is kept verbatim (leading and trailing spaces and tabs too) and
+read under the fixed feed schema, binding columns by position.  A NULL
 is an empty field, so an empty string also reads back as NULL.
 """
 
@@ -52,3 +55,17 @@ def read_feed_csv(spark: SparkSession, root: str) -> DataFrame:
     df = reader.csv(root)
     return df.select(*schemas.TXN_COLUMNS, F.col("file").alias("source_file"),
                      delivery_date(F.col("_metadata.file_path")).alias("ingest_date"))
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Ordinary headered CSV files under `schema`, with the name of each row's
+    file in `file_name`.  `path` may hold wildcards.
+
+    Fields may be quoted, quotes in them being doubled, and may hold commas and
+    line breaks.  So a file can only be read from its start, by one task.  Empty
+    fields are NULL, quoted or not."""
+    reader = spark.read.schema(schema).option("escape", '"')
+    for key, value in CSV_OPTIONS.items():
+        reader = reader.option(key, value)
+    return reader.csv(path).select(*[F.nullif(f.name, F.lit("")).alias(f.name) if isinstance(f.dataType, StringType) else f.name for f in schema],
+                                   F.col("_metadata.file_name").alias("file_name"))

@@ -11,8 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from bankmart.functions.money import exact_ratio, ratio_pct
+from bankmart.operators import graph
 from bankmart.operators.graph import connected_components, pagerank
 from bankmart.plans import batch, context
+from bankmart.session import shared_dir
 from bankmart.sources.warehouse import VersionedTable, overwrite_partition, read_table, write_table
 
 
@@ -58,10 +60,16 @@ def test_ratios_are_rounded_once(spark):
     assert [None if v is None else str(v) for v in got] == ["12.34", "0.01", "-0.03", None]
 
 
-def test_long_chain_and_slow_pagerank_end_by_convergence(spark):
+@pytest.mark.parametrize("few", [10, graph.FEW_LINKS])
+def test_long_chain_is_one_component(spark, monkeypatch, few):
+    monkeypatch.setattr(graph, "FEW_LINKS", few)
     chain = spark.range(300).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
     nodes = spark.range(302).select(F.col("id").alias("node"))
     assert {tuple(r) for r in connected_components(nodes, chain).groupBy("component").count().collect()} == {(0, 301), (301, 1)}
+    assert not [name for name in os.listdir(shared_dir(spark)) if name.startswith("scratch-")]
+
+
+def test_slow_pagerank_ends_by_convergence(spark):
     pair = spark.createDataFrame([(1, 2, 1.0), (2, 1, 1.0), (3, 1, 1.0)], "src long, dst long, weight double")
     ranks = {r[0]: r[1] for r in pagerank(pair, 0.85, 1e-10).collect()}
     third = 0.05
