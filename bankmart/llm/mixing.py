@@ -102,7 +102,10 @@ def mix(docs: DataFrame, source: str = "source", key: str = "doc_id", size: Colu
     The order of documents follows from `key` and `seed` alone, so reruns
     agree.  NULL sources form one source; NULL and empty texts have size 0
     and come along with their neighbours in the order; rows that repeat a key
-    are taken together.  Other columns, whatever their names, pass through."""
+    are taken together.  Columns of `docs` with the names of the new ones are
+    replaced; all others pass through."""
+    docs = docs.drop("mix_source_size", "mix_target", "mix_copies")
+    free = "_" * (1 + max(map(len, docs.columns)))  # begins no name of `docs`
     ensure_checkpoint_dir(docs.sparkSession)
     place = F.xxhash64(F.lit(seed), F.col(key))
     spans = F.shiftrightunsigned(place, 64 - RANGE_BITS)
@@ -134,10 +137,11 @@ def mix(docs: DataFrame, source: str = "source", key: str = "doc_id", size: Colu
             .groupBy("source").agg(F.collect_list("last").alias("cuts")))
     c, t = cuts.alias("c"), targets.alias("t")
     plan = (t.join(c, F.col("t.source").eqNullSafe(F.col("c.source")), "left")
-            .select(F.col("t.source").alias("_source"), F.col("source_size").alias("mix_source_size"),
-                    F.col("target").alias("mix_target"), "cuts"))
+            .select(F.col("t.source").alias(f"{free}source"), F.col("source_size").alias("mix_source_size"),
+                    F.col("target").alias("mix_target"), F.col("cuts").alias(f"{free}cuts")))
     # With few sources no document moves; with very many none holds most rows.
     plan = F.broadcast(plan) if targets.count() <= BROADCAST_SOURCES else plan
-    taken = F.size(F.filter("cuts", lambda last: F.struct(spans.alias("span"), place.alias("place")) <= last))
-    return (docs.join(plan, docs[source].eqNullSafe(plan["_source"]))
-            .withColumn("mix_copies", F.when(F.col("cuts").isNull(), 0).otherwise(taken)).drop("_source", "cuts"))
+    taken = F.size(F.filter(f"{free}cuts", lambda last: F.struct(spans.alias("span"), place.alias("place")) <= last))
+    return (docs.join(plan, docs[source].eqNullSafe(plan[f"{free}source"]))
+            .withColumn("mix_copies", F.when(F.col(f"{free}cuts").isNull(), 0).otherwise(taken))
+            .drop(f"{free}source", f"{free}cuts"))

@@ -93,11 +93,13 @@ def shard(docs: DataFrame, key: str = "doc_id", shards: int = 8) -> DataFrame:
     docs = docs.drop("shard", "slot")
     place, split, counts = placed_rows(docs, key)
     parts = docs.sparkSession.createDataFrame(
-        assign_places(counts, shards), "_place long, _split int, _first long, _end long, _shard int, _slot long")
-    rank = F.row_number().over(Window.partitionBy("_place", "_split").orderBy(F.xxhash64(key), key)) - 1
-    ranked = docs.withColumns({"_place": place, "_split": split}).withColumn("_rank", rank)
-    inside = (F.col("_rank") >= F.col("_first")) & (F.col("_rank") < F.col("_end"))
-    r, p = ranked.alias("r"), F.broadcast(parts).alias("p")
-    return (r.join(p, (F.col("r._place") == F.col("p._place")) & (F.col("r._split") == F.col("p._split")) & inside)
-            .select(*[F.col(f"r.`{c}`") for c in ranked.columns if c not in ("_place", "_split", "_rank")],
-                    F.col("_shard").alias("shard"), (F.col("_slot") + F.col("_rank") - F.col("_first")).alias("slot")))
+        assign_places(counts, shards), "place long, split int, first long, end long, shard int, slot long")
+    free = "_" * (1 + max(map(len, docs.columns)))  # begins no name of `docs`
+    ranked = docs.withColumns({f"{free}place": place, f"{free}split": split})
+    rank = F.row_number().over(Window.partitionBy(f"{free}place", f"{free}split").orderBy(F.xxhash64(key), key)) - 1
+    r, p = ranked.withColumn(f"{free}rank", rank).alias("r"), F.broadcast(parts).alias("p")
+    rank = F.col(f"r.{free}rank")
+    inside = (rank >= F.col("p.first")) & (rank < F.col("p.end"))
+    return (r.join(p, (F.col(f"r.{free}place") == F.col("p.place")) & (F.col(f"r.{free}split") == F.col("p.split")) & inside)
+            .select(*[F.col(f"r.`{c}`") for c in docs.columns],
+                    F.col("p.shard"), (F.col("p.slot") + rank - F.col("p.first")).alias("slot")))

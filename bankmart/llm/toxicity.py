@@ -34,7 +34,6 @@ CERTAIN = 18.0     # likelihood-ratio statistic under which a difference may be
 TELLING = 3.0      # log-odds under which a word says too little; keeps ordinary text scoring below 0
 BEGINNINGS = (4, 5, 6)
 GAP = 0.1          # what a word without weight takes from a passage's score
-MAX_WORDS = 50_000  # weighted words that a model keeps, the strongest first
 
 
 @dataclass(frozen=True)
@@ -125,8 +124,7 @@ def _word_weights(train: DataFrame) -> dict[str, float]:
     return {r[0]: r[1] for r in
             train.select("text", "label").mapInPandas(count, "word string, clean long, toxic long")
             .groupBy("word").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-            .where(certain).select("word", weight.alias("weight")).where(F.col("weight") > TELLING)
-            .orderBy(F.desc("weight"), "word").limit(MAX_WORDS).collect()}
+            .where(certain).select("word", weight.alias("weight")).where(F.col("weight") > TELLING).collect()}
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", key: str = "doc_id", text_col: str = "text",

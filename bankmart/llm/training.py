@@ -6,6 +6,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bankmart.session import ensure_checkpoint_dir
+
 # Labelled rows that a model is fitted on at most.  They are those with the
 # smallest hash of their key, so the choice is even and reruns agree.
 FITTED_ROWS = 20_000
@@ -20,7 +22,8 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, key: str = "d
                    rows: int = FITTED_ROWS) -> DataFrame:
     """(key, text, label) of at most `rows` documents whose label is 0 or 1,
     NULL texts as empty.  The chosen labels are bounded and hence broadcast, so
-    that no text is shuffled."""
+    that no text is shuffled.  They may be checkpointed in any session."""
+    ensure_checkpoint_dir(docs.sparkSession)
     chosen = (labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull())
               .groupBy(F.col(key).alias("key")).agg(F.max(label).cast("int").alias("label"))
               .orderBy(F.xxhash64(F.lit(5), "key"), "key").limit(rows))
