@@ -101,6 +101,16 @@ TOP_CATEGORIES = 5
 TOP_CITIES = 10
 HEAVY_ACCOUNT_SHARE = 0.01
 
+# Lower bounds of the amount bands of fraud reports.
+DELAY_BANDS = (0, 1_000, 10_000, 100_000)
+
+# Money passed on: hours after a credit, least amount, and percent of it sent on.
+PASS_THROUGH_HOURS = 24
+PASS_THROUGH_MIN = 10_000
+PASS_THROUGH_PCT = (90, 110)
+
+FORECAST_MONTHS = 12
+
 # Graph ranking.
 PAGERANK_DAMPING = 0.85
 PAGERANK_TOLERANCE = 1e-10

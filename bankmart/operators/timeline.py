@@ -9,7 +9,7 @@ buckets together through small per-bucket summaries.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET_SECONDS = 3600
@@ -69,3 +69,27 @@ def sessionize(df: DataFrame, key: str, ts: str, gap_seconds: int) -> DataFrame:
     return (flagged.join(starts.select(key, "_bucket", "_offset"), [key, "_bucket"])
             .withColumn("session_no", (F.col("_offset") + running).cast("int"))
             .drop("_us", "_bucket", "_carry", "_start", "_offset"))
+
+
+def leading_window_sums(df: DataFrame, key: str, ts: str, hours: int, sums: dict[str, Column]) -> DataFrame:
+    """For every row, sums over the rows of its key from its own time up to
+    `hours` later, both ends and ties included.  `sums` maps new columns to what
+    they add up.
+
+    A window is the rest of its first hour, the whole hours that follow, and the
+    beginning of its last hour.  Only whole-hour totals are gathered by key;
+    rows of the last hour come to the first as copies."""
+    hour = BUCKET_SECONDS * 1_000_000
+    rows = df.withColumns({"_us": F.unix_micros(F.col(ts)), **{f"_{n}": value for n, value in sums.items()}})
+    rows = rows.withColumn("_bucket", _bucket(F.col("_us"))).withColumn("_own", F.lit(True))
+    last = rows.withColumns({"_us": F.col("_us") - hours * hour, "_bucket": F.col("_bucket") - hours, "_own": F.lit(False)})
+    totals = rows.groupBy(key, "_bucket").agg(*[F.sum(f"_{n}").alias(f"_{n}") for n in sums])
+    between = Window.partitionBy(key).orderBy("_bucket").rangeBetween(1, hours - 1)
+    totals = totals.select(key, "_bucket", *[F.sum(f"_{n}").over(between).alias(f"_whole_{n}") for n in sums])
+    inside = Window.partitionBy(key, "_bucket").orderBy("_us")
+    rest, beginning = inside.rangeBetween(0, Window.unboundedFollowing), inside.rangeBetween(Window.unboundedPreceding, 0)
+    found = rows.unionByName(last).withColumns({
+        f"_edge_{n}": F.coalesce(F.sum(F.when(F.col("_own"), F.col(f"_{n}"))).over(rest), F.lit(0))
+        + F.coalesce(F.sum(F.when(~F.col("_own"), F.col(f"_{n}"))).over(beginning), F.lit(0)) for n in sums})
+    return (found.where("_own").join(totals, [key, "_bucket"])
+            .select(*df.columns, *[(F.col(f"_edge_{n}") + F.coalesce(f"_whole_{n}", F.lit(0))).alias(n) for n in sums]))

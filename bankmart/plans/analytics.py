@@ -9,6 +9,8 @@ lookups (branches, opening balances) join onto aggregated rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -229,3 +231,27 @@ def atm_cash_demand(spark: SparkSession, source_dir: str) -> DataFrame:
         F.dayofweek("posting_date").alias("weekday"),
         F.count(F.lit(1)).alias("withdrawals"),
         F.coalesce(F.sum("amount"), F.lit(0).cast("decimal(28,2)")).alias("cash_out"))
+
+
+def label_delay_by_channel(spark: SparkSession, source_dir: str, bands: tuple[int, ...] = config.DELAY_BANDS) -> DataFrame:
+    """How many days frauds take to be reported, per channel and amount band.
+
+    Delays are whole days, so counts per delay are few and give exact
+    percentiles, however many frauds share a band."""
+    ctx = RunContext.of(spark, source_dir)
+    reported = F.when(F.col("reported_date").rlike(r"^\d{4}-\d{2}-\d{2}$"), F.col("reported_date").try_cast("date"))
+    first = (ctx.feeds.fraud_labels.where(F.col("is_fraud") == config.FRAUD_LABEL_POSITIVE)
+             .groupBy("txn_id").agg(F.min(reported).alias("reported")).where(F.col("reported").isNotNull()))
+    band = reduce(lambda found, low: F.when(F.col("amount") >= low, F.lit(low)).otherwise(found), sorted(bands), F.lit(None))
+    counts = (ctx.silver_transactions().where(F.col("is_fraud") & F.col("posting_date").isNotNull())
+              .select("txn_id", "posting_date", "channel", "amount").distinct().join(first, "txn_id")
+              .groupBy("channel", band.cast("bigint").alias("amount_from"), F.datediff("reported", "posting_date").alias("delay"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    group = Window.partitionBy("channel", "amount_from")
+    ranked = counts.withColumns({"up_to": F.sum("n").over(group.orderBy("delay")), "all": F.sum("n").over(group)})
+
+    def percentile(percent: int):
+        return F.min(F.when(F.col("up_to") * 100 >= F.col("all") * percent, F.col("delay")))
+
+    return ranked.groupBy("channel", "amount_from").agg(
+        F.sum("n").alias("frauds"), percentile(50).alias("median_delay"), percentile(95).alias("p95_delay"), F.max("delay").alias("max_delay"))

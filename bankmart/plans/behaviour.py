@@ -8,11 +8,11 @@ per-key logic goes through the bucketed timeline operators.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankmart import config
-from bankmart.operators.timeline import sessionize, trailing_window_counts
+from bankmart.operators.timeline import leading_window_sums, sessionize, trailing_window_counts
 from bankmart.plans.context import RunContext
 
 
@@ -95,3 +95,22 @@ def account_velocity_bursts(spark: SparkSession, source_dir: str,
         F.count_if(burst).alias("burst_rows"), F.max("window_count").alias("max_window_count"),
         F.min(F.when(burst, F.col("txn_ts"))).alias("first_burst_ts"))
         .where(F.col("burst_rows") > 0))
+
+
+def rapid_pass_through(spark: SparkSession, source_dir: str, hours: int = config.PASS_THROUGH_HOURS, least: int = config.PASS_THROUGH_MIN,
+                       percent: tuple[int, int] = config.PASS_THROUGH_PCT) -> DataFrame:
+    """Accounts that pass on nearly all incoming money within a day of some
+    credit, as mule accounts do: how often, when first, and how much at most."""
+    rows = _standardized(spark, source_dir).where(
+        (F.col("status") == config.TXN_SUCCESS) & F.col("account_id").isNotNull() & F.col("txn_ts").isNotNull() & (F.col("amount") > 0)
+        & F.col("txn_type").isin(config.TXN_CREDIT, config.TXN_DEBIT)).select("account_id", "txn_ts", "txn_type", "amount")
+
+    def money(kind: str) -> Column:
+        return F.when(F.col("txn_type") == kind, F.col("amount")).otherwise(0).cast("decimal(18,2)")
+
+    windows = leading_window_sums(rows, "account_id", "txn_ts", hours, {"money_in": money(config.TXN_CREDIT), "money_out": money(config.TXN_DEBIT)})
+    share = F.col("money_out") * 100
+    return (windows.where((F.col("txn_type") == config.TXN_CREDIT) & (F.col("money_in") >= least)
+                          & (share >= F.col("money_in") * percent[0]) & (share <= F.col("money_in") * percent[1]))
+            .groupBy("account_id").agg(F.count(F.lit(1)).alias("windows"), F.min("txn_ts").alias("first_window_ts"),
+                                       F.max("money_in").cast("decimal(38,2)").alias("max_money_in")))

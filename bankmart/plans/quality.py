@@ -14,6 +14,7 @@ from bankmart.functions import delivery_date, parse_txn_date, parse_txn_ts, uppe
 from bankmart.plans import batch
 from bankmart.plans import silver as silver_steps
 from bankmart.plans.context import RunContext
+from bankmart.sources.feeds import feed_path
 
 
 def layer_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -184,3 +185,21 @@ def fraud_label_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
                                  F.lit(0).cast("bigint").alias("fraud_rows"))
     return days.unionByName(unmatched)
 
+
+
+def account_balance_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every account's landed balance against its opening balance plus what
+    silver has moved since.  Accounts that only one side knows are listed too;
+    a drift tells of postings that never arrived or are stored twice."""
+    ctx, money = RunContext.of(spark, source_dir), "decimal(38,2)"
+    landed = ctx.feeds.accounts.groupBy("account_id").agg(F.min("balance").alias("landed_balance"))
+    opening = (spark.read.schema(schemas.OPENING_BALANCES).parquet(feed_path(source_dir, "opening_balances"))
+               .select("account_id", "opening_balance"))
+    amount = F.when(F.col("txn_type") == config.TXN_CREDIT, F.col("amount")).when(F.col("txn_type") == config.TXN_DEBIT, -F.col("amount"))
+    flows = (ctx.silver_transactions().where(F.col("status") == config.TXN_SUCCESS)
+             .groupBy("account_id").agg(F.sum(amount).cast(money).alias("net_flow")))
+    return (landed.join(opening, "account_id", "full_outer").join(flows, "account_id", "left")
+            .withColumn("net_flow", F.coalesce("net_flow", F.lit(0).cast(money)))
+            .withColumn("implied_balance", (F.col("opening_balance") + F.col("net_flow")).cast(money))
+            .withColumn("drift", (F.col("landed_balance") - F.col("implied_balance")).cast(money))
+            .select("account_id", "landed_balance", "opening_balance", "net_flow", "implied_balance", "drift"))

@@ -664,7 +664,62 @@ STREAM_CHANNEL_FRAUD_DAILY = CHANNEL_FRAUD_DAILY.replace(
 STREAM_CORRECTIONS_UPSERT = BUILD_SILVER_TRANSACTIONS
 
 # Name of the job -> statement.
+ACCOUNT_BALANCE_DRIFT = _with("""
+SELECT account_id, landed_balance, opening_balance, CAST(net_flow AS DECIMAL(38,2)) AS net_flow,
+       CAST(opening_balance + net_flow AS DECIMAL(38,2)) AS implied_balance,
+       CAST(landed_balance - (opening_balance + net_flow) AS DECIMAL(38,2)) AS drift
+FROM (
+  SELECT i.account_id, (SELECT min(balance) FROM accounts a WHERE a.account_id = i.account_id) AS landed_balance,
+         b.opening_balance, coalesce(f.net_flow, 0) AS net_flow
+  FROM (SELECT account_id FROM accounts UNION SELECT account_id FROM opening_balances) i
+  LEFT JOIN opening_balances b ON b.account_id = i.account_id
+  LEFT JOIN (SELECT account_id, sum(CASE txn_type WHEN 'CREDIT' THEN amount WHEN 'DEBIT' THEN -amount END) AS net_flow
+             FROM ok GROUP BY account_id) f ON f.account_id = i.account_id)""")
+
+LABEL_DELAY_BY_CHANNEL = _with("""
+SELECT channel, amount_from, len(delays) AS frauds, delays[(len(delays) + 1) // 2] AS median_delay,
+       delays[(95 * len(delays) + 99) // 100] AS p95_delay, delays[-1] AS max_delay
+FROM (
+  SELECT channel, CASE WHEN amount >= 100000 THEN 100000 WHEN amount >= 10000 THEN 10000
+                       WHEN amount >= 1000 THEN 1000 WHEN amount >= 0 THEN 0 END AS amount_from,
+         list_sort(list(CAST(reported - posting_date AS INTEGER))) AS delays
+  FROM (SELECT DISTINCT txn_id, posting_date, channel, amount FROM silver WHERE is_fraud AND posting_date IS NOT NULL) s
+  JOIN (SELECT txn_id, min(TRY_CAST(reported_date AS DATE)) AS reported FROM fraud_labels
+        WHERE is_fraud = 1 AND regexp_full_match(reported_date, '\\d{4}-\\d{2}-\\d{2}') GROUP BY txn_id) r USING (txn_id)
+  WHERE reported IS NOT NULL GROUP BY ALL)""")
+
+RAPID_PASS_THROUGH = _with("""
+, moves AS (SELECT account_id, txn_ts, txn_type, amount FROM std
+            WHERE status = 'SUCCESS' AND account_id IS NOT NULL AND txn_ts IS NOT NULL AND amount > 0 AND txn_type IN ('CREDIT', 'DEBIT')),
+windows AS (
+  SELECT c.account_id, c.n, any_value(c.txn_ts) AS txn_ts, sum(CASE WHEN m.txn_type = 'CREDIT' THEN m.amount ELSE 0 END) AS money_in,
+         sum(CASE WHEN m.txn_type = 'DEBIT' THEN m.amount ELSE 0 END) AS money_out
+  FROM (SELECT *, row_number() OVER () AS n FROM moves WHERE txn_type = 'CREDIT') c
+  JOIN moves m ON m.account_id = c.account_id AND m.txn_ts BETWEEN c.txn_ts AND c.txn_ts + INTERVAL 24 HOUR
+  GROUP BY c.account_id, c.n)
+SELECT account_id, count(*) AS windows, min(txn_ts) AS first_window_ts, max(money_in) AS max_money_in FROM windows
+WHERE money_in >= 10000 AND money_out * 10 BETWEEN money_in * 9 AND money_in * 11 GROUP BY account_id""")
+
+# All money in whole hundredths.
+LOAN_CASHFLOW_FORECAST = """
+WITH RECURSIVE l AS (
+  SELECT loan_id, product, CAST(interest_rate * 100 AS HUGEINT) AS rate, CAST(emi * 100 AS HUGEINT) AS emi, CAST(outstanding * 100 AS HUGEINT) AS balance
+  FROM loans WHERE status = 'ACTIVE' AND outstanding > 0 AND emi > 0 AND interest_rate BETWEEN 0 AND 100),
+paid AS (
+  SELECT loan_id, product, rate, emi, 0 AS month_no, CAST(0 AS HUGEINT) AS interest, CAST(0 AS HUGEINT) AS payment, balance FROM l
+  UNION ALL
+  SELECT loan_id, product, rate, emi, month_no + 1, i, least(emi, balance + i), balance + i - least(emi, balance + i)
+  FROM (SELECT *, (balance * rate * 2 + 120000) // 240000 AS i FROM paid) WHERE balance > 0 AND month_no < 12)
+SELECT product, month_no, count(*) AS paying_loans, CAST(sum(payment) AS DECIMAL(36,0)) * 0.01 AS payment,
+       CAST(sum(interest) AS DECIMAL(36,0)) * 0.01 AS interest, CAST(sum(payment - interest) AS DECIMAL(36,0)) * 0.01 AS principal,
+       CAST(sum(balance) AS DECIMAL(36,0)) * 0.01 AS closing_balance
+FROM paid WHERE month_no > 0 GROUP BY product, month_no"""
+
 BY_QUERY = {
+    "account_balance_drift": ACCOUNT_BALANCE_DRIFT,
+    "label_delay_by_channel": LABEL_DELAY_BY_CHANNEL,
+    "rapid_pass_through": RAPID_PASS_THROUGH,
+    "loan_cashflow_forecast": LOAN_CASHFLOW_FORECAST,
     "dedup_transactions": DEDUP_TRANSACTIONS,
     "apply_corrections": APPLY_CORRECTIONS,
     "standardize_transactions": STANDARDIZE_TRANSACTIONS,

@@ -6,11 +6,11 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankmart import config
-from bankmart.functions.money import ratio_pct
+from bankmart.functions.money import exact_ratio, ratio_pct
 from bankmart.plans import gold
 from bankmart.plans.context import RunContext
 
@@ -117,3 +117,28 @@ def dormant_accounts(spark: SparkSession, source_dir: str, as_of: _dt.date = con
     return (open_accounts.join(activity, "account_id", "left")
             .where(F.coalesce(F.col("_recent"), F.lit(0)) == 0)
             .select("account_id", "customer_id", "last_success_date"))
+
+
+def loan_cashflow_forecast(spark: SparkSession, source_dir: str, months: int = config.FORECAST_MONTHS) -> DataFrame:
+    """Instalments expected from active loans over the coming months, split into
+    interest and principal, per product and month.  Each loan is carried on
+    month by month, rounded as it would be booked, until nothing is left."""
+    money = "decimal(22,2)"
+    loans = RunContext.of(spark, source_dir).feeds.loans.where(
+        (F.col("status") == config.LOAN_ACTIVE) & (F.col("outstanding") > 0) & (F.col("emi") > 0) & F.col("interest_rate").between(0, 100))
+    state = f"struct<balance:{money},paid:array<struct<month_no:int,payment:{money},interest:{money},principal:{money},closing_balance:{money}>>>"
+
+    def pay(so_far: Column, month: Column) -> Column:
+        balance = so_far["balance"]
+        # The rate times 100 is whole, so that the product keeps to two places.
+        interest = exact_ratio(balance * (F.col("interest_rate") * 100).cast("int"), F.lit(120_000)).cast(money)
+        payment = F.least(F.col("emi").cast(money), (balance + interest).cast(money))
+        closing = (balance + interest - payment).cast(money)
+        entry = F.struct(month.alias("month_no"), payment.alias("payment"), interest.alias("interest"),
+                         (payment - interest).cast(money).alias("principal"), closing.alias("closing_balance"))
+        return F.when(balance > 0, F.struct(closing.alias("balance"), F.concat(so_far["paid"], F.array(entry)).alias("paid")).cast(state)).otherwise(so_far)
+
+    start = F.struct(F.col("outstanding").alias("balance"), F.array().alias("paid")).cast(state)
+    paid = loans.select("product", F.inline(F.aggregate(F.sequence(F.lit(1), F.lit(months)), start, pay)["paid"]))
+    sums = [F.sum(c).cast("decimal(38,2)").alias(c) for c in ("payment", "interest", "principal", "closing_balance")]
+    return paid.groupBy("product", "month_no").agg(F.count(F.lit(1)).alias("paying_loans"), *sums)

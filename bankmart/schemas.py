@@ -61,6 +61,9 @@ CARDS = _schema(
 FRAUD_LABELS = _schema("txn_id string, is_fraud int, reported_date string, fraud_type string")
 BRANCHES = _schema("branch_code string, branch_name string, city string, state string, region string, ifsc string")
 
+# What the core ledger held the day before the first transaction; it isn't landed.
+OPENING_BALANCES = _schema("account_id string, as_of_date string, opening_balance money")
+
 # Feed name -> schema, for every table a run lands.
 FEEDS = {
     "txn_feed": TXN_FEED_LANDED,

@@ -9,7 +9,8 @@ from decimal import Decimal
 
 import duckdb
 
-FEEDS = ("txn_feed", "txn_updates", "accounts", "customers", "loans", "cards", "fraud_labels", "branches")
+FEEDS = ("txn_feed", "txn_updates", "accounts", "customers", "loans", "cards", "fraud_labels", "branches",
+         "opening_balances")
 
 
 def _norm(v):
