@@ -16,7 +16,9 @@ BUCKET_SECONDS = 3600
 
 
 def _bucket(ts_micros):
-    return F.floor(ts_micros / F.lit(BUCKET_SECONDS * 1_000_000)).cast("bigint")
+    hour = F.lit(BUCKET_SECONDS * 1_000_000)
+    # Whole buckets divide without a remainder, at any distance from 1970.
+    return ((ts_micros - F.pmod(ts_micros, hour)) / hour).cast("bigint")
 
 
 def trailing_window_counts(df: DataFrame, key: str, ts: str, span_seconds: int,
@@ -87,9 +89,68 @@ def leading_window_sums(df: DataFrame, key: str, ts: str, hours: int, sums: dict
     between = Window.partitionBy(key).orderBy("_bucket").rangeBetween(1, hours - 1)
     totals = totals.select(key, "_bucket", *[F.sum(f"_{n}").over(between).alias(f"_whole_{n}") for n in sums])
     inside = Window.partitionBy(key, "_bucket").orderBy("_us")
-    rest, beginning = inside.rangeBetween(0, Window.unboundedFollowing), inside.rangeBetween(Window.unboundedPreceding, 0)
+    everything = inside.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    earlier, beginning = (inside.rangeBetween(Window.unboundedPreceding, end) for end in (-1, 0))
+
+    def total(name: str, own: bool, frame) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("_own") == own, F.col(f"_{name}"))).over(frame), F.lit(0))
+
+    # The rest of an hour is all of it without what came earlier; a frame that
+    # ends with its partition would be summed anew for every row.
     found = rows.unionByName(last).withColumns({
-        f"_edge_{n}": F.coalesce(F.sum(F.when(F.col("_own"), F.col(f"_{n}"))).over(rest), F.lit(0))
-        + F.coalesce(F.sum(F.when(~F.col("_own"), F.col(f"_{n}"))).over(beginning), F.lit(0)) for n in sums})
+        f"_edge_{n}": total(n, True, everything) - total(n, True, earlier) + total(n, False, beginning) for n in sums})
     return (found.where("_own").join(totals, [key, "_bucket"])
             .select(*df.columns, *[(F.col(f"_edge_{n}") + F.coalesce(f"_whole_{n}", F.lit(0))).alias(n) for n in sums]))
+
+
+def history_sums(df: DataFrame, key: str, ts: str, sums: dict[str, tuple[int, Column]], latest: str) -> DataFrame:
+    """For every row, what its key's earlier rows add up to; rows of the same
+    time are not earlier.  `sums` maps each new column to (hours, value): the
+    value summed over earlier rows at most that many hours old.  `latest`
+    names a column for the time of the last earlier row, NULL if there is none.
+    Rows need a key and a time; NULL values count as 0.
+
+    A window is the beginning of the row's own hour, the whole hours before it,
+    and the rest of its first hour.  Only whole-hour totals are gathered by key;
+    rows of the first hour come to the last one as copies."""
+    hour = BUCKET_SECONDS * 1_000_000
+    values = [f"_{n}" for n in sums]
+    rows = df.withColumns({"_us": F.unix_micros(F.col(ts)), "_age": F.lit(0), **{f"_{n}": v for n, (_, v) in sums.items()}})
+    rows = rows.withColumn("_bucket", _bucket(F.col("_us")))
+    united = rows
+    for hours in sorted({hours for hours, _ in sums.values()}):
+        united = united.unionByName(rows.select(
+            key, (F.col("_us") + hours * hour).alias("_us"), (F.col("_bucket") + hours).alias("_bucket"),
+            F.lit(hours).alias("_age"), *values), allowMissingColumns=True)
+
+    by_hour = Window.partitionBy(key).orderBy("_bucket")
+    totals = rows.groupBy(key, "_bucket").agg(F.max("_us").alias("_last"), *[F.sum(v).alias(v) for v in values])
+    totals = totals.select(key, "_bucket", F.lag("_last").over(by_hour).alias("_carry"), *[
+        (F.sum(f"_{n}").over(by_hour.rangeBetween(1 - hours, -1)) if hours > 1 else F.lit(0)).alias(f"_whole_{n}")
+        for n, (hours, _) in sums.items()])
+
+    inside = Window.partitionBy(key, "_bucket").orderBy("_us")
+    earlier = inside.rangeBetween(Window.unboundedPreceding, -1)
+    everything = inside.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def total(name: str, age: int, frame) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("_age") == age, F.col(f"_{name}"))).over(frame), F.lit(0))
+
+    found = united.withColumns({
+        "_recent": F.max(F.when(F.col("_age") == 0, F.col("_us"))).over(earlier),
+        **{f"_edge_{n}": total(n, 0, earlier) + total(n, hours, everything) - total(n, hours, earlier)
+           for n, (hours, _) in sums.items()}})
+    return (found.where("_age = 0").join(totals, [key, "_bucket"])
+            .select(*df.columns, F.timestamp_micros(F.coalesce("_recent", "_carry")).alias(latest),
+                    *[(F.col(f"_edge_{n}") + F.coalesce(f"_whole_{n}", F.lit(0))).alias(n) for n in sums]))
+
+
+def is_first_use(df: DataFrame, key: str, ts: str, used: str, out: str) -> DataFrame:
+    """Adds `out`: whether no earlier row of the same key has this row's value
+    of `used`; NULL where the value is.
+
+    Rows meet their key's first use by time as well, so that a value used by
+    most rows of a busy key gathers them nowhere."""
+    first = (df.where(F.col(used).isNotNull()).groupBy(key, used).agg(F.min(ts).alias(ts)).withColumn("_first", F.lit(True)))
+    return (df.join(first, [key, used, ts], "left")
+            .withColumn(out, F.when(F.col(used).isNotNull(), F.col("_first").isNotNull())).drop("_first"))

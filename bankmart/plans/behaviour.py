@@ -1,5 +1,6 @@
 """Behaviour analytics over standardised transactions: shared devices,
-first use of a device, payee fan-in, device sessions and velocity bursts.
+first use of a device, payee fan-in, device sessions, velocity bursts, money
+passed on, and the history features that fraud models learn from.
 
 Distinct counts are computed in two aggregation steps (first per pair,
 then per key) so that partial aggregation works for hot keys, and ordered
@@ -12,8 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankmart import config
-from bankmart.operators.timeline import leading_window_sums, sessionize, trailing_window_counts
+from bankmart.operators.timeline import (
+    history_sums, is_first_use, leading_window_sums, sessionize, trailing_window_counts,
+)
 from bankmart.plans.context import RunContext
+from bankmart.sources.warehouse import read_table, write_table
 
 
 def _standardized(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -114,3 +118,32 @@ def rapid_pass_through(spark: SparkSession, source_dir: str, hours: int = config
                           & (share >= F.col("money_in") * percent[0]) & (share <= F.col("money_in") * percent[1]))
             .groupBy("account_id").agg(F.count(F.lit(1)).alias("windows"), F.min("txn_ts").alias("first_window_ts"),
                                        F.max("money_in").cast("decimal(38,2)").alias("max_money_in")))
+
+
+def transaction_history(txns: DataFrame, labels: DataFrame) -> DataFrame:
+    """What an account's earlier transactions showed just before each one, with
+    its fraud label.  Rows without an id, account or time are left out.  Later
+    and simultaneous transactions never change a row."""
+    rows = txns.where(F.col("txn_id").isNotNull() & F.col("account_id").isNotNull() & F.col("txn_ts").isNotNull()).select(
+        "txn_id", "account_id", "txn_ts", "posting_date", "amount", "device_id", "counterparty_account")
+    for used, out in (("device_id", "new_device"), ("counterparty_account", "new_counterparty")):
+        rows = is_first_use(rows, "account_id", "txn_ts", used, out)
+    rows = history_sums(rows, "account_id", "txn_ts", {
+        "txns_1h": (1, F.lit(1)), "txns_24h": (24, F.lit(1)), "amount_24h": (24, F.col("amount"))}, "last_ts")
+    # TRUE outranks FALSE; labels that are neither 1 nor 0 say nothing.
+    label = F.max(F.when(F.col("is_fraud") == config.FRAUD_LABEL_POSITIVE, True).when(F.col("is_fraud") == 0, False))
+    return rows.join(labels.groupBy("txn_id").agg(label.alias("label")), "txn_id", "left").select(
+        "txn_id", "account_id", "txn_ts", "posting_date", "amount", F.col("txns_1h").cast("bigint"), F.col("txns_24h").cast("bigint"),
+        F.col("amount_24h").cast("decimal(38,2)"),
+        ((F.unix_micros("txn_ts") - F.unix_micros("last_ts")) / 1_000_000).alias("seconds_since_last"),
+        "new_device", "new_counterparty", "label")
+
+
+def fraud_training_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The feature table for fraud models, written by posting date so that
+    training can read a span of days."""
+    ctx = RunContext.of(spark, source_dir)
+    path = ctx.fresh_path("features", "fraud_training")
+    features = transaction_history(ctx.standardized(), ctx.feeds.fraud_labels)
+    write_table(features, path, partition_by="posting_date")
+    return read_table(spark, path).select(*features.columns)

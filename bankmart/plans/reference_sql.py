@@ -715,7 +715,27 @@ SELECT product, month_no, count(*) AS paying_loans, CAST(sum(payment) AS DECIMAL
        CAST(sum(balance) AS DECIMAL(36,0)) * 0.01 AS closing_balance
 FROM paid WHERE month_no > 0 GROUP BY product, month_no"""
 
+FRAUD_TRAINING_FEATURES = _with("""
+, txns AS MATERIALIZED (
+  SELECT row_number() OVER () AS n, * FROM std WHERE txn_id IS NOT NULL AND account_id IS NOT NULL AND txn_ts IS NOT NULL),
+history AS (
+  SELECT t.n, count(*) FILTER (WHERE h.txn_ts >= t.txn_ts - INTERVAL 1 HOUR) AS txns_1h,
+         count(*) FILTER (WHERE h.txn_ts >= t.txn_ts - INTERVAL 24 HOUR) AS txns_24h,
+         sum(h.amount) FILTER (WHERE h.txn_ts >= t.txn_ts - INTERVAL 24 HOUR) AS amount_24h, max(h.txn_ts) AS last_ts,
+         count(*) FILTER (WHERE h.device_id = t.device_id) AS device_uses,
+         count(*) FILTER (WHERE h.counterparty_account = t.counterparty_account) AS counterparty_uses
+  FROM txns t JOIN txns h ON h.account_id = t.account_id AND h.txn_ts < t.txn_ts GROUP BY t.n)
+SELECT txn_id, account_id, txn_ts, CAST(txn_ts AS DATE) AS posting_date, amount, coalesce(txns_1h, 0) AS txns_1h,
+       coalesce(txns_24h, 0) AS txns_24h, coalesce(amount_24h, 0) AS amount_24h,
+       (epoch_us(txn_ts) - epoch_us(last_ts)) / 1000000 AS seconds_since_last,
+       CASE WHEN device_id IS NOT NULL THEN coalesce(device_uses, 0) = 0 END AS new_device,
+       CASE WHEN counterparty_account IS NOT NULL THEN coalesce(counterparty_uses, 0) = 0 END AS new_counterparty,
+       CASE WHEN EXISTS (SELECT 1 FROM fraud_labels l WHERE l.txn_id = txns.txn_id AND l.is_fraud = 1) THEN true
+            WHEN EXISTS (SELECT 1 FROM fraud_labels l WHERE l.txn_id = txns.txn_id AND l.is_fraud = 0) THEN false END AS label
+FROM txns LEFT JOIN history USING (n)""")
+
 BY_QUERY = {
+    "fraud_training_features": FRAUD_TRAINING_FEATURES,
     "account_balance_drift": ACCOUNT_BALANCE_DRIFT,
     "label_delay_by_channel": LABEL_DELAY_BY_CHANNEL,
     "rapid_pass_through": RAPID_PASS_THROUGH,

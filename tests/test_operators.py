@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from bankmart.operators.graph import connected_components, pagerank
 from bankmart.operators.keyed import dense_grid, first_row_per_key
-from bankmart.operators.timeline import sessionize, trailing_window_counts
+from bankmart.operators.timeline import history_sums, is_first_use, sessionize, trailing_window_counts
 
 
 def _events(seed: int, keys: int = 4, n: int = 300):
@@ -36,6 +36,26 @@ def test_trailing_window_counts_match_brute_force(spark):
     assert sorted(got, key=str) == sorted(want, key=str)
 
 
+def test_history_matches_brute_force(spark):
+    rng = random.Random(5)
+    hour = dt.timedelta(hours=1)
+    # Whole and nearly whole hours apart, so that rows lie on window edges; repeats and times before 1970 too.
+    starts = [dt.datetime(2026, 3, 1, 22, 59, 59, 999999), dt.datetime(1969, 12, 31, 20)]
+    rows = [(rng.choice("ab"), rng.choice(starts) + hour * rng.randrange(30) + dt.timedelta(microseconds=rng.randrange(-1, 2)),
+             rng.choice([None, 1, 5]), rng.choice([None, "x", "y", "z"])) for _ in range(250)]
+    df = spark.createDataFrame(rows, "k string, ts timestamp, v int, used string")
+    sums = {"n1": (1, F.lit(1)), "n24": (24, F.lit(1)), "v24": (24, F.col("v"))}
+    got = history_sums(is_first_use(df, "k", "ts", "used", "new"), "k", "ts", sums, "latest").select(
+        "k", "ts", "v", "used", "n1", "n24", "v24", "latest", "new")
+    want = []
+    for k, ts, v, used in rows:
+        before = [r for r in rows if r[0] == k and r[1] < ts]
+        day = [r for r in before if r[1] >= ts - 24 * hour]
+        want.append((k, ts, v, used, sum(r[1] >= ts - hour for r in before), len(day), sum(r[2] or 0 for r in day),
+                     max((r[1] for r in before), default=None), None if used is None else all(r[3] != used for r in before)))
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(want, key=str)
+
+
 def test_sessions_match_brute_force(spark):
     rows = [r for r in _events(2) if r[0] is not None]
     df = spark.createDataFrame(rows, "k string, ts timestamp")
