@@ -77,13 +77,16 @@ def _contained(docs: DataFrame, benchmark: DataFrame, key: str, text_col: str, i
     texts = docs.select(_document(key, text_col).alias("doc"), F.col(text_col).alias("text")).where(F.col("text").isNotNull())
     items = (benchmark.select(F.col(item_key).alias("item"), F.explode(shingles(text_col, words)).alias("hash"))
              .distinct().checkpoint())
-    sketches = item_sketches(items, percent).select("hash").distinct().checkpoint()
-    found = (texts.select("doc", F.explode(shingles("text", words)).alias("hash"))
-             .join(_sent(sketches), "hash", "left_semi").select("doc").distinct().checkpoint())
-    held = (texts.join(_sent(found), "doc", "left_semi")
-            .select("doc", F.explode(F.array_distinct(shingles("text", words))).alias("hash")))
+    sketches = item_sketches(items, percent)
+    known = (items.select("hash", F.lit(False).alias("sketched")).union(sketches.select("hash", F.lit(True)))
+             .groupBy("hash").agg(F.max("sketched").alias("sketched")).checkpoint())
+    # Texts are read once and stay where they are; only shingles that some item has go on.
+    hits = (texts.select("doc", F.explode(shingles("text", words)).alias("hash"))
+            .join(_sent(known), "hash").distinct().checkpoint())
+    found = hits.where("sketched").select("doc").distinct()
     sizes = items.groupBy("item").agg(F.count(F.lit(1)).alias("size"))
-    shared = held.join(_sent(items), "hash").groupBy("doc", "item").agg(F.count_distinct("hash").alias("shared"))
+    shared = (hits.join(found, "doc", "left_semi").join(_sent(items), "hash")
+              .groupBy("doc", "item").agg(F.count(F.lit(1)).alias("shared")))
     return shared.join(sizes, "item").where(F.col("shared") * 100 >= F.col("size") * percent)
 
 

@@ -26,6 +26,7 @@ REPEATS = 2
 RANGE_BITS = 12          # each source's shuffled order is cut into 2^12 ranges
 TIME_STEPS = 4096        # finish times are cut into this many steps per search round
 BROADCAST_SOURCES = 500_000  # most sources whose cuts are sent to all tasks
+SOURCE_PARTS = 256       # beyond that, every source meets its cuts in this many parts
 FINAL_ROWS = 5_000       # search ends in a range with no more finish times than this
 
 
@@ -139,9 +140,11 @@ def mix(docs: DataFrame, source: str = "source", key: str = "doc_id", size: Colu
     plan = (t.join(c, F.col("t.source").eqNullSafe(F.col("c.source")), "left")
             .select(F.col("t.source").alias(f"{free}source"), F.col("source_size").alias("mix_source_size"),
                     F.col("target").alias("mix_target"), F.col("cuts").alias(f"{free}cuts")))
-    # With few sources no document moves; with very many none holds most rows.
-    plan = F.broadcast(plan) if targets.count() <= BROADCAST_SOURCES else plan
+    # With few sources no document moves.  Of very many, one may still hold most rows.
+    parts = 1 if targets.count() <= BROADCAST_SOURCES else SOURCE_PARTS
+    plan = plan.withColumn(f"{free}part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    plan = F.broadcast(plan) if parts == 1 else plan
     taken = F.size(F.filter(f"{free}cuts", lambda last: F.struct(spans.alias("span"), place.alias("place")) <= last))
-    return (docs.join(plan, docs[source].eqNullSafe(plan[f"{free}source"]))
+    return (docs.join(plan, docs[source].eqNullSafe(plan[f"{free}source"]) & (F.pmod(place, F.lit(parts)) == plan[f"{free}part"]))
             .withColumn("mix_copies", F.when(F.col(f"{free}cuts").isNull(), 0).otherwise(taken))
-            .drop(f"{free}source", f"{free}cuts"))
+            .drop(f"{free}source", f"{free}cuts", f"{free}part"))

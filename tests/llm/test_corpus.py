@@ -6,6 +6,7 @@ from __future__ import annotations
 import hashlib
 import io
 import random
+from itertools import groupby
 
 import numpy as np
 import pytest
@@ -68,7 +69,9 @@ def test_extended_copies_just_above_the_threshold_are_linked(spark, words, perce
     assert {(r.doc_id, r.component_id) for r in out.collect()} == {(1, 1), (3, 3)}
 
 
-def test_contained_items_equal_brute_force(spark, docs):
+@pytest.mark.parametrize("sent", [decontamination.BROADCAST_ROWS, 0])
+def test_contained_items_equal_brute_force(spark, docs, monkeypatch, sent):
+    monkeypatch.setattr(decontamination, "BROADCAST_ROWS", sent)
     texts = {r.doc_id: r.text for r in docs.collect()}
     items = {1: " ".join(texts[10].split()[20:50]), 2: None, 3: "", 4: " ".join(texts[100].split()[5:25] + ["new"] * 9), 5: "One"}
     bench = spark.createDataFrame(list(items.items()), "item_id long, text string")
@@ -132,6 +135,13 @@ def test_shards_are_even_and_stable(docs):
     assert sharding.shard(docs.limit(0)).count() == 0
 
 
+def test_one_more_shard_moves_few_rows(spark):
+    rows = spark.range(20_000).withColumnRenamed("id", "doc_id")
+    before, after = ({r.doc_id: r.shard for r in sharding.shard(rows, shards=n).collect()} for n in (8, 9))
+    # A ninth has to move in any case.
+    assert sum(before[i] != after[i] for i in before) < 0.2 * len(before)
+
+
 def test_mix_comes_near_its_targets(docs):
     sized = docs.where("doc_id != 6").withColumn("size", mixing.word_count(F.col("text")))
     rows = mixing.mix(sized, size=F.col("size")).collect()
@@ -144,6 +154,36 @@ def test_mix_comes_near_its_targets(docs):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("sent", [mixing.BROADCAST_SOURCES, 0])
+def test_mix_equals_the_sorted_list_cut_at_the_budget(docs, monkeypatch, sent):
+    monkeypatch.setattr(mixing, "BROADCAST_SOURCES", sent)
+    rows = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"), F.xxhash64(F.lit(17), "doc_id").alias("place")).collect()
+    sources = sorted({r.source for r in rows}, key=lambda s: (s is None, s or ""))
+    weight = {s: (5, 2, 1)[i % 3] for i, s in enumerate(sources)}
+    size = {s: sum(r.size for r in rows if r.source == s) for s in sources}
+    target, left, budget = {}, set(sources), 1.5 * sum(size.values())
+    while over := {s for s in left if budget * weight[s] / sum(weight[x] for x in left) > 2 * size[s]}:
+        target |= {s: 2 * size[s] for s in over}
+        left, budget = left - over, budget - sum(2 * size[s] for s in over)
+    target |= {s: budget * weight[s] / sum(weight[x] for x in left) for s in left}
+    sent_words, queue = dict.fromkeys(sources, 0), []
+    for _ in range(2):
+        for r in sorted(rows, key=lambda r: r.place % 2 ** 64):
+            sent_words[r.source] += r.size
+            queue.append((sent_words[r.source] / target[r.source], r.doc_id, r.size))
+    taken, words = dict.fromkeys((r.doc_id for r in rows), 0), 0
+    for _, same in groupby(sorted(queue), key=lambda q: q[0]):
+        same = list(same)
+        words += sum(q[2] for q in same)
+        if words > sum(target.values()) * (1 + 1e-12):
+            break
+        for q in same:
+            taken[q[1]] += 1
+    got = mixing.mix(docs).collect()
+    assert {r.doc_id: r.mix_copies for r in got} == taken
+    assert all(r.mix_target == pytest.approx(target[r.source]) for r in got)
+
+
 @pytest.mark.parametrize(("cell", "block"), [(8_000, 8_000), (30, 7)])
 def test_linked_vectors_equal_brute_force(spark, monkeypatch, cell, block):
     monkeypatch.setattr(vectors, "CELL", cell)
@@ -170,6 +210,23 @@ def test_no_link_is_lost_between_cells_of_vectors_that_vary_in_few_directions(sp
     assert {r.vec_id: r.n_links for r in rows} == dict(enumerate((unit @ unit.T >= 0.9).sum(axis=1) - 1))
 
 
+def best_segments(scores, start=0):
+    """The best run of scores, and the same for what lies on either side."""
+    total, a, b = max(((sum(scores[a:b]), a, b) for a in range(len(scores)) for b in range(a + 1, len(scores) + 1)), default=(0, 0, 0))
+    if total <= 0:
+        return []
+    return best_segments(scores[:a], start) + [(start + a, start + b - 1, total)] + best_segments(scores[b:], start + b)
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_segments_equal_brute_force(seed):
+    rng = random.Random(seed)
+    hits = [(i, rng.uniform(-1, 1)) for i in range(30) if rng.random() < 0.5]
+    scores = [dict(hits).get(i, -0.1) for i in range(30)]
+    got, want = toxicity.segments(hits, 0.1), best_segments(scores)
+    assert [s[:2] for s in got] == [s[:2] for s in want] and [s[2] for s in got] == pytest.approx([s[2] for s in want])
+
+
 def test_toxic_passages(spark):
     # Made-up texts; "vexwort" stands for an insult.
     rng = random.Random(3)
@@ -193,6 +250,15 @@ def test_reply_trees_read_back(spark):
                    (1, 4): ([("user", rows[0][4]), ("assistant", ""), ("user>\n", "c")], ""), (3, 1): ([("assistant", "é")], "é")}
 
 
+def test_best_branches_of_a_tree(spark):
+    # Made-up turns: three answers to one question, the second of which goes on.  Leaves 4 and 5 tie at a mean of 4.
+    rows = [(1, None, "user", "q", None), (2, 1, "assistant", "poor", 1.0), (3, 1, "assistant", "good", 8.0), (4, 3, "user", "thanks", 4.0),
+            (5, 1, "assistant", "as good", 8.0)]
+    tree = spark.createDataFrame(rows, "id long, parent long, role string, text string, score double").withColumn("tree", F.lit(1))
+    got = {n: {(r.branch, r.leaf) for r in chat.format_conversations(tree, score="score", branches=n).collect()} for n in (1, 2, 9)}
+    assert got == {1: {(1, 4)}, 2: {(1, 4), (2, 5)}, 9: {(1, 4), (2, 5), (3, 2)}}
+
+
 def test_messages_without_a_tree_form_one_conversation(spark):
     # Made-up turns.
     rows = [(None, 0, "user", "a"), (None, 1, "assistant", "b"), (4, 0, "user", "c")]
