@@ -1,6 +1,6 @@
 """Corrections applied in place: upsert correction rows into an existing
-silver table by txn_id, rewriting only the posting_date partitions they
-touch and keeping the quarantine consistent.
+silver table and its quarantine by txn_id, rewriting only the posting_date
+partitions they touch.
 
 A merge recomputes every row of the affected ids from the original rows'
 replacement set (all corrections seen so far for those ids), so applying
@@ -34,7 +34,8 @@ def build_base(spark: SparkSession, feed: DataFrame, accounts: DataFrame, labels
     checked = silver_steps.attach_accounts(silver_steps.standardize(
         silver_steps.correct(silver_steps.deduplicate(feed), feed.where(F.lit(False)))), accounts,
         hot_keys(feed, "account_id"))
-    write_table(checked.where(F.col("bad_reason").isNotNull()).select(*MERGE_QUARANTINE_COLUMNS), quarantine_path)
+    write_table(checked.where(F.col("bad_reason").isNotNull()).select(*MERGE_QUARANTINE_COLUMNS), quarantine_path,
+                partition_by="posting_date")
     write_table(silver_steps.label(checked, labels), silver_path, partition_by="posting_date")
 
 
@@ -58,6 +59,23 @@ def _replaced(df: DataFrame, ids: DataFrame) -> DataFrame:
             .drop("_hit"))
 
 
+def _replace_rows(table: str, ids: DataFrame, inserted: DataFrame) -> None:
+    """Put `inserted` in the place of all rows of `ids` in the table at that
+    path.  Days that neither lose nor gain a row keep their files."""
+    # The schema is given, since a table without rows has no file to tell it.
+    current = _replaced(read_table(ids.sparkSession, table, inserted.schema).select(*inserted.columns), ids)
+    dates = (current.where("_replaced").select(F.col("posting_date").alias("_day"))
+             .unionByName(inserted.select(F.col("posting_date").alias("_day"))).distinct())
+    kept = (current.where(~F.col("_replaced"))
+            .join(dates, F.col("posting_date").eqNullSafe(F.col("_day")), "left_semi")
+            .select(*inserted.columns))
+    partitions = kept.unionByName(inserted).checkpoint()
+    filled = partitions.select(F.col("posting_date").alias("_day")).distinct()
+    # Days whose last row has moved away; at most one per date of the table.
+    emptied = [r[0] for r in dates.exceptAll(filled).collect()]
+    overwrite_partition(partitions, table, "posting_date", emptied)
+
+
 def merge_corrections(spark: SparkSession, corrections: DataFrame, accounts: DataFrame, labels: DataFrame,
                       silver_path: str, quarantine_path: str) -> None:
     """Upsert `corrections` into the silver and quarantine tables.
@@ -68,26 +86,9 @@ def merge_corrections(spark: SparkSession, corrections: DataFrame, accounts: Dat
     corrections' own rows, so merging the same input twice changes nothing."""
     ensure_checkpoint_dir(spark)
     ids = corrections.select("txn_id").where(F.col("txn_id").isNotNull()).distinct().checkpoint()
-    inserted, rejected = corrected_rows(corrections, accounts, labels)
-    inserted = inserted.checkpoint()
-
-    current = _replaced(read_table(spark, silver_path).select(*schemas.SILVER_TXN_COLUMNS), ids)
-    dates = (current.where("_replaced").select(F.col("posting_date").alias("_day"))
-             .unionByName(inserted.select(F.col("posting_date").alias("_day"))).distinct())
-    # Rows that stay in the affected partitions, plus the recomputed rows.
-    kept = (current.where(~F.col("_replaced"))
-            .join(dates, F.col("posting_date").eqNullSafe(F.col("_day")), "left_semi")
-            .select(*schemas.SILVER_TXN_COLUMNS))
-    partitions = kept.unionByName(inserted).checkpoint()
-    filled = partitions.select(F.col("posting_date").alias("_day")).distinct()
-    # Days whose last row has moved away; at most one per date of the table.
-    emptied = [r[0] for r in dates.exceptAll(filled).collect()]
-    overwrite_partition(partitions, silver_path, "posting_date", emptied)
-
-    quarantine = _replaced(read_table(spark, quarantine_path).select(*MERGE_QUARANTINE_COLUMNS), ids)
-    new_quarantine = (quarantine.where(~F.col("_replaced")).select(*MERGE_QUARANTINE_COLUMNS)
-                      .unionByName(rejected.select(*MERGE_QUARANTINE_COLUMNS)).checkpoint())
-    write_table(new_quarantine, quarantine_path)
+    accepted, rejected = corrected_rows(corrections, accounts, labels)
+    _replace_rows(silver_path, ids, accepted.select(*schemas.SILVER_TXN_COLUMNS).checkpoint())
+    _replace_rows(quarantine_path, ids, rejected.select(*MERGE_QUARANTINE_COLUMNS).checkpoint())
 
 
 def silver_corrections_merge(spark: SparkSession, source_dir: str) -> DataFrame:

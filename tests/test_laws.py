@@ -137,6 +137,22 @@ def test_corrections_merge_is_idempotent(spark, source, tmp_path):
     assert once_q == spark_bag(batch.quarantine_transactions(spark, source))
 
 
+def test_corrections_meet_a_quarantine_without_rows(spark, tmp_path, odd):
+    from bankmart.plans.merge import build_base, merge_corrections
+    from bankmart.sources.feeds import Feeds
+
+    feeds = Feeds(spark, odd)
+    accepted = feeds.txn_feed.where("amount >= 0 AND txn_id IS NOT NULL").join(
+        feeds.accounts.where("customer_id IS NOT NULL").select("account_id").distinct(), "account_id", "left_semi").select(*feeds.txn_feed.columns)
+    silver_path, quarantine_path = str(tmp_path / "silver"), str(tmp_path / "quarantine")
+    build_base(spark, accepted, feeds.accounts.where("customer_id IS NOT NULL"), feeds.fraud_labels, silver_path, quarantine_path)
+    negative = feeds.txn_updates.where("txn_id IS NOT NULL").withColumn("amount", F.lit(-1).cast("decimal(18,2)"))
+    merge_corrections(spark, negative, feeds.accounts, feeds.fraud_labels, silver_path, quarantine_path)
+    rejected = spark.read.parquet(quarantine_path)
+    assert {r[0] for r in rejected.select("txn_id").collect()} == {r[0] for r in negative.select("txn_id").collect()}
+    assert spark.read.parquet(silver_path).join(negative, "txn_id", "left_semi").isEmpty()
+
+
 def test_customer_medians_within_rank_bounds(spark, source):
     silver = batch.build_silver_transactions(spark, source)
     rows = silver.where((F.col("status") == "SUCCESS") & (F.col("txn_type") == "DEBIT") & F.col("amount").isNotNull())
