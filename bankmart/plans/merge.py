@@ -19,7 +19,7 @@ from bankmart import config, schemas
 from bankmart.operators.skew import hot_keys
 from bankmart.plans import silver as silver_steps
 from bankmart.plans.context import RunContext
-from bankmart.session import ensure_checkpoint_dir
+from bankmart.session import ScratchTables, ensure_checkpoint_dir
 from bankmart.sources.warehouse import overwrite_partition, read_table, write_table
 
 
@@ -33,10 +33,12 @@ def build_base(spark: SparkSession, feed: DataFrame, accounts: DataFrame, labels
     origin, so a merge can tell original rejects from rejected corrections."""
     checked = silver_steps.attach_accounts(silver_steps.standardize(
         silver_steps.correct(silver_steps.deduplicate(feed), feed.where(F.lit(False)))), accounts,
-        hot_keys(feed, "account_id"))
-    write_table(checked.where(F.col("bad_reason").isNotNull()).select(*MERGE_QUARANTINE_COLUMNS), quarantine_path,
-                partition_by="posting_date")
-    write_table(silver_steps.label(checked, labels), silver_path, partition_by="posting_date")
+        hot_keys(feed, "account_id")).select(*schemas.CHECKED_COLUMNS)
+    with ScratchTables(spark) as scratch:
+        checked = scratch.write(checked)
+        write_table(checked.where(F.col("bad_reason").isNotNull()).select(*MERGE_QUARANTINE_COLUMNS), quarantine_path,
+                    partition_by="posting_date")
+        write_table(silver_steps.label(checked, labels), silver_path, partition_by="posting_date")
 
 
 def corrected_rows(corrections: DataFrame, accounts: DataFrame, labels: DataFrame,

@@ -1,6 +1,6 @@
 """Streaming jobs over feed files arriving in a landing folder.
 
-Every job reads files as they arrive (oldest first, a bounded number per
+Every job reads files as they arrive (oldest first, up to a bounded size per
 micro-batch), keeps its progress and state in a checkpoint folder, and
 writes through an exactly-once sink, so a stop and restart at any point
 neither loses nor repeats a file.  Jobs chain through their sinks: the
@@ -25,10 +25,15 @@ from bankmart.plans.bronze import BRONZE_TXN_COLUMNS
 DEDUP_SCHEMA = StructType(schemas.TXN_FEED_LANDED.fields + [StructField("ingest_date", DateType(), True)])
 
 
+# Every micro-batch looks up whole tables and may rewrite many days.  So its size
+# counts, not its number of files: many small files make no more batches.
+BATCH_BYTES = 1 << 30
+
+
 def feed_stream(spark: SparkSession, landing_dir: str, schema: StructType = schemas.TXN_FEED_LANDED,
-                files_per_batch: int = 64) -> DataFrame:
+                bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
     """Feed rows from Parquet files arriving in `landing_dir`."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return (spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
             .parquet(landing_dir))
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from bankmart import schemas
 from bankmart.plans import gold, silver
+from bankmart.plans.merge import build_base
 from bankmart.streaming import feeds as streams
 from tests.helpers import spark_bag
 
@@ -129,3 +130,20 @@ def test_windowed_streams_match_batch(spark):
     assert spark_bag(streams.read_daily_channel_spend(spark, spend)) == spark_bag(want)
     got = streams.read_velocity_alerts(spark, alerts).collect()
     assert [(r.account_id, r.window_start, r.txn_count) for r in got] == [("AC7", dt.datetime(2026, 3, 3, 10, 0), 6)]
+
+
+def _many_files(landing: str, count: int = 70) -> None:
+    _deliver(landing, [[_row(f"M{i}", "AC1", "2026-03-01 10:00:00", "1.00", "UPI", "SUCCESS", DAY1, i + 1)]
+                       for i in range(count)], 0)
+
+
+def test_many_small_correction_files_rewrite_silver_once(spark):
+    work = tempfile.mkdtemp(prefix="bankmart-stream-")
+    landing, seen, table, rejects = (os.path.join(work, n) for n in ("landing", "seen", "silver", "quarantine"))
+    accounts = spark.createDataFrame([("AC1", "C1", "BR1")], "account_id string, customer_id string, branch_code string")
+    labels = spark.createDataFrame([], "txn_id string, is_fraud int, reported_date string, fraud_type string")
+    build_base(spark, _feed(spark, FILES), accounts, labels, table, rejects)
+    _many_files(landing)
+    streams.run_corrections_upsert(spark, landing, seen, accounts, labels, table, rejects, os.path.join(work, "cp"))
+    assert os.listdir(seen) == ["batch=0"]
+    assert spark.read.parquet(table).where("record_source = 'CORRECTION'").count() == 70
