@@ -14,7 +14,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from bankmart import config, schemas
 from bankmart.functions import delivery_date
@@ -62,23 +62,18 @@ def land_stream(spark: SparkSession, landing_dir: str, bronze_path: str, checkpo
 # -- deduplication ---------------------------------------------------------------
 
 
-def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Per txn_id (NULL ids are one id), the earliest delivered row seen so
-    far, with the micro-batch times at which the id was first and last seen.
-    A streaming aggregation (update mode): the state is one row per id in the
-    state store, combined map-side within each micro-batch."""
-    rows = (stream.withColumn("ingest_date", delivery_date("source_file"))
-            .withColumn("_batch_time", F.current_timestamp()))
-    order = F.struct(F.col("ingest_date").isNull().alias("undated"), "ingest_date", "source_file", "line_no")
-    payload = F.struct(*[F.col(f.name) for f in DEDUP_SCHEMA.fields])
-    return rows.groupBy("txn_id").agg(
-        F.min(F.struct(order.alias("o"), payload.alias("row"))).alias("_first"),
-        F.min("_batch_time").alias("_first_seen"), F.max("_batch_time").alias("_last_seen"))
-
-
-def newly_seen(updates: DataFrame) -> DataFrame:
-    """Rows of ids seen for the first time in this micro-batch."""
-    return updates.where(F.col("_first_seen") == F.col("_last_seen")).select("_first.row.*")
+def newly_seen(batch: DataFrame, out_path: str, batch_id: int) -> DataFrame:
+    """The earliest delivered row of every txn_id (NULL ids are one id) that no
+    earlier micro-batch has emitted.  The emitted rows are the state: of them,
+    only the ids are read, and whole rows are kept nowhere else."""
+    rows = silver_steps.deduplicate(batch)
+    if batch_id == 0:
+        return rows
+    emitted = (batch.sparkSession.read.schema(StructType([*DEDUP_SCHEMA.fields, StructField("batch", LongType())]))
+               .parquet(out_path).where(F.col("batch") < batch_id).select("txn_id"))
+    if not emitted.where(F.col("txn_id").isNull()).isEmpty():
+        rows = rows.where(F.col("txn_id").isNotNull())
+    return rows.join(emitted, "txn_id", "left_anti").select(*rows.columns)
 
 
 def read_deduplicated(spark: SparkSession, out_path: str) -> DataFrame:
@@ -90,15 +85,14 @@ def run_dedup(spark: SparkSession, landing_dir: str, out_path: str, checkpoint:
     are written under their batch id (a replayed batch rewrites the same
     rows) and handed to `consumers(rows, batch_id)`, which maintain the
     marts from them in the same idempotent way."""
-    def sink(updates: DataFrame, batch_id: int) -> None:
+    def sink(batch: DataFrame, batch_id: int) -> None:
         path = os.path.join(out_path, f"batch={batch_id}")
-        newly_seen(updates).write.mode("overwrite").parquet(path)
+        newly_seen(batch, out_path, batch_id).write.mode("overwrite").parquet(path)
         rows = spark.read.schema(DEDUP_SCHEMA).parquet(path)
         for consume in consumers:
             consume(rows, batch_id)
 
-    run_to_end(first_deliveries(feed_stream(spark, landing_dir)).writeStream.outputMode("update")
-               .foreachBatch(sink), checkpoint)
+    run_to_end(feed_stream(spark, landing_dir).writeStream.foreachBatch(sink), checkpoint)
 
 
 def standardized_rows(rows: DataFrame) -> DataFrame:

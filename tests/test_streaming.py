@@ -137,6 +137,15 @@ def _many_files(landing: str, count: int = 70) -> None:
                        for i in range(count)], 0)
 
 
+def test_many_small_files_make_one_micro_batch(spark):
+    work = tempfile.mkdtemp(prefix="bankmart-stream-")
+    landing, out = os.path.join(work, "landing"), os.path.join(work, "dedup")
+    _many_files(landing)
+    streams.run_dedup(spark, landing, out, os.path.join(work, "cp"))
+    assert os.listdir(out) == ["batch=0"]
+    assert streams.read_deduplicated(spark, out).count() == 70
+
+
 def test_many_small_correction_files_rewrite_silver_once(spark):
     work = tempfile.mkdtemp(prefix="bankmart-stream-")
     landing, seen, table, rejects = (os.path.join(work, n) for n in ("landing", "seen", "silver", "quarantine"))
