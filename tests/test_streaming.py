@@ -156,3 +156,20 @@ def test_many_small_correction_files_rewrite_silver_once(spark):
     streams.run_corrections_upsert(spark, landing, seen, accounts, labels, table, rejects, os.path.join(work, "cp"))
     assert os.listdir(seen) == ["batch=0"]
     assert spark.read.parquet(table).where("record_source = 'CORRECTION'").count() == 70
+
+
+def _deltas_of_many_files(spark, consumer_of) -> tuple[str, list[str]]:
+    work = tempfile.mkdtemp(prefix="bankmart-stream-")
+    landing, mart = os.path.join(work, "landing"), os.path.join(work, "mart")
+    _many_files(landing)
+    streams.run_dedup(spark, landing, os.path.join(work, "dedup"), os.path.join(work, "cp"), [consumer_of(mart)])
+    return mart, os.listdir(os.path.join(mart, "deltas"))
+
+
+def test_many_small_files_look_accounts_up_once(spark):
+    accounts = spark.createDataFrame([("AC1", "C1", "BR1")], "account_id string, customer_id string, branch_code string")
+    labels = spark.createDataFrame([("M3", 1, None, "card")],
+                                   "txn_id string, is_fraud int, reported_date string, fraud_type string")
+    mart, deltas = _deltas_of_many_files(spark, lambda m: streams.channel_fraud_daily_consumer(accounts, labels, m))
+    assert deltas == ["batch=0"]
+    assert [(r.txn_count, r.fraud_count) for r in streams.read_channel_fraud_daily(spark, mart).collect()] == [(70, 1)]
