@@ -173,3 +173,9 @@ def test_many_small_files_look_accounts_up_once(spark):
     mart, deltas = _deltas_of_many_files(spark, lambda m: streams.channel_fraud_daily_consumer(accounts, labels, m))
     assert deltas == ["batch=0"]
     assert [(r.txn_count, r.fraud_count) for r in streams.read_channel_fraud_daily(spark, mart).collect()] == [(70, 1)]
+
+
+def test_many_small_files_make_one_spend_delta(spark):
+    mart, deltas = _deltas_of_many_files(spark, streams.daily_channel_spend_consumer)
+    assert deltas == ["batch=0"]
+    assert [r.txn_count for r in streams.read_daily_channel_spend(spark, mart).collect()] == [70]
