@@ -179,3 +179,9 @@ def test_many_small_files_make_one_spend_delta(spark):
     mart, deltas = _deltas_of_many_files(spark, streams.daily_channel_spend_consumer)
     assert deltas == ["batch=0"]
     assert [r.txn_count for r in streams.read_daily_channel_spend(spark, mart).collect()] == [70]
+
+
+def test_many_small_files_make_one_velocity_delta(spark):
+    mart, deltas = _deltas_of_many_files(spark, streams.velocity_consumer)
+    assert deltas == ["batch=0"]
+    assert [(r.account_id, r.txn_count) for r in streams.read_velocity_alerts(spark, mart).collect()] == [("AC1", 70)]
