@@ -98,9 +98,10 @@ def transaction_features(transactions: DataFrame, standardized: DataFrame) -> Da
 
 
 def silver_with_devices(ctx: RunContext) -> DataFrame:
-    """The silver transactions with the device of each, which silver leaves out."""
-    checked = silver.attach_accounts(ctx.standardized(), ctx.feeds.accounts, ctx.hot_accounts())
-    return silver.label(checked, ctx.feeds.fraud_labels, ("device_id",))
+    """The silver transactions with the device of each, which silver leaves out.
+    The silver build has staged them with their accounts."""
+    ctx.silver_transactions()
+    return silver.label(ctx.read("staging", "standardized"), ctx.feeds.fraud_labels, ("device_id",))
 
 
 def labelled_examples(ctx: RunContext) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import os
 
-from bankmart.plans import analytics, batch
+from bankmart.plans import analytics, batch, models
 from bankmart.plans.context import RunContext
 from tests.conftest import data_root
 
@@ -56,3 +56,9 @@ def test_busy_accounts_are_spread_over_tasks(spark):
     assert "hashpartitioning(account_id" in plan and "_salt" in plan and "Broadcast" not in plan
     salts = joined.where("account_id = 'HOT'").groupBy("owner").count().collect()
     assert [tuple(r) for r in salts] == [("C", 4000)]
+
+
+def test_fraud_features_take_accounts_from_the_silver_build(spark):
+    ctx = RunContext.of(spark, os.path.join(data_root(), "sf0.01"))
+    read = models.silver_with_devices(ctx).inputFiles()
+    assert read and not [f for f in read if "accounts.parquet" in f]
