@@ -58,6 +58,11 @@ def test_busy_accounts_are_spread_over_tasks(spark):
     assert [tuple(r) for r in salts] == [("C", 4000)]
 
 
+def test_deduplication_sorts_only_after_the_shuffle(spark):
+    plan = _plan(batch.dedup_transactions(spark, os.path.join(data_root(), "sf0.01")))
+    assert "Window" in plan and "WindowGroupLimit" not in plan
+
+
 def test_fraud_features_take_accounts_from_the_silver_build(spark):
     ctx = RunContext.of(spark, os.path.join(data_root(), "sf0.01"))
     read = models.silver_with_devices(ctx).inputFiles()
