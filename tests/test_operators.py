@@ -8,7 +8,8 @@ import random
 from pyspark.sql import functions as F
 
 from bankmart.operators.graph import connected_components, pagerank
-from bankmart.operators.keyed import dense_grid, first_row_per_key
+from bankmart.operators import keyed
+from bankmart.operators.keyed import dense_grid, first_row_per_key, first_row_per_rare_key
 from bankmart.operators.timeline import history_sums, is_first_use, sessionize, trailing_window_counts
 
 
@@ -158,3 +159,16 @@ def test_fraud_features_come_from_each_row(spark):
            for r in transaction_features(rows, rows).collect()}
     assert got == {(None, 3.0): (1.0, 0.0, 0.0, 1.0), (None, 12.0): (0.0, 1.0, 0.0, 0.0),
                    ("t", 13.0): (0.0, 0.0, 1.0, 0.0), ("t", 14.0): (1.0, 0.0, 0.0, 0.0)}
+
+
+def test_rows_of_single_keys_stay_where_they_are(spark, monkeypatch):
+    """Only the repeated keys' rows are shuffled, however large the table is."""
+    df = spark.range(1000, numPartitions=4).select(
+        F.when(F.col("id") % 100 != 7, F.concat(F.lit("T"), F.col("id") - (F.col("id") % 50 == 1).cast("int"))).alias("k"), "id")
+    want = sorted(first_row_per_key(df, ["k"], [F.col("id")]).collect(), key=str)
+    rows = first_row_per_rare_key(df, "k", [F.col("id")])
+    assert sorted(rows.collect(), key=str) == want
+    alone = rows.where("id % 50 > 7").select("id", F.spark_partition_id().alias("p")).collect()
+    assert all(r.p == r.id // 250 for r in alone)
+    monkeypatch.setattr(keyed, "FEW_KEYS", 5)
+    assert sorted(first_row_per_rare_key(df, "k", [F.col("id")]).collect(), key=str) == want

@@ -5,9 +5,12 @@ from __future__ import annotations
 
 import os
 
-from bankmart.plans import analytics, batch, models
+from bankmart.operators import keyed
+from bankmart.plans import analytics, batch, builds, models
 from bankmart.plans.context import RunContext
+from bankmart.sources.warehouse import write_table
 from tests.conftest import data_root
+from tests.helpers import spark_bag
 
 
 def _plan(df) -> str:
@@ -67,3 +70,20 @@ def test_fraud_features_take_accounts_from_the_silver_build(spark):
     ctx = RunContext.of(spark, os.path.join(data_root(), "sf0.01"))
     read = models.silver_with_devices(ctx).inputFiles()
     assert read and not [f for f in read if "accounts.parquet" in f]
+
+
+def test_silver_is_written_without_shuffling_the_staged_rows(spark, monkeypatch):
+    """Labels come to the rows; too many labels to send out give the same table."""
+    source = os.path.join(data_root(), "sf0.001")
+    gathered = []
+
+    def write(df, path, partition_by=None, gathered_rows=gathered, **how):
+        gathered_rows.append((partition_by, how.get("gathered", False)))
+        write_table(df, path, partition_by, **how)
+
+    monkeypatch.setattr(builds, "write_table", write)
+    few = spark_bag(batch.build_silver_transactions(spark, source))
+    assert gathered[-1] == ("posting_date", True)
+    monkeypatch.setattr(keyed, "FEW_KEYS", 0)
+    assert spark_bag(batch.build_silver_transactions(spark, source)) == few
+    assert gathered[-1] == ("posting_date", False)
