@@ -19,6 +19,7 @@ from pyspark.sql.types import DateType, LongType, StructField, StructType
 from bankmart import config, schemas
 from bankmart.functions import delivery_date
 from bankmart.functions.money import rate_bps, sum_if, to_money
+from bankmart.operators.keyed import few_rows
 from bankmart.plans import silver as silver_steps
 from bankmart.plans.bronze import BRONZE_TXN_COLUMNS
 
@@ -73,7 +74,9 @@ def newly_seen(batch: DataFrame, out_path: str, batch_id: int) -> DataFrame:
                .parquet(out_path).where(F.col("batch") < batch_id).select("txn_id"))
     if not emitted.where(F.col("txn_id").isNull()).isEmpty():
         rows = rows.where(F.col("txn_id").isNotNull())
-    return rows.join(emitted, "txn_id", "left_anti").select(*rows.columns)
+    # Ids delivered again are few, so they are found by ids alone and sent to the rows.
+    again = few_rows(batch.select("txn_id").join(emitted, "txn_id", "left_semi").distinct())
+    return rows.join(again or emitted, "txn_id", "left_anti").select(*rows.columns)
 
 
 def read_deduplicated(spark: SparkSession, out_path: str) -> DataFrame:
