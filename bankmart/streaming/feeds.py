@@ -74,8 +74,9 @@ def newly_seen(batch: DataFrame, out_path: str, batch_id: int) -> DataFrame:
                .parquet(out_path).where(F.col("batch") < batch_id).select("txn_id"))
     if not emitted.where(F.col("txn_id").isNull()).isEmpty():
         rows = rows.where(F.col("txn_id").isNotNull())
-    # Ids delivered again are few, so they are found by ids alone and sent to the rows.
-    again = few_rows(batch.select("txn_id").join(emitted, "txn_id", "left_semi").distinct())
+    # Ids delivered again are few, so they are found by ids alone and sent to the rows.  A
+    # micro-batch is bounded, so its ids are kept in memory and neither side is sorted.
+    again = few_rows(emitted.join(batch.select("txn_id").hint("shuffle_hash"), "txn_id", "left_semi"))
     return rows.join(again or emitted, "txn_id", "left_anti").select(*rows.columns)
 
 
@@ -83,14 +84,20 @@ def read_deduplicated(spark: SparkSession, out_path: str) -> DataFrame:
     return spark.read.schema(DEDUP_SCHEMA).parquet(out_path).select(*[f.name for f in DEDUP_SCHEMA.fields])
 
 
-def run_dedup(spark: SparkSession, landing_dir: str, out_path: str, checkpoint: str, consumers=()) -> None:
+def run_dedup(spark: SparkSession, landing_dir: str, out_path: str, checkpoint: str, consumers=(),
+              columns: list[str] | None = None) -> None:
     """Emit the first delivery of every id once.  Each micro-batch's new rows
     are written under their batch id (a replayed batch rewrites the same
     rows) and handed to `consumers(rows, batch_id)`, which maintain the
-    marts from them in the same idempotent way."""
+    marts from them in the same idempotent way.
+
+    A stream that only feeds marts may name the `columns` that they read: just
+    these and the ids are then stored, and all others are NULL to its readers."""
+    stored = [f.name for f in DEDUP_SCHEMA.fields if columns is None or f.name in ("txn_id", *columns)]
+
     def sink(batch: DataFrame, batch_id: int) -> None:
         path = os.path.join(out_path, f"batch={batch_id}")
-        newly_seen(batch, out_path, batch_id).write.mode("overwrite").parquet(path)
+        newly_seen(batch, out_path, batch_id).select(*stored).write.mode("overwrite").parquet(path)
         rows = spark.read.schema(DEDUP_SCHEMA).parquet(path)
         for consume in consumers:
             consume(rows, batch_id)
@@ -196,6 +203,7 @@ def _wall_time(ts: str):
     return F.col(ts).cast("timestamp_ntz")
 
 
+SPEND_INPUTS = ["txn_ts", "amount", "channel", "status"]
 SPEND_DELTA = "txn_date date, channel string, txn_count bigint, total_amount decimal(28,2)"
 
 

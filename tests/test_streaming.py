@@ -185,3 +185,16 @@ def test_many_small_files_make_one_velocity_delta(spark):
     mart, deltas = _deltas_of_many_files(spark, streams.velocity_consumer)
     assert deltas == ["batch=0"]
     assert [(r.account_id, r.txn_count) for r in streams.read_velocity_alerts(spark, mart).collect()] == [("AC1", 70)]
+
+
+def test_a_stream_for_one_mart_stores_only_what_the_mart_reads(spark):
+    work = tempfile.mkdtemp(prefix="bankmart-stream-")
+    landing, out, spend = (os.path.join(work, n) for n in ("landing", "dedup", "spend"))
+    for i, rows in enumerate(FILES):
+        _deliver(landing, [rows], i)
+        streams.run_dedup(spark, landing, out, os.path.join(work, "cp"), [streams.daily_channel_spend_consumer(spend)],
+                          streams.SPEND_INPUTS)
+    assert set(spark.read.parquet(out).columns) == {"txn_id", *streams.SPEND_INPUTS, "batch"}
+    ok = streams.standardized_rows(silver.deduplicate(_feed(spark, FILES))).where("txn_ts is not null and status = 'SUCCESS'")
+    want = ok.groupBy("posting_date", "channel").agg(F.count(F.lit(1)), F.sum("amount"))
+    assert spark_bag(streams.read_daily_channel_spend(spark, spend)) == spark_bag(want)
