@@ -6,7 +6,7 @@ from __future__ import annotations
 import os
 
 from bankmart.operators import keyed
-from bankmart.plans import analytics, batch, builds, models
+from bankmart.plans import analytics, batch, builds, models, silver
 from bankmart.plans.context import RunContext
 from bankmart.sources.warehouse import write_table
 from tests.conftest import data_root
@@ -87,3 +87,21 @@ def test_silver_is_written_without_shuffling_the_staged_rows(spark, monkeypatch)
     monkeypatch.setattr(keyed, "FEW_KEYS", 0)
     assert spark_bag(batch.build_silver_transactions(spark, source)) == few
     assert gathered[-1] == ("posting_date", False)
+
+
+def test_transactions_stay_where_they_are_when_accounts_join_them(spark, monkeypatch):
+    txns = spark.createDataFrame([("T1", "A1", 5), ("T2", "A1", -5), ("T3", None, 5), ("T4", "A9", 5)],
+                                 "txn_id string, account_id string, amount int")
+    accounts = spark.createDataFrame([("A1", "C1", "B1"), ("A1", "C2", "B1")], "account_id string, customer_id string, branch_code string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sent = silver.attach_accounts(txns, accounts)
+        assert "hashpartitioning" not in _plan(sent)
+        monkeypatch.setattr(keyed, "FEW_KEYS", 1)
+        shuffled = silver.attach_accounts(txns, accounts)
+        assert "hashpartitioning(account_id" in _plan(shuffled)
+        assert sent.columns == shuffled.columns and spark_bag(sent) == spark_bag(shuffled)
+        assert sent.count() == 6
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
