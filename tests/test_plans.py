@@ -5,10 +5,12 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import DataFrameWriter
+
 from bankmart.operators import keyed
 from bankmart.plans import analytics, batch, builds, models, silver
 from bankmart.plans.context import RunContext
-from bankmart.sources.warehouse import write_table
+from bankmart.sources.warehouse import OPEN_FILES, write_table
 from tests.conftest import data_root
 from tests.helpers import spark_bag
 
@@ -105,3 +107,13 @@ def test_transactions_stay_where_they_are_when_accounts_join_them(spark, monkeyp
         assert sent.count() == 6
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_gathered_rows_are_written_without_a_sort(spark, monkeypatch, tmp_path):
+    seen, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: (seen.append(spark.conf.get(OPEN_FILES)), write(self, path)))
+    rows = spark.range(100).selectExpr("id", "id % 70 AS day")
+    for gathered in (True, False):
+        write_table(rows, f"{tmp_path}/{gathered}", "day", gathered)
+        assert spark_bag(spark.read.parquet(f"{tmp_path}/{gathered}")) == spark_bag(rows)
+    assert seen == ["64", "0"] and spark.conf.get(OPEN_FILES) == "0"
