@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from bankmart.session import ScratchTables, ensure_checkpoint_dir
 
 FEW_LINKS = 100_000
+PATIENCE = 20
 
 
 def _materialise(df: DataFrame, name: str, *metrics) -> tuple[DataFrame, dict]:
@@ -106,43 +107,60 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
 
     rank(v) = (1 - d) / N + d * (sum of rank(u) * w(u, v) / out(u) over
     edges u -> v + mass of nodes without out-edges / N); ranks sum to 1.
-    Iterates until the L1 change is below `tolerance`.  Returns (node, rank)."""
+    Iterates until the L1 change is below `tolerance`.  Returns (node, rank).
+
+    Only inner nodes, those with edges both in and out, take part in each
+    iteration.  All nodes without in-edges share one rank, the base, and those
+    without out-edges hold what the others leave of 1; a last pass over all edges
+    gives every node its rank."""
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out"))
     shares, _ = _materialise(
         edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("out")).alias("p")),
         "shares", F.count(F.lit(1)).alias("n"))
-    nodes = (edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node")))
-             .distinct())
-    has_out = out_weight.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
-    nodes = nodes.join(has_out, "node", "left").select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"))
-    nodes, seen = _materialise(nodes, "pagerank-nodes", F.count(F.lit(1)).alias("n"),
-                               F.count_if(~F.col("has_out")).alias("dangling"))
-    n = seen["n"]
+    ends = (shares.select(F.col("src").alias("node"), F.lit(True).alias("has_out"), F.lit(False).alias("has_in"))
+            .unionByName(shares.select(F.col("dst").alias("node"), F.lit(False).alias("has_out"), F.lit(True).alias("has_in"))))
+    nodes, seen = _materialise(
+        ends.groupBy("node").agg(F.max("has_out").alias("has_out"), F.max("has_in").alias("has_in")),
+        "pagerank-nodes", F.count(F.lit(1)).alias("n"), F.count_if(~F.col("has_in")).alias("sources"),
+        F.count_if(F.col("has_in") & F.col("has_out")).alias("inner"))
+    n, sources = seen["n"], seen["sources"]
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("rank"))
-    ranks, seen = _materialise(
-        nodes.withColumn("rank", F.lit(1.0 / n)), "pagerank-0",
-        F.sum(F.when(~F.col("has_out"), F.col("rank")).otherwise(0.0)).alias("dangling_mass"))
-    dangling_mass = seen["dangling_mass"] or 0.0
-    # The change shrinks by the damping factor each time, down to what rounding
-    # leaves; a change that no longer shrinks is that rest.
-    delta, before = float("inf"), float("inf")
-    i = 0
-    while delta >= tolerance and (delta < before or i < 2 or delta > 1e-6):
-        i += 1
-        contrib = (shares.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
-                   .groupBy("dst").agg(F.sum(F.col("p") * F.col("rank")).alias("c")))
-        base = (1.0 - damping) / n + damping * dangling_mass / n
-        step = (ranks.join(contrib.withColumnRenamed("dst", "node"), "node", "left")
-                .select("node", "has_out", F.col("rank").alias("prev"),
-                        (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank")))
-        step, seen = _materialise(
-            step, f"pagerank-{i}",
-            F.sum(F.abs(F.col("rank") - F.col("prev"))).alias("delta"),
-            F.sum(F.when(~F.col("has_out"), F.col("rank")).otherwise(0.0)).alias("dangling_mass"))
-        ranks = step.select("node", "has_out", "rank")
-        dangling_mass = seen["dangling_mass"] or 0.0
-        before, delta = delta, seen["delta"]
-    return ranks.select("node", "rank")
+    inner = nodes.where("has_in and has_out").select("node")
+    to_inner = shares.join(inner.withColumnRenamed("node", "dst"), "dst", "left_semi")
+    # Kept by source over all iterations, so that only ranks are shuffled.
+    links = (to_inner.join(inner.withColumnRenamed("node", "src"), "src", "left_semi")
+             .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "src").persist())
+    fed = (to_inner.join(inner.withColumnRenamed("node", "src"), "src", "left_anti")
+           .groupBy(F.col("dst").alias("node")).agg(F.sum("p").alias("fed")))
+    ranks, _ = _materialise(
+        inner.join(fed, "node", "left").select("node", F.coalesce("fed", F.lit(0.0)).alias("fed"), F.lit(1.0 / n).alias("rank")),
+        "pagerank-0", F.count(F.lit(1)).alias("n"))
+    base, held = 1.0 / n, seen["inner"] / n
+
+    def next_base() -> float:
+        return (1.0 - damping + damping * (1.0 - held - sources * base)) / n
+
+    # The change over all nodes shrinks by the damping factor each time, that of
+    # the inner ones not always.  If it has found no new low for `PATIENCE` times, it
+    # is what rounding leaves.
+    deltas = [float("inf")]
+    while deltas[-1] >= tolerance and (len(deltas) <= PATIENCE or min(deltas[-PATIENCE:]) < min(deltas[:-PATIENCE])):
+        contrib = (links.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
+                   .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("p") * F.col("rank")).alias("c")))
+        following = next_base()
+        step = (ranks.join(contrib, "node", "left")
+                .select("node", "fed", F.col("rank").alias("prev"),
+                        (F.lit(following) + F.lit(damping) * (F.col("fed") * F.lit(base) + F.coalesce("c", F.lit(0.0)))).alias("rank")))
+        step, seen = _materialise(step, f"pagerank-{len(deltas)}", F.sum(F.abs(F.col("rank") - F.col("prev"))).alias("delta"),
+                                  F.sum("rank").alias("held"))
+        ranks = step.select("node", "fed", "rank")
+        deltas.append((seen["delta"] or 0.0) + n * abs(following - base))
+        base, held = following, seen["held"] or 0.0
+    links.unpersist()
+    received = (shares.join(ranks.select(F.col("node").alias("src"), "rank"), "src", "left")
+                .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("p") * F.coalesce("rank", F.lit(base))).alias("c")))
+    return nodes.join(received, "node", "left").select(
+        "node", (F.lit(next_base()) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank"))

@@ -7,8 +7,8 @@ import random
 
 from pyspark.sql import functions as F
 
+from bankmart.operators import graph, keyed
 from bankmart.operators.graph import connected_components, pagerank
-from bankmart.operators import keyed
 from bankmart.operators.keyed import dense_grid, first_row_per_key, first_row_per_rare_key
 from bankmart.operators.timeline import history_sums, is_first_use, sessionize, trailing_window_counts
 
@@ -128,6 +128,31 @@ def test_pagerank_matches_power_iteration(spark):
     assert abs(sum(got.values()) - 1.0) < 1e-9
 
 
+def test_pagerank_iterates_over_inner_nodes_only(spark, monkeypatch):
+    # Made-up payments: two accounts pay each other, 20 others only pay, and 20 only receive.
+    edges = [("a", "b", 1.0), ("b", "a", 1.0)] + [e for i in range(20) for e in ((f"in{i}", "a", 1.0), ("b", f"out{i}", 1.0))]
+    sizes = {}
+
+    def materialise(df, name, *metrics):
+        out, seen = plain(df, name, *metrics)
+        sizes[name] = out.count()
+        return out, seen
+
+    plain = graph._materialise
+    monkeypatch.setattr(graph, "_materialise", materialise)
+    ranks = {r.node: r.rank for r in pagerank(spark.createDataFrame(edges, "src string, dst string, weight double"), damping=0.3).collect()}
+    assert {size for name, size in sizes.items() if name.removeprefix("pagerank-").isdigit()} == {2}
+    base = ranks["in0"]
+    assert len(ranks) == 42 and abs(sum(ranks.values()) - 1) < 1e-9
+    assert abs(ranks["a"] - (base + 0.3 * (20 * base + ranks["b"] / 21))) < 1e-9
+    assert abs(ranks["out7"] - (base + 0.3 * ranks["b"] / 21)) < 1e-9
+
+
+def test_pagerank_without_inner_nodes(spark):
+    ranks = {r.node: r.rank for r in pagerank(spark.createDataFrame([("a", "b", 1.0)], "src string, dst string, weight double")).collect()}
+    assert abs(ranks["b"] - 1.85 * ranks["a"]) < 1e-9 and abs(sum(ranks.values()) - 1) < 1e-9
+
+
 def test_split_hot_join_equals_plain_join(spark):
     from bankmart.operators.skew import hot_keys, split_hot_join
     rng = random.Random(5)
